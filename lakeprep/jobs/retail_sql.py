@@ -240,3 +240,8 @@ SELECT (SELECT count(*) FROM lines) AS lines_read,
        (SELECT count(*) FROM deduped) AS rows_kept"""
 
 CLEANED_SALES = _over_cleaned(f"SELECT {COLS} FROM deduped")
+
+RETAIL_MONTH_REBUILD = _over_cleaned(
+    f"SELECT {COLS}, strftime(sale_date, '%Y-%m') AS month FROM deduped "
+    "WHERE strftime(sale_date, '%Y-%m') IN ('2024-01', '2024-02')"
+)
