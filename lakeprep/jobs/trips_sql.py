@@ -255,3 +255,8 @@ WITH months AS (
 pending AS (
   SELECT m FROM months WHERE m NOT IN (SELECT logical_month FROM ingest_runs WHERE state = 'success'))
 SELECT * FROM ({_TABLE}) WHERE source_month IN (SELECT m FROM pending)"""
+
+TRIPS_HOURLY_ZONE_COUNTS = f"""
+SELECT date_trunc('hour', tpep_pickup_datetime) AS pickup_hour, PULocationID, count(*) AS trips,
+  {_money('total_amount')} AS total_sum
+FROM {ACC} GROUP BY 1, 2"""

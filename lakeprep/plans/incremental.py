@@ -16,6 +16,8 @@ merge after a stop gives the same tables.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,17 +65,28 @@ class DailyRevenueStore:
             part = NULL_PARTITION if key is None else key
             write_parquet(df.limit(0).drop("sale_date"), f"{path}/sale_date={part}")
 
-    def merge(self, lines: DataFrame) -> None:
-        """Merge newly landed sale lines into the store."""
+    def merge(self, lines: DataFrame, instant: dt.datetime | None = None, tag: str | None = None) -> None:
+        """Merge newly landed sale lines into the store.
+
+        New kept rows are stamped ``ingested_at`` = ``instant`` (now when not
+        given); rows kept earlier keep their stamp. ``tag`` names the merge's
+        staging folder; the same tag reruns the same merge.
+        """
         self._merges += 1
-        batch = retail.clean_records(retail.parse_sale_lines(lines)).select(*LINEAGE, *retail.SALE_FIELDS)
-        new = self.spark.read.parquet(write_parquet(batch, f"{self.folder}/staging/batch-{self._merges}"))
+        tag = tag or f"merge-{self._merges}"
+        instant = instant or dt.datetime.now(dt.timezone.utc)
+        batch = (
+            retail.clean_records(retail.parse_sale_lines(lines))
+            .withColumn("ingested_at", F.lit(instant).cast("timestamp"))
+            .select(*LINEAGE, *retail.SALE_FIELDS, "ingested_at")
+        )
+        new = self.spark.read.parquet(write_parquet(batch, f"{self.folder}/staging/{tag}/batch"))
         existing = self._read(self.cleaned_path)
         if existing is None:
             contest = new
             untouched = None
         else:
-            existing = existing.select(*LINEAGE, *retail.SALE_FIELDS)
+            existing = existing.select(*LINEAGE, *retail.SALE_FIELDS, "ingested_at")
             ids = new.select(F.col("transaction_id").alias("_tid")).distinct()
             touched = existing.join(ids, existing["transaction_id"].eqNullSafe(ids["_tid"]), "left_semi")
             contest = touched.unionByName(new)
@@ -89,7 +102,7 @@ class DailyRevenueStore:
             day_rows = rest.unionByName(winners)
         else:
             day_rows = winners
-        staged = write_parquet(day_rows, f"{self.folder}/staging/merge-{self._merges}")
+        staged = write_parquet(day_rows, f"{self.folder}/staging/{tag}/days")
         self._overwrite_days(self.spark.read.parquet(staged), self.cleaned_path, days)
         cleaned = self._read(self.cleaned_path)
         day_match = F.col("sale_date").isin([d for d in days if d is not None])
@@ -100,6 +113,10 @@ class DailyRevenueStore:
         )
         self._overwrite_days(daily, self.daily_path, days)
 
+    def cleaned(self) -> DataFrame:
+        """The cleaned table: the ten sale fields and ``ingested_at``."""
+        return self._read(self.cleaned_path).select(*retail.SALE_FIELDS, "ingested_at")
+
     def daily_revenue(self) -> DataFrame:
         """The daily revenue table, oldest day first."""
         daily = self._read(self.daily_path)
