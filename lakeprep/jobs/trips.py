@@ -213,13 +213,12 @@ def ingestion_time_partition(spark: SparkSession, tables: str) -> DataFrame:
     return _partition_counts(spark, path, "ingest_day", "date")
 
 
-def trips_lake_landing(spark: SparkSession, tables: str, again: str = "2024-01") -> DataFrame:
-    """Land every accepted month in the lake, land one month again, and
-    report each source year and month folder."""
+def trips_lake_landing(spark: SparkSession, tables: str, lake: str | None = None) -> DataFrame:
+    """Land every accepted month in the lake (replacing the folders of the
+    months landed) and report each source year and month folder."""
     trips = trip_rows(spark, tables)
-    lake = f"{run_folder(spark, 'trips-lake')}/lake"
+    lake = lake or f"{run_folder(spark, 'trips-lake')}/lake"
     plan.land(trips, lake)
-    plan.land(trips, lake, [again])
     return (
         plan.read_lake(spark, lake)
         .groupBy("source_year", "source_month")
@@ -254,11 +253,12 @@ def _all_months(spark: SparkSession, tables: str) -> list[str]:
     return sorted(r["m"] for r in rows.limit(100_000).collect())
 
 
-def trips_month_ingest(spark: SparkSession, tables: str, month: str = "2024-02") -> DataFrame:
-    """Ingest one source month (twice, to show a rerun replaces it) and
-    return that month's rows in the trips table."""
-    folder, _ = _ingest(spark, tables, [month])
-    _ingest(spark, tables, [month], folder)
+def trips_month_ingest(
+    spark: SparkSession, tables: str, month: str = "2024-02", folder: str | None = None
+) -> DataFrame:
+    """Ingest one source month into the lake and trips table under
+    ``folder`` (a new one by default) and return that month's table rows."""
+    folder, _ = _ingest(spark, tables, [month], folder)
     schema = plan.trips_schema(schema_rows(spark, tables))
     return plan.read_table_form(spark, f"{folder}/trips", schema).where(F.col("source_month") == month)
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeprep.functions.parsing import json_scalar_text
+from lakeprep.session import spread
 
 # Strict JSON: single quotes, unquoted names and trailing commas are errors;
 # the bare tokens NaN and Infinity are accepted as numbers.
@@ -39,7 +40,7 @@ def _records_type(fields: Sequence[str]) -> T.ArrayType:
 def classify_lines(lines: DataFrame, fields: Sequence[str], text_col: str = "record") -> DataFrame:
     """Add ``line_kind`` (blank, malformed or json) and ``_records``, the
     parsed records of a JSON line as an array of text-field structs."""
-    parsed = lines.withColumn(
+    parsed = spread(lines).withColumn(
         "_parsed", F.from_json(F.col(text_col), _records_type(fields), JSON_READ_OPTIONS)
     )
     kind = (
@@ -59,11 +60,17 @@ def records_of(
     fields: Sequence[str],
     carry: Sequence[str] = ("file_name", "line_no", "landed_at"),
 ) -> DataFrame:
-    """Explode the records of classified lines (see ``classify_lines``)."""
-    exploded = classified.where(F.col("line_kind") == LINE_JSON).select(
+    """Explode the records of classified lines (see ``classify_lines``).
+
+    Blank and malformed lines carry no records. The rows without one are
+    dropped after an outer explode rather than by a filter on the parse
+    result: a filter there would be pushed below the projection and parse
+    every line again.
+    """
+    exploded = classified.select(
         *[F.col(c) for c in carry],
-        F.posexplode("_records").alias("elem", "_r"),
-    )
+        F.posexplode_outer("_records").alias("elem", "_r"),
+    ).where(F.col("elem").isNotNull())
     return exploded.select(
         *[F.col(c) for c in carry],
         F.col("elem").cast("int").alias("elem"),
