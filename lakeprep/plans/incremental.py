@@ -3,32 +3,43 @@
 The store keeps two tables under one folder, both partitioned by sale_date:
 
 - ``cleaned``: the kept record per transaction_id, with its lineage
-  (landed_at, file_name, line_no, elem) so later merges can apply the
-  earliest-received rule;
+  (landed_at, file_name, line_no, elem) and ``ingested_at``;
 - ``daily_revenue``: one row per day.
 
-A merge cleans the new lines, lets each new record contest only the kept
-record of the same id (NULL ids included), and rewrites just the days those
-records touch, first in the cleaned table and then in the daily table. Each
-step is a partition overwrite computed from committed data, so rerunning a
-merge after a stop gives the same tables.
+Files are merged in landing order, so a kept record is always the earliest
+received one and a later record with the same id (NULL ids included) never
+replaces it. A merge therefore only has to find which of its ids are already
+kept: it reads the id column of the cleaned table and probes it with the
+batch's ids (broadcast when their number is under a checked bound). It then
+rewrites just the days the batch touches, first in the cleaned table and
+then in the daily table. Every rewrite is computed from committed data, so
+replaying a merge after a stop gives the same tables.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lakeprep.functions.money import exact_sum
-from lakeprep.operators.cleaning import keep_first
 from lakeprep.plans import retail
 from lakeprep.session import path_exists
 from lakeprep.sinks.files import write_parquet
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 LINEAGE = ["landed_at", "file_name", "line_no", "elem"]
+# Batch ids are broadcast to probe the kept ids only up to this many.
+BROADCAST_MAX_IDS = 5_000_000
+
+
+def _day_filter(days: list) -> Column:
+    known = [d for d in days if d is not None]
+    cond = F.col("sale_date").isin(known) if known else F.lit(False)
+    if None in days:
+        cond = cond | F.col("sale_date").isNull()
+    return cond
 
 
 class DailyRevenueStore:
@@ -44,10 +55,15 @@ class DailyRevenueStore:
             return None
         return self.spark.read.parquet(path).withColumn("sale_date", F.col("sale_date").cast("date"))
 
-    def _overwrite_days(self, df: DataFrame, path: str, days: list) -> None:
-        """Replace the partitions of ``days`` with the rows of ``df``."""
-        seen = Observation(f"days-{self._merges}-{path.rsplit('/', 1)[-1]}")
-        observed = df.observe(seen, F.collect_set(F.col("sale_date").cast("string")).alias("d"))
+    def _overwrite_days(self, df: DataFrame, path: str, days: list, label: str) -> None:
+        """Replace the partitions of ``days`` with the rows of ``df``; a day
+        left without rows becomes an empty partition."""
+        seen = Observation(label)
+        observed = df.observe(
+            seen,
+            F.collect_set(F.col("sale_date").cast("string")).alias("d"),
+            F.count(F.when(F.col("sale_date").isNull(), 1)).alias("n"),
+        )
         (
             observed.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -55,22 +71,30 @@ class DailyRevenueStore:
             .parquet(path)
         )
         written = set(seen.get.get("d") or [])
-        has_null_rows = df.where(F.col("sale_date").isNull()).limit(1).count() > 0 if None in days else False
+        null_rows = (seen.get.get("n") or 0) > 0
         for day in days:
-            key = None if day is None else str(day)
-            if key is None and has_null_rows:
+            if (day is None and null_rows) or (day is not None and str(day) in written):
                 continue
-            if key is not None and key in written:
-                continue
-            part = NULL_PARTITION if key is None else key
+            part = NULL_PARTITION if day is None else str(day)
             write_parquet(df.limit(0).drop("sale_date"), f"{path}/sale_date={part}")
 
+    def _not_kept(self, new: DataFrame, existing: DataFrame) -> DataFrame:
+        """The new rows whose transaction_id (NULL included) is not kept yet."""
+        ids = new.select(F.col("transaction_id").alias("_tid")).distinct()
+        probe = F.broadcast(ids) if ids.count() <= BROADCAST_MAX_IDS else ids
+        kept = (
+            existing.select(F.col("transaction_id").alias("_kept"))
+            .join(probe, F.col("_kept").eqNullSafe(F.col("_tid")), "left_semi")
+            .distinct()
+        )
+        return new.join(kept, F.col("transaction_id").eqNullSafe(F.col("_kept")), "left_anti")
+
     def merge(self, lines: DataFrame, instant: dt.datetime | None = None, tag: str | None = None) -> None:
         """Merge newly landed sale lines into the store.
 
-        New kept rows are stamped ``ingested_at`` = ``instant`` (now when not
-        given); rows kept earlier keep their stamp. ``tag`` names the merge's
-        staging folder; the same tag reruns the same merge.
+        Newly kept rows are stamped ``ingested_at`` = ``instant`` (now when
+        not given). ``tag`` names the merge's staging folder; the same tag
+        replays the same merge.
         """
         self._merges += 1
         tag = tag or f"merge-{self._merges}"
@@ -81,37 +105,21 @@ class DailyRevenueStore:
             .select(*LINEAGE, *retail.SALE_FIELDS, "ingested_at")
         )
         new = self.spark.read.parquet(write_parquet(batch, f"{self.folder}/staging/{tag}/batch"))
+        days = [r["sale_date"] for r in new.select("sale_date").distinct().collect()]
+        if not days:
+            return
         existing = self._read(self.cleaned_path)
-        if existing is None:
-            contest = new
-            untouched = None
-        else:
-            existing = existing.select(*LINEAGE, *retail.SALE_FIELDS, "ingested_at")
-            ids = new.select(F.col("transaction_id").alias("_tid")).distinct()
-            touched = existing.join(ids, existing["transaction_id"].eqNullSafe(ids["_tid"]), "left_semi")
-            contest = touched.unionByName(new)
-            untouched = existing
-        days = [r["sale_date"] for r in contest.select("sale_date").distinct().collect()]
-        winners = keep_first(contest, ["transaction_id"], LINEAGE)
-        if untouched is not None:
-            ids = contest.select(F.col("transaction_id").alias("_tid")).distinct()
-            rest = untouched.join(ids, untouched["transaction_id"].eqNullSafe(ids["_tid"]), "left_anti")
-            rest = rest.where(F.col("sale_date").isin([d for d in days if d is not None]) | (
-                F.col("sale_date").isNull() if None in days else F.lit(False)
-            ))
-            day_rows = rest.unionByName(winners)
-        else:
-            day_rows = winners
+        day_rows = new
+        if existing is not None:
+            inserted = self._not_kept(new, existing)
+            day_rows = existing.where(_day_filter(days)).select(*new.columns).unionByName(inserted)
         staged = write_parquet(day_rows, f"{self.folder}/staging/{tag}/days")
-        self._overwrite_days(self.spark.read.parquet(staged), self.cleaned_path, days)
+        self._overwrite_days(self.spark.read.parquet(staged), self.cleaned_path, days, f"{tag}-cleaned")
         cleaned = self._read(self.cleaned_path)
-        day_match = F.col("sale_date").isin([d for d in days if d is not None])
-        if None in days:
-            day_match = day_match | F.col("sale_date").isNull()
-        daily = cleaned.where(day_match).groupBy("sale_date").agg(
+        daily = cleaned.where(_day_filter(days)).groupBy("sale_date").agg(
             exact_sum("total_amount").alias("daily_revenue")
         )
-        self._overwrite_days(daily, self.daily_path, days)
+        self._overwrite_days(daily, self.daily_path, days, f"{tag}-daily")
 
     def cleaned(self) -> DataFrame:
         """The cleaned table: the ten sale fields and ``ingested_at``."""

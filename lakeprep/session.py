@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 import uuid
 
@@ -88,5 +89,4 @@ def run_instant(spark: SparkSession) -> Column:
     Using a literal instead of ``current_timestamp()`` keeps every output of a
     multi-write job stamped with the same value.
     """
-    now = spark.sql("SELECT current_timestamp() AS t").first()["t"]
-    return F.lit(now).cast("timestamp")
+    return F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp")

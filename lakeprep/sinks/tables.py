@@ -22,13 +22,42 @@ def _quote(v: str) -> str:
     return v.replace("'", "''")
 
 
-def existing_partitions(spark: SparkSession, path: str, cols: Sequence[str]) -> list[tuple]:
-    """Partition values present in a partitioned Parquet table (empty when
-    the table does not exist yet)."""
+def _unescape(value: str):
+    from urllib.parse import unquote
+
+    return None if value == "__HIVE_DEFAULT_PARTITION__" else unquote(value)
+
+
+def existing_partitions(
+    spark: SparkSession, path: str, cols: Sequence[str], owners: Sequence[str] | None = None
+) -> list[tuple]:
+    """Partition values present under a partitioned table folder, found by
+    listing folders (no data is read). With ``owners``, only the folders of
+    those values of the first partition column are listed."""
     if not path_exists(spark, path):
         return []
-    df = spark.read.parquet(path)
-    return [tuple(r) for r in df.select(*cols).distinct().collect()]
+    sc = spark.sparkContext
+    jvm = sc._jvm
+    fs = jvm.org.apache.hadoop.fs.Path(path).getFileSystem(sc._jsc.hadoopConfiguration())
+
+    def walk(folder, depth, prefix):
+        if depth == len(cols):
+            return [tuple(prefix)]
+        found = []
+        for status in fs.listStatus(jvm.org.apache.hadoop.fs.Path(folder)):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith(f"{cols[depth]}="):
+                found += walk(status.getPath().toString(), depth + 1, prefix + [_unescape(name.split("=", 1)[1])])
+        return found
+
+    if owners is None:
+        return walk(path, 0, [])
+    found = []
+    for owner in owners:
+        sub = f"{path.rstrip('/')}/{cols[0]}={owner}"
+        if path_exists(spark, sub):
+            found += walk(sub, 1, [str(owner)])
+    return found
 
 
 def replace_owned(
@@ -51,7 +80,7 @@ def replace_owned(
     """
     spark = df.sparkSession
     pcols = [owner, *subs]
-    before = existing_partitions(spark, path, pcols)
+    before = existing_partitions(spark, path, pcols, owners=[str(o) for o in owners] if owners else None)
     seen = Observation(f"partitions-{owner}")
     observed = df.observe(seen, F.collect_set(F.struct(*[F.col(c).cast("string") for c in pcols])).alias("parts"))
     out = observed
