@@ -15,7 +15,7 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lakeprep.operators.schema import declared_fields, warehouse_schema
@@ -64,12 +64,21 @@ def rejected_extracts(trips: DataFrame, months: Sequence[str] | None = None) ->
     )
 
 
-def land(trips: DataFrame, lake_path: str, months: Sequence[str] | None = None) -> str:
+def land(trips: DataFrame, lake_path: str, months: Sequence[str] | None = None) -> list[tuple]:
     """Write accepted rows under ``source_year=YYYY/source_month=YYYY-MM``,
-    replacing the folders of the months landed and no others."""
-    rows = extracts_of(trips, months).where(is_accepted())
-    rows = rows.withColumn("source_year", F.substring("source_month", 1, 4))
-    return write_partitioned(rows, lake_path, list(LAKE_PARTS), mode="dynamic")
+    replacing the folders of the months landed and no others.
+
+    Returns the rejected extracts of those months as ``(source_file,
+    source_month)``, observed during the same pass over the rows.
+    """
+    seen = Observation("rejected-extracts")
+    tagged = extracts_of(trips, months).observe(
+        seen,
+        F.collect_set(F.when(~is_accepted(), F.struct("source_file", "source_month"))).alias("files"),
+    )
+    rows = tagged.where(is_accepted()).withColumn("source_year", F.substring("source_month", 1, 4))
+    write_partitioned(rows, lake_path, list(LAKE_PARTS), mode="dynamic")
+    return sorted((r["source_file"], r["source_month"]) for r in (seen.get.get("files") or []))
 
 
 def read_lake(spark: SparkSession, lake_path: str, months: Sequence[str] | None = None) -> DataFrame:
@@ -122,10 +131,9 @@ def ingest_months(
     spark = trips.sparkSession
     months = list(months)
     schema = trips_schema(schema_rows)
-    rejected = [tuple(r) for r in rejected_extracts(trips, months).collect()]
-    for r in rejected:
-        log.info("rejected extract %s (%s rows): not a .csv or .csv.gz file", r[0], r[2])
-    land(trips, lake_path, months)
+    rejected = land(trips, lake_path, months)
+    for name, _month in rejected:
+        log.info("rejected extract %s: not a .csv or .csv.gz file", name)
     landed = read_lake(spark, lake_path, months)
     parts = replace_owned(
         to_table_form(spark, landed, schema),

@@ -80,3 +80,17 @@ def test_incremental_merge_rerun_is_stable(spark, sf001):
     assert oracle.diff(oracle.spark_rows(store.daily_revenue()), once) == ""
     _, expected = oracle.duckdb_rows(sf001, retail_sql.DAILY_REVENUE)
     assert oracle.diff(once, expected) == ""
+
+
+def test_ingest_reports_rejected_extracts(spark, sf001):
+    folder = run_folder(spark, "test-rejected")
+    result = trip_plan.ingest_months(
+        trips.trip_rows(spark, sf001), trips.schema_rows(spark, sf001),
+        f"{folder}/lake", f"{folder}/trips", ["2024-02"],
+    )
+    _, expected = oracle.duckdb_rows(
+        sf001,
+        f"SELECT DISTINCT source_file, {trips_sql.SOURCE_MONTH} FROM trip_records "
+        f"WHERE NOT {trips_sql.ACCEPTED} AND {trips_sql.SOURCE_MONTH} = '2024-02'",
+    )
+    assert sorted(result.rejected) == sorted(expected) and expected
