@@ -236,6 +236,10 @@ def trips_parquet_convert(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+# Catalog namespace the runs register their trips tables in.
+NAMESPACE = "lakeprep_runs"
+
+
 def _ingest(spark: SparkSession, tables: str, months: Sequence[str], folder: str | None = None):
     folder = folder or run_folder(spark, "trips-ingest")
     result = plan.ingest_months(
@@ -244,6 +248,9 @@ def _ingest(spark: SparkSession, tables: str, months: Sequence[str], folder: str
         f"{folder}/lake",
         f"{folder}/trips",
         months,
+        namespace=NAMESPACE,
+        table="trips_" + folder.rstrip("/").rsplit("-", 1)[-1],
+        namespace_location=f"{folder}/catalog",
     )
     return folder, result
 

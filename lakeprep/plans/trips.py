@@ -124,10 +124,16 @@ def ingest_months(
     months: Sequence[str],
     namespace: str | None = None,
     table: str | None = None,
+    namespace_location: str | None = None,
 ) -> IngestResult:
     """Ingest source months: report rejected extracts, land accepted rows in
     the lake, then load them from the lake into the trips table, replacing
-    each month's earlier load. A month without extracts loads nothing."""
+    each month's earlier load. A month without extracts loads nothing.
+
+    With ``namespace`` and ``table``, the namespace is created when absent
+    (at ``namespace_location`` if given) and the table is registered in the
+    catalog over ``table_path``.
+    """
     spark = trips.sparkSession
     months = list(months)
     schema = trips_schema(schema_rows)
@@ -144,7 +150,7 @@ def ingest_months(
         owners=months,
     )
     if namespace and table:
-        ensure_namespace(spark, namespace)
+        ensure_namespace(spark, namespace, namespace_location)
         register_table(spark, f"`{namespace}`.`{table}`", table_path)
     return IngestResult(months, rejected, parts)
 

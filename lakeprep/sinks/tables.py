@@ -113,7 +113,19 @@ def ensure_namespace(spark: SparkSession, name: str, location: str | None = None
 
 
 def register_table(spark: SparkSession, table: str, path: str, partitioned: bool = True) -> None:
-    """Expose a Parquet table folder in the catalog and pick up its partitions."""
+    """Expose a Parquet table folder in the catalog as an external table and
+    pick up its partitions. An existing entry of the same name that points
+    elsewhere is replaced; dropping an external table's entry leaves its
+    files alone."""
+    if spark.catalog.tableExists(table):
+        location = (
+            spark.sql(f"DESCRIBE TABLE EXTENDED {table}")
+            .where("col_name = 'Location'")
+            .select("data_type")
+            .first()
+        )
+        if location is None or location[0].rstrip("/") != path.rstrip("/"):
+            spark.sql(f"DROP TABLE {table}")
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} USING parquet LOCATION '{_quote(path)}'")
     if partitioned:
         spark.catalog.recoverPartitions(table)
