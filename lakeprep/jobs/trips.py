@@ -8,6 +8,7 @@ under the session's shared root and return what they wrote, read back.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,8 @@ from lakeprep.plans import trips as plan
 from lakeprep.session import read_table, run_folder
 from lakeprep.sinks.files import write_partitioned
 
+log = logging.getLogger(__name__)
+
 # Actual column types that satisfy each declared trips type.
 DECLARED_MATCHES = {
     "INTEGER": ("bigint",),
@@ -240,15 +243,24 @@ def trips_parquet_convert(spark: SparkSession, tables: str) -> DataFrame:
 NAMESPACE = "lakeprep_runs"
 
 
+def _warehouse_configured(spark: SparkSession) -> bool:
+    """Whether the session names a warehouse, so catalog entries have a home
+    other than the working directory."""
+    return spark.sparkContext.getConf().contains("spark.sql.warehouse.dir")
+
+
 def _ingest(spark: SparkSession, tables: str, months: Sequence[str], folder: str | None = None):
     folder = folder or run_folder(spark, "trips-ingest")
+    catalog = _warehouse_configured(spark)
+    if not catalog:
+        log.info("no warehouse configured: the trips table is written but not registered in the catalog")
     result = plan.ingest_months(
         trip_rows(spark, tables),
         schema_rows(spark, tables),
         f"{folder}/lake",
         f"{folder}/trips",
         months,
-        namespace=NAMESPACE,
+        namespace=NAMESPACE if catalog else None,
         table="trips_" + folder.rstrip("/").rsplit("-", 1)[-1],
         namespace_location=f"{folder}/catalog",
     )
