@@ -222,10 +222,11 @@ def trips_lake_landing(spark: SparkSession, tables: str, lake: str | None = None
     trips = trip_rows(spark, tables)
     lake = lake or f"{run_folder(spark, 'trips-lake')}/lake"
     plan.land(trips, lake)
-    return (
-        plan.read_lake(spark, lake)
-        .groupBy("source_year", "source_month")
-        .agg(F.count(F.lit(1)).alias("rows"), F.countDistinct("source_file").alias("files"))
+    per_file = plan.read_lake(spark, lake).groupBy("source_year", "source_month", "source_file").agg(
+        F.count(F.lit(1)).alias("_rows")
+    )
+    return per_file.groupBy("source_year", "source_month").agg(
+        F.sum("_rows").cast("bigint").alias("rows"), F.count(F.lit(1)).alias("files")
     )
 
 

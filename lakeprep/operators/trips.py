@@ -158,17 +158,20 @@ def hourly_profile(trips: DataFrame) -> DataFrame:
 
 
 def borough_flows(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Trips and revenue between pickup and drop-off boroughs.
+
+    Trips are first aggregated per zone pair, so the borough lookup joins a
+    table of at most one row per pair instead of every trip.
+    """
+    pairs = accepted(trips).groupBy("PULocationID", "DOLocationID").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum(F.col("total_amount").cast(SUM_TYPE)).alias("_total")
+    )
     z = zones.select("LocationID", "Borough")
     pu = lookup(z.select(F.col("LocationID").alias("PULocationID"), F.col("Borough").alias("pu_borough")))
     do = lookup(z.select(F.col("LocationID").alias("DOLocationID"), F.col("Borough").alias("do_borough")))
-    joined = (
-        accepted(trips)
-        .select("PULocationID", "DOLocationID", "total_amount")
-        .join(pu, "PULocationID", "left")
-        .join(do, "DOLocationID", "left")
-    )
+    joined = pairs.join(pu, "PULocationID", "left").join(do, "DOLocationID", "left")
     return joined.groupBy("pu_borough", "do_borough").agg(
-        F.count(F.lit(1)).alias("trips"), exact_sum("total_amount").alias("total_sum")
+        F.sum("_n").cast("bigint").alias("trips"), F.sum("_total").cast("double").alias("total_sum")
     )
 
 
@@ -387,14 +390,28 @@ def late_extracts(trips: DataFrame, grace_hours: int = 24) -> DataFrame:
 
 def month_inventory(trips: DataFrame, runs: DataFrame) -> DataFrame:
     """Per source month: accepted and rejected extracts, rows, landing span,
-    and whether a successful run exists."""
-    files = trips.select("source_file", "landed_at").withColumn("source_month", source_month())
-    landed = files.where(F.col("source_month").isNotNull()).groupBy("source_month").agg(
-        F.countDistinct(F.when(is_accepted(), F.col("source_file"))).alias("accepted_files"),
-        F.countDistinct(F.when(~is_accepted(), F.col("source_file"))).alias("rejected_files"),
-        F.count(F.when(is_accepted(), 1)).alias("rows"),
-        F.min("landed_at").alias("first_landed_at"),
-        F.max("landed_at").alias("last_landed_at"),
+    and whether a successful run exists.
+
+    Rows are first reduced to one row per extract (combined map-side), so
+    the per-month counts of distinct files work on a table of file names.
+    """
+    per_file = (
+        trips.groupBy("source_file")
+        .agg(
+            F.count(F.lit(1)).alias("_rows"),
+            F.min("landed_at").alias("_first"),
+            F.max("landed_at").alias("_last"),
+        )
+        .withColumn("source_month", source_month())
+        .where(F.col("source_month").isNotNull())
+    )
+    ok = is_accepted()
+    landed = per_file.groupBy("source_month").agg(
+        F.count(F.when(ok, 1)).alias("accepted_files"),
+        F.count(F.when(~ok, 1)).alias("rejected_files"),
+        F.coalesce(F.sum(F.when(ok, F.col("_rows"))), F.lit(0)).alias("rows"),
+        F.min("_first").alias("first_landed_at"),
+        F.max("_last").alias("last_landed_at"),
     )
     done = runs.groupBy(F.col("logical_month").alias("source_month")).agg(
         F.max(F.col("state") == "success").alias("done")
