@@ -149,6 +149,11 @@ def retail_kpi_reconcile(spark: SparkSession, tables: str) -> DataFrame:
     return metrics.kpi_reconcile(spark.read.parquet(path))
 
 
+def sales_quality_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Rule violations per sale file: bad lines, unusable values, repaired totals."""
+    return retail.quality_report(sale_lines(spark, tables))
+
+
 def sales_row_audit(spark: SparkSession, tables: str) -> DataFrame:
     return retail.row_audit(sale_lines(spark, tables))
 

@@ -245,3 +245,31 @@ RETAIL_MONTH_REBUILD = _over_cleaned(
     f"SELECT {COLS}, strftime(sale_date, '%Y-%m') AS month FROM deduped "
     "WHERE strftime(sale_date, '%Y-%m') IN ('2024-01', '2024-02')"
 )
+
+_RECORD_FLAGS = f"""
+rf AS (
+  SELECT r.file_name,
+    count(CASE WHEN t.transaction_id IS NULL THEN 1 END) AS no_transaction_id,
+    count(CASE WHEN r.quantity IS NOT NULL AND t.quantity IS NULL THEN 1 END) AS bad_quantity,
+    count(CASE WHEN r.price_per_unit IS NOT NULL AND t.price_per_unit IS NULL THEN 1 END) AS bad_price,
+    count(CASE WHEN r.total_amount IS NOT NULL AND t.total_amount IS NULL THEN 1 END) AS bad_total,
+    count(CASE WHEN r.sale_date IS NOT NULL AND t.sale_date IS NULL THEN 1 END) AS bad_date,
+    count(CASE WHEN p.repaired THEN 1 END) AS total_repaired
+  FROM records r
+  JOIN typed t ON t.file_name = r.file_name AND t.line_no = r.line_no AND t.elem = r.elem
+  JOIN repaired p ON p.file_name = r.file_name AND p.line_no = r.line_no AND p.elem = r.elem
+  GROUP BY r.file_name)"""
+
+SALES_QUALITY_REPORT = f"""WITH {LINES_CTE},{RECORDS_CTE},{TYPED_CTE},{FILLED_CTE},{REPAIRED_CTE},{_RECORD_FLAGS},
+lf AS (
+  SELECT file_name, count(CASE WHEN kind = 'blank' THEN 1 END) AS blank_line,
+    count(CASE WHEN kind = 'malformed' THEN 1 END) AS malformed_line
+  FROM lines GROUP BY file_name),
+w AS (
+  SELECT lf.file_name, blank_line, malformed_line,
+    COALESCE(no_transaction_id, 0) AS no_transaction_id, COALESCE(bad_quantity, 0) AS bad_quantity,
+    COALESCE(bad_price, 0) AS bad_price, COALESCE(bad_total, 0) AS bad_total,
+    COALESCE(bad_date, 0) AS bad_date, COALESCE(total_repaired, 0) AS total_repaired
+  FROM lf LEFT JOIN rf ON rf.file_name = lf.file_name)
+UNPIVOT w ON blank_line, malformed_line, no_transaction_id, bad_quantity, bad_price, bad_total, bad_date,
+  total_repaired INTO NAME rule VALUE rows"""

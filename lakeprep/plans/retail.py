@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from lakeprep.operators import metrics
 from lakeprep.operators.cleaning import fill_defaults, keep_first, repair_derived, stamp
+from lakeprep.functions.parsing import json_scalar_text, lenient_date, lenient_double, lenient_int
 from lakeprep.operators.schema import enforce
 from lakeprep.session import run_instant
 from lakeprep.sinks.files import write_parquet
@@ -156,6 +157,58 @@ def row_audit(lines: DataFrame) -> DataFrame:
     )
 
 
+# Rule names of the sales quality report, in report order.
+QUALITY_RULES = (
+    "blank_line",
+    "malformed_line",
+    "no_transaction_id",
+    "bad_quantity",
+    "bad_price",
+    "bad_total",
+    "bad_date",
+    "total_repaired",
+)
+
+
+def quality_report(lines: DataFrame) -> DataFrame:
+    """Rule violations per sale file, every rule listed (0 when none).
+
+    Line rules count blank and malformed lines; record rules count records
+    without a usable transaction_id, quantity, price, total or date text
+    that does not convert, and totals the repair step changes. One pass:
+    lines are exploded with their records and counted per file.
+    """
+    classified = classify_lines(lines, SALE_FIELDS)
+    exploded = classified.select("file_name", "line_kind", F.posexplode_outer("_records").alias("elem", "_r"))
+    texts = exploded.select(
+        "file_name", "line_kind", "elem", *[json_scalar_text(F.col(f"_r.{f}")).alias(f) for f in SALE_FIELDS]
+    )
+    rec = F.col("elem").isNotNull()
+
+    def fails(field: str, parse) -> Column:
+        return rec & F.col(field).isNotNull() & parse(F.col(field)).isNull()
+
+    flags = {
+        "bad_quantity": fails("quantity", lenient_int),
+        "bad_price": fails("price_per_unit", lenient_double),
+        "bad_total": fails("total_amount", lenient_double),
+        "bad_date": fails("sale_date", lenient_date),
+    }
+    flagged = texts.select("*", *[c.alias(f"_{n}") for n, c in flags.items()])
+    keep = ["file_name", "line_kind", "elem", *[f"_{n}" for n in flags]]
+    checked = repaired_sales(filled_sales(enforce(flagged, SALES_SCHEMA, keep=keep)), flag="_repaired")
+    kind = F.col("line_kind")
+    checks = {
+        "blank_line": kind == LINE_BLANK,
+        "malformed_line": kind == LINE_MALFORMED,
+        "no_transaction_id": rec & F.col("transaction_id").isNull(),
+        **{n: F.col(f"_{n}") for n in flags},
+        "total_repaired": rec & F.col("_repaired"),
+    }
+    per_file = checked.groupBy("file_name").agg(*[F.count(F.when(checks[r], 1)).alias(r) for r in QUALITY_RULES])
+    return per_file.unpivot("file_name", list(QUALITY_RULES), "rule", "rows")
+
+
 @dataclass
 class RetailRun:
     """Outputs of one retail run: where each table went and the row counts."""

@@ -26,6 +26,7 @@ CASES = {
     "sales_store_city_conflicts": (retail.sales_store_city_conflicts, retail_sql.SALES_STORE_CITY_CONFLICTS),
     "retail_kpi_reconcile": (retail.retail_kpi_reconcile, retail_sql.RETAIL_KPI_RECONCILE),
     "sales_row_audit": (retail.sales_row_audit, retail_sql.SALES_ROW_AUDIT),
+    "sales_quality_report": (retail.sales_quality_report, retail_sql.SALES_QUALITY_REPORT),
     "daily_revenue_incremental": (retail.daily_revenue_incremental, retail_sql.DAILY_REVENUE),
     "retail_month_rebuild": (retail.retail_month_rebuild, retail_sql.RETAIL_MONTH_REBUILD),
 }
