@@ -148,9 +148,11 @@ def trips_year_scan(spark: SparkSession, tables: str, year: str = "2024") -> Dat
 
 
 def _accepted_conformed(spark: SparkSession, tables: str) -> DataFrame:
-    rows = ops.accepted(trip_rows(spark, tables))
-    conformed = ops.conform(spark, rows, plan.trips_schema(schema_rows(spark, tables)) + [("landed_at", "timestamp")])
-    return conformed
+    """Accepted rows on the declared schema, with the pickup month taken
+    from the raw wall clock."""
+    rows = ops.accepted(trip_rows(spark, tables)).withColumn("pickup_month", ops.pickup_month())
+    schema = plan.trips_schema(schema_rows(spark, tables)) + [("pickup_month", "string")]
+    return ops.conform(spark, rows, schema)
 
 
 def _partition_counts(spark: SparkSession, path: str, col: str, dtype: str) -> DataFrame:
@@ -163,14 +165,14 @@ def _partition_counts(spark: SparkSession, path: str, col: str, dtype: str) -> D
 
 def trips_month_partition(spark: SparkSession, tables: str) -> DataFrame:
     """Write conformed trips partitioned by pickup month; rows per partition."""
-    rows = _accepted_conformed(spark, tables).drop("landed_at").withColumn("pickup_month", ops.pickup_month())
+    rows = _accepted_conformed(spark, tables)
     path = write_partitioned(rows, f"{run_folder(spark, 'trips-by-month')}/trips", ["pickup_month"], mode="overwrite")
     return _partition_counts(spark, path, "pickup_month", "string")
 
 
 def trips_cluster_layout(spark: SparkSession, tables: str) -> DataFrame:
     """Write trips by pickup month, sorted by pickup then drop-off zone."""
-    rows = _accepted_conformed(spark, tables).drop("landed_at").withColumn("pickup_month", ops.pickup_month())
+    rows = _accepted_conformed(spark, tables)
     path = write_partitioned(
         rows,
         f"{run_folder(spark, 'trips-clustered')}/trips",

@@ -23,7 +23,7 @@ def time_grain(col: Column, grain: str) -> Column:
     if grain == "day":
         return F.to_date(col)
     if grain in ("month", "year"):
-        return F.to_date(F.date_trunc(grain, col))
+        return F.trunc(F.to_date(col), grain)
     raise ValueError(f"unsupported grain {grain!r}")
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from lakeprep.functions.money import SUM_TYPE, exact_avg, exact_sum
 from lakeprep.operators.schema import convert
-from lakeprep.session import utc_date, wall_clock_as_utc
+from lakeprep.session import utc_date, wall_clock_as_utc, wall_clock_micros, wall_clock_month
 
 ACCEPTED_SUFFIXES = (".csv", ".csv.gz")
 SOURCE_MONTH_PATTERN = r"yellow_tripdata_([0-9]{4}-[0-9]{2})"
@@ -48,7 +48,7 @@ def source_month(file_col: str = "source_file") -> Column:
 
 def pickup_month(col: str = PICKUP) -> Column:
     """The pickup wall clock as 'yyyy-MM'."""
-    return F.date_format(F.col(col), "yyyy-MM")
+    return wall_clock_month(F.col(col))
 
 
 def accepted(trips: DataFrame) -> DataFrame:
@@ -62,7 +62,7 @@ def with_source_month(trips: DataFrame) -> DataFrame:
 
 def duration_micros() -> Column:
     """Dropoff minus pickup in microseconds, on the wall clock."""
-    return F.timestamp_diff("MICROSECOND", F.col(PICKUP), F.col(DROPOFF))
+    return wall_clock_micros(F.col(DROPOFF)) - wall_clock_micros(F.col(PICKUP))
 
 
 def lookup(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
@@ -367,7 +367,7 @@ def file_profile(trips: DataFrame) -> DataFrame:
 
 def scheduled_landing(month_col: Column) -> Column:
     """06:00 UTC on the 2nd day of the month after a 'yyyy-MM' month."""
-    first_next = F.add_months(F.to_date(F.concat(month_col, F.lit("-01"))), 1)
+    first_next = F.add_months(F.try_to_date(F.concat(month_col, F.lit("-01")), "yyyy-MM-dd"), 1)
     day = F.unix_date(F.date_add(first_next, 1)).cast("bigint")
     return F.timestamp_micros(day * F.lit(86_400_000_000) + F.lit(6 * MICROS_PER_HOUR))
 

@@ -74,15 +74,37 @@ def utc_date(ts: Column) -> Column:
     )
 
 
+def wall_clock_micros(ts_ntz: Column) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a wall-clock ``timestamp_ntz``.
+
+    Built from the value's date and time fields only, so no time zone (and
+    no daylight-saving gap or overlap) can shift it.
+    """
+    days = F.datediff(F.to_date(ts_ntz), F.lit("1970-01-01").cast("date")).cast("bigint")
+    whole = days * 86_400 + F.hour(ts_ntz) * 3_600 + F.minute(ts_ntz) * 60
+    seconds = F.extract(F.lit("SECOND"), ts_ntz)
+    return whole * 1_000_000 + (seconds * 1_000_000).cast("bigint")
+
+
 def wall_clock_as_utc(spark: SparkSession, ts_ntz: Column) -> Column:
     """Turn a wall-clock ``timestamp_ntz`` into the instant it names in UTC.
 
-    The written clock time is kept when the result is shown in UTC.
+    The written clock time is kept when the result is shown in UTC, whatever
+    the session time zone.
     """
-    zone = spark.conf.get("spark.sql.session.timeZone", "UTC")
-    if zone in ("UTC", "Etc/UTC", "GMT", "Z", "+00:00"):
-        return ts_ntz.cast("timestamp")
-    return F.convert_timezone(F.lit("UTC"), F.lit(zone), ts_ntz).cast("timestamp")
+    return F.timestamp_micros(wall_clock_micros(ts_ntz))
+
+
+def wall_clock_month(ts_ntz: Column) -> Column:
+    """The 'yyyy-MM' month of a wall-clock ``timestamp_ntz``."""
+    return F.format_string("%04d-%02d", F.year(ts_ntz), F.month(ts_ntz))
+
+
+def wall_clock_hour(ts_ntz: Column) -> Column:
+    """A wall-clock ``timestamp_ntz`` truncated to its hour."""
+    return F.make_timestamp_ntz(
+        F.year(ts_ntz), F.month(ts_ntz), F.dayofmonth(ts_ntz), F.hour(ts_ntz), F.lit(0), F.lit(0)
+    )
 
 
 def run_instant(spark: SparkSession) -> Column:

@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from lakeprep.functions.money import SUM_TYPE
 from lakeprep.operators.trips import PICKUP, conform, is_accepted, pickup_month, source_month
 from lakeprep.plans.trips import TABLE_SORT, read_table_form
-from lakeprep.session import path_exists
+from lakeprep.session import path_exists, wall_clock_hour
 from lakeprep.sinks.files import write_parquet
 from lakeprep.streaming.files import landed_files, run_available
 
@@ -109,7 +109,8 @@ def run_hourly_zone_stream(
     """Keep per-(pickup hour, zone) trips and revenue current; returns the
     output table."""
     rows = landed_files(spark, landing, raw_schema, max_files).where(is_accepted())
-    counts = rows.groupBy(F.date_trunc("hour", F.col(PICKUP)).alias("pickup_hour"), "PULocationID").agg(
+    hour = wall_clock_hour(F.col(PICKUP))
+    counts = rows.groupBy(hour.alias("pickup_hour"), "PULocationID").agg(
         F.count(F.lit(1)).alias("trips"),
         F.sum(F.col("total_amount").cast(SUM_TYPE)).alias("_total"),
     )

@@ -77,3 +77,25 @@ def test_employee_loads_use_no_python(spark, sf001):
     ):
         plan = _plan(df)
         assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
+
+
+def test_wall_clock_helpers_ignore_session_time_zone(spark):
+    from pyspark.sql import functions as F
+
+    from lakeprep.session import wall_clock_as_utc, wall_clock_hour, wall_clock_micros, wall_clock_month
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # 02:30 on 2024-03-10 does not exist in New York; the wall clock must survive anyway.
+        df = spark.sql("SELECT timestamp_ntz'2024-03-10 02:30:15.123456' AS t")
+        r = df.select(
+            wall_clock_micros(F.col("t")).alias("m"),
+            F.unix_micros(wall_clock_as_utc(spark, F.col("t"))).alias("u"),
+            wall_clock_month(F.col("t")).alias("mo"),
+            wall_clock_hour(F.col("t")).cast("string").alias("h"),
+        ).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert r["m"] == 1710037815123456 == r["u"]
+    assert r["mo"] == "2024-03" and r["h"] == "2024-03-10 02:00:00"
