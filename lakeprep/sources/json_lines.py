@@ -37,21 +37,48 @@ def _records_type(fields: Sequence[str]) -> T.ArrayType:
     return T.ArrayType(T.StructType([T.StructField(f, T.StringType()) for f in fields]))
 
 
+# Column that receives the text of an object line the reader cannot parse;
+# named so that no record key will collide with it.
+UNPARSED_COLUMN = "_lakeprep_unparsed_line"
+
+
+def _object_type(fields: Sequence[str]) -> T.StructType:
+    return T.StructType(
+        [T.StructField(f, T.StringType()) for f in fields] + [T.StructField(UNPARSED_COLUMN, T.StringType())]
+    )
+
+
 def classify_lines(lines: DataFrame, fields: Sequence[str], text_col: str = "record") -> DataFrame:
     """Add ``line_kind`` (blank, malformed or json) and ``_records``, the
-    parsed records of a JSON line as an array of text-field structs."""
-    parsed = spread(lines).withColumn(
-        "_parsed", F.from_json(F.col(text_col), _records_type(fields), JSON_READ_OPTIONS)
+    parsed records of a JSON line as an array of text-field structs.
+
+    Each line is parsed once: a line starting with '[' as an array of
+    objects, any other line as one object (a struct root parses faster than
+    an array root), with unparseable text captured in a corrupt-record
+    column. Both parses sit in their own projection so that no later
+    expression or filter repeats them.
+    """
+    text = F.col(text_col)
+    is_array = text.rlike(r"^\s*\[")
+    object_opts = {**JSON_READ_OPTIONS, "columnNameOfCorruptRecord": UNPARSED_COLUMN}
+    parsed = spread(lines).select(
+        "*",
+        F.when(is_array, F.from_json(text, _records_type(fields), JSON_READ_OPTIONS)).alias("_array"),
+        F.when(~is_array, F.from_json(text, _object_type(fields), object_opts)).alias("_object"),
     )
+    obj = F.col("_object")
+    object_ok = obj.isNotNull() & obj[UNPARSED_COLUMN].isNull()
+    as_array = F.array(F.struct(*[obj[f].alias(f) for f in fields]))
+    records = F.when(F.col("_array").isNotNull(), F.col("_array")).when(object_ok, as_array)
     kind = (
-        F.when(F.col(text_col).isNull() | F.col(text_col).rlike(r"^\s*$"), F.lit(LINE_BLANK))
-        .when(F.col("_parsed").isNull(), F.lit(LINE_MALFORMED))
+        F.when(text.isNull() | text.rlike(r"^\s*$"), F.lit(LINE_BLANK))
+        .when(records.isNull(), F.lit(LINE_MALFORMED))
         .otherwise(F.lit(LINE_JSON))
     )
     return (
         parsed.withColumn("line_kind", kind)
-        .withColumn("_records", F.when(F.col("line_kind") == LINE_JSON, F.col("_parsed")))
-        .drop("_parsed")
+        .withColumn("_records", F.when(F.col("line_kind") == LINE_JSON, records))
+        .drop("_array", "_object")
     )
 
 

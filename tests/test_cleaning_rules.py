@@ -123,4 +123,7 @@ def test_cleaning_shuffles_once(spark):
     lines = _lines(spark, GOLDEN)
     plan = retail.clean_sales(lines)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
-    assert "from_json" in plan and plan.count("from_json(") == 1
+    parse_nodes = [line for line in plan.splitlines() if "from_json(" in line]
+    # One projection holds the parse: an array parse and an object parse,
+    # each under its own condition, so every line is parsed once.
+    assert len(parse_nodes) == 1 and parse_nodes[0].count("from_json(") == 2
