@@ -74,3 +74,9 @@ def employee_line_shapes(spark: SparkSession, tables: str) -> DataFrame:
 def employee_department_headcount(spark: SparkSession, tables: str) -> DataFrame:
     loaded = plan.quoted_load(employee_lines(spark, tables), schema_rows(spark, tables))
     return plan.department_headcount(loaded)
+
+
+def employee_salary_by_department(spark: SparkSession, tables: str) -> DataFrame:
+    """Salary statistics per department from the quote-aware load."""
+    loaded = plan.quoted_load(employee_lines(spark, tables), schema_rows(spark, tables))
+    return plan.salary_by_department(loaded)

@@ -60,3 +60,17 @@ FROM ({CLEAN}) GROUP BY 1"""
 EMPLOYEE_DEPARTMENT_HEADCOUNT = f"""
 SELECT department, count(*) AS rows, count(DISTINCT email) AS people, count(*) - count(DISTINCT email) AS repeats
 FROM ({EMPLOYEES_QUOTED_LOAD}) GROUP BY department"""
+
+_SALARY = "regexp_replace(salary, '^\\s+|\\s+$', '', 'g')"
+_SALARY_NUM = (
+    f"CASE WHEN regexp_full_match({_SALARY}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
+    f"THEN TRY_CAST({_SALARY} AS DOUBLE) END"
+)
+
+EMPLOYEE_SALARY_BY_DEPARTMENT = f"""
+SELECT department, count(*) AS rows, count({_SALARY_NUM}) AS salaries,
+  count(CASE WHEN salary IS NOT NULL AND {_SALARY_NUM} IS NULL THEN 1 END) AS unparseable,
+  min({_SALARY_NUM}) AS min_salary,
+  CAST(SUM(CAST({_SALARY_NUM} AS DECIMAL(38,6))) AS DOUBLE) / count({_SALARY_NUM}) AS avg_salary,
+  max({_SALARY_NUM}) AS max_salary
+FROM ({EMPLOYEES_QUOTED_LOAD}) GROUP BY department"""

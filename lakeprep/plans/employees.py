@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeprep.functions.money import exact_avg
+from lakeprep.functions.parsing import lenient_double
 from lakeprep.operators import records
 from lakeprep.operators.schema import declared_fields, struct_type, warehouse_schema
 
@@ -125,6 +127,21 @@ def department_headcount(loaded: DataFrame) -> DataFrame:
     ).withColumn("repeats", F.col("rows") - F.col("people"))
 
 
+def salary_by_department(loaded: DataFrame) -> DataFrame:
+    """Salary statistics per department: rows, salaries that read as numbers,
+    salaries that do not, and the minimum, mean and maximum of the numbers.
+    Money is summed exactly."""
+    salary = lenient_double(F.col("salary"))
+    return loaded.groupBy("department").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count(salary).alias("salaries"),
+        F.count(F.when(F.col("salary").isNotNull() & salary.isNull(), 1)).alias("unparseable"),
+        F.min(salary).alias("min_salary"),
+        exact_avg(salary).alias("avg_salary"),
+        F.max(salary).alias("max_salary"),
+    )
+
+
 def line_functions(names: Sequence[str] = EMPLOYEE_FIELDS) -> dict[str, records.LineFunction]:
     """The built-in line functions, by name."""
     return {"positional_json": records.positional_json(names)}

@@ -16,7 +16,7 @@ NAMES = [
     "employee_header_filter", "employee_positional_map", "employee_record_json",
     "employee_line_transform", "employee_schema_file_load", "employees_line_load",
     "employees_quoted_load", "employee_line_quarantine", "employee_line_shapes",
-    "employee_department_headcount",
+    "employee_department_headcount", "employee_salary_by_department",
 ]
 
 HEADER = ",".join(plan.EMPLOYEE_FIELDS)
