@@ -43,11 +43,12 @@ def lenient_date(col: Column) -> Column:
     """Text to calendar date.
 
     Accepts 'yyyy-m-d' (with an optional time after 'T' or a space),
-    'yyyy-mm' (first of the month) and 'yyyy' (1 January). Dates that do not
-    exist, slashes and other orders give NULL. No time zone is applied.
+    'yyyy-mm' (first of the month) and 'yyyy' (1 January), for years 0001 to
+    9999. Dates that do not exist, slashes and other orders give NULL. No
+    time zone is applied.
     """
     t = trim_ws(col.cast("string"))
-    return F.when(t.rlike(DATE_TEXT), t.try_cast("date"))
+    return F.when(t.rlike(DATE_TEXT) & ~t.startswith("0000"), t.try_cast("date"))
 
 
 def lenient_whole_long(col: Column) -> Column:

@@ -30,7 +30,8 @@ def _double(x: str) -> str:
 def _date(x: str) -> str:
     t = _TRIM.format(x=x)
     return (
-        f"CASE WHEN regexp_full_match({t}, '[0-9]{{4}}') THEN TRY_CAST({t} || '-01-01' AS DATE) "
+        f"CASE WHEN starts_with({t}, '0000') THEN NULL "
+        f"WHEN regexp_full_match({t}, '[0-9]{{4}}') THEN TRY_CAST({t} || '-01-01' AS DATE) "
         f"WHEN regexp_full_match({t}, '[0-9]{{4}}-[0-9]{{1,2}}') THEN TRY_CAST({t} || '-01' AS DATE) "
         f"WHEN regexp_full_match({t}, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}([T ].*)?') "
         f"THEN TRY_CAST(regexp_extract({t}, '^([0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}})', 1) AS DATE) END"
