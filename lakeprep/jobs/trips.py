@@ -90,6 +90,10 @@ def trips_top_routes(spark: SparkSession, tables: str) -> DataFrame:
     return ops.top_routes(trip_rows(spark, tables))
 
 
+def trips_zone_pair_daily(spark: SparkSession, tables: str) -> DataFrame:
+    return ops.zone_pair_daily(trip_rows(spark, tables))
+
+
 def trips_vendor_monthly(spark: SparkSession, tables: str) -> DataFrame:
     return ops.vendor_monthly(trip_rows(spark, tables))
 

@@ -260,3 +260,8 @@ TRIPS_HOURLY_ZONE_COUNTS = f"""
 SELECT date_trunc('hour', tpep_pickup_datetime) AS pickup_hour, PULocationID, count(*) AS trips,
   {_money('total_amount')} AS total_sum
 FROM {ACC} GROUP BY 1, 2"""
+
+TRIPS_ZONE_PAIR_DAILY = f"""
+SELECT CAST(tpep_pickup_datetime AS DATE) AS pickup_day, PULocationID, DOLocationID, count(*) AS trips,
+  {_money('total_amount')} AS total_sum, {_mean('trip_distance')} AS avg_distance
+FROM {ACC} GROUP BY 1, 2, 3"""

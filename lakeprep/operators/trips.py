@@ -227,6 +227,17 @@ def top_routes(trips: DataFrame, top_n: int = 20) -> DataFrame:
     return pairs.withColumn("rank", F.rank().over(w).cast("int")).where(F.col("rank") <= top_n)
 
 
+def zone_pair_daily(trips: DataFrame) -> DataFrame:
+    """Trips, revenue and mean distance per pickup day and zone pair."""
+    return accepted(trips).groupBy(
+        F.to_date(F.col(PICKUP)).alias("pickup_day"), "PULocationID", "DOLocationID"
+    ).agg(
+        F.count(F.lit(1)).alias("trips"),
+        exact_sum("total_amount").alias("total_sum"),
+        exact_avg("trip_distance").alias("avg_distance"),
+    )
+
+
 def vendor_monthly(trips: DataFrame) -> DataFrame:
     return accepted(trips).groupBy(pickup_month().alias("pickup_month"), "VendorID").agg(
         F.count(F.lit(1)).alias("trips"),

@@ -17,7 +17,7 @@ NAMES = [
     "trips_cluster_layout", "time_partition_layout", "integer_range_partition",
     "ingestion_time_partition", "trips_lake_landing", "trips_parquet_convert",
     "trips_month_ingest", "trips_dynamic_overwrite", "trips_append_load", "trips_pruned_read",
-    "trips_backfill_catchup",
+    "trips_backfill_catchup", "trips_zone_pair_daily",
 ]
 
 
