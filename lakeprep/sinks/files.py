@@ -10,6 +10,19 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def sorted_ranges(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Range-partition ``df`` by ``keys`` and sort each partition by them.
+
+    A hash of the whole row is the last range key, so even a single hot key
+    (one zone pair holding a large share of the rows) is split over many
+    tasks; the hash is deterministic, so a retried task gets the same rows,
+    and every task's output stays sorted by ``keys``.
+    """
+    salt = F.xxhash64(*[F.col(c) for c in df.columns])
+    return df.repartitionByRange(*[F.col(k) for k in keys], salt).sortWithinPartitions(*keys)
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> str:
@@ -34,8 +47,7 @@ def write_partitioned(
     output file covers a narrow key range that its Parquet statistics record.
     """
     if sort_cols:
-        keys = [*partition_cols, *sort_cols]
-        df = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+        df = sorted_ranges(df, [*partition_cols, *sort_cols])
     writer = df.write.option("compression", "snappy").partitionBy(*partition_cols)
     if mode == "dynamic":
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")

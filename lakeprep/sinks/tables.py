@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lakeprep.session import path_exists
-from lakeprep.sinks.files import write_parquet
+from lakeprep.sinks.files import sorted_ranges, write_parquet
 
 
 def _quote(v: str) -> str:
@@ -85,8 +85,7 @@ def replace_owned(
     observed = df.observe(seen, F.collect_set(F.struct(*[F.col(c).cast("string") for c in pcols])).alias("parts"))
     out = observed
     if sort_cols:
-        keys = [*pcols, *sort_cols]
-        out = out.repartitionByRange(*keys).sortWithinPartitions(*keys)
+        out = sorted_ranges(out, [*pcols, *sort_cols])
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

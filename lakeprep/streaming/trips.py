@@ -27,7 +27,7 @@ from lakeprep.functions.money import SUM_TYPE
 from lakeprep.operators.trips import PICKUP, conform, is_accepted, pickup_month, source_month
 from lakeprep.plans.trips import TABLE_SORT, read_table_form
 from lakeprep.session import path_exists, wall_clock_hour
-from lakeprep.sinks.files import write_parquet
+from lakeprep.sinks.files import sorted_ranges, write_parquet
 from lakeprep.streaming.files import landed_files, run_available
 
 
@@ -49,8 +49,7 @@ def ingest_batch(batch: DataFrame, schema: Sequence[tuple[str, str]], table_path
     conformed = conform(spark, rows, list(schema) + extra)
     keys = ["source_month", "pickup_month", "source_file"]
     (
-        conformed.repartitionByRange(*keys, *TABLE_SORT)
-        .sortWithinPartitions(*keys, *TABLE_SORT)
+        sorted_ranges(conformed, [*keys, *TABLE_SORT])
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*keys)

@@ -99,3 +99,25 @@ def test_wall_clock_helpers_ignore_session_time_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", before)
     assert r["m"] == 1710037815123456 == r["u"]
     assert r["mo"] == "2024-03" and r["h"] == "2024-03-10 02:00:00"
+
+
+def test_hot_sort_key_is_split_over_tasks(spark):
+    from pyspark.sql import functions as F
+
+    from lakeprep.sinks.files import sorted_ranges
+
+    # A third of the rows share one key; the others spread over many keys.
+    hot = spark.range(30_000).select(F.lit(132).alias("zone"), F.col("id"))
+    rest = spark.range(60_000).select((F.col("id") % 200).alias("zone"), F.col("id"))
+    # Tiny inputs are merged into one partition by adaptive execution; turn
+    # that off to see how the rows are split.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        df = sorted_ranges(hot.unionByName(rest), ["zone"])
+        tagged = df.withColumn("p", F.spark_partition_id())
+        sizes = tagged.groupBy("p").count().collect()
+        hot_parts = tagged.where("zone = 132").select("p").distinct().count()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert hot_parts > 1
+    assert max(r["count"] for r in sizes) < 30_000
