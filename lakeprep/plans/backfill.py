@@ -10,12 +10,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeprep.plans import retail
 from lakeprep.plans.trips import ingest_months, month_range, read_table_form, trips_schema
-from lakeprep.session import path_exists
+from lakeprep.session import observation, path_exists
 from lakeprep.sinks.files import write_parquet
 
 RUN_LOG_COLUMNS = ("run_id", "logical_month", "try_number", "state", "started_at", "ended_at")
@@ -90,7 +90,7 @@ def rebuild_sales_months(lines: DataFrame, table_path: str, first: str | None, l
     months = month_range(first, last) if first and last else None
     if months is not None:
         cleaned = cleaned.where(F.col("month").isin(months))
-    seen = Observation("months")
+    seen = observation("months")
     observed = cleaned.observe(seen, F.collect_set("month").alias("months"))
     (
         observed.write.mode("overwrite")

@@ -20,12 +20,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeprep.functions.money import exact_sum
 from lakeprep.plans import retail
-from lakeprep.session import path_exists
+from lakeprep.session import observation, path_exists
 from lakeprep.sinks.files import write_parquet
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -58,7 +58,7 @@ class DailyRevenueStore:
     def _overwrite_days(self, df: DataFrame, path: str, days: list, label: str) -> None:
         """Replace the partitions of ``days`` with the rows of ``df``; a day
         left without rows becomes an empty partition."""
-        seen = Observation(label)
+        seen = observation(label)
         observed = df.observe(
             seen,
             F.collect_set(F.col("sale_date").cast("string")).alias("d"),

@@ -18,14 +18,14 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeprep.operators import metrics
 from lakeprep.operators.cleaning import fill_defaults, keep_first, repair_derived, stamp
 from lakeprep.functions.parsing import json_scalar_text, lenient_date, lenient_double, lenient_int
 from lakeprep.operators.schema import enforce
-from lakeprep.session import run_instant
+from lakeprep.session import observation, run_instant
 from lakeprep.sinks.files import write_parquet
 from lakeprep.sources.json_lines import (
     LINE_BLANK,
@@ -228,7 +228,7 @@ def run_retail_etl(lines: DataFrame, out_dir: str, top_n: int = 5) -> RetailRun:
     """
     spark = lines.sparkSession
     instant = run_instant(spark)
-    line_obs, record_obs, kept_obs = Observation("lines"), Observation("records"), Observation("kept")
+    line_obs, record_obs, kept_obs = observation("lines"), observation("records"), observation("kept")
     classified = classify_lines(lines, SALE_FIELDS).observe(
         line_obs,
         F.count(F.lit(1)).alias("lines_read"),

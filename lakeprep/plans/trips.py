@@ -15,11 +15,12 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeprep.operators.schema import declared_fields, warehouse_schema
 from lakeprep.operators.trips import conform, is_accepted, pickup_month, source_month
+from lakeprep.session import observation
 from lakeprep.sinks.files import write_partitioned
 from lakeprep.sinks.tables import ensure_namespace, register_table, replace_owned
 
@@ -71,7 +72,7 @@ def land(trips: DataFrame, lake_path: str, months: Sequence[str] | None = None)
     Returns the rejected extracts of those months as ``(source_file,
     source_month)``, observed during the same pass over the rows.
     """
-    seen = Observation("rejected-extracts")
+    seen = observation("rejected-extracts")
     tagged = extracts_of(trips, months).observe(
         seen,
         F.collect_set(F.when(~is_accepted(), F.struct("source_file", "source_month"))).alias("files"),

@@ -6,7 +6,7 @@ import datetime as dt
 import tempfile
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 MICROS_PER_DAY = 86_400_000_000
@@ -43,6 +43,12 @@ def run_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def observation(label: str) -> Observation:
+    """An ``Observation`` with a name unique to this call, so metrics of
+    queries running at the same time in one session never mix."""
+    return Observation(f"{label}-{uuid.uuid4().hex[:12]}")
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any Hadoop-compatible file system."""
     jvm = spark.sparkContext._jvm

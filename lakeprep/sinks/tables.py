@@ -11,10 +11,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeprep.session import path_exists
+from lakeprep.session import observation, path_exists
 from lakeprep.sinks.files import sorted_ranges, write_parquet
 
 
@@ -81,7 +81,7 @@ def replace_owned(
     spark = df.sparkSession
     pcols = [owner, *subs]
     before = existing_partitions(spark, path, pcols, owners=[str(o) for o in owners] if owners else None)
-    seen = Observation(f"partitions-{owner}")
+    seen = observation(f"partitions-{owner}")
     observed = df.observe(seen, F.collect_set(F.struct(*[F.col(c).cast("string") for c in pcols])).alias("parts"))
     out = observed
     if sort_cols:
