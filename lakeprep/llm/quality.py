@@ -38,19 +38,18 @@ def preference(text: bytes, good: zstandard.ZstdCompressor, bad: zstandard.ZstdC
     return saved / max(len(text), 1)
 
 
-def preferences(texts: DataFrame, good: bytes, bad: bytes) -> DataFrame:
-    """``preference`` of each ``text``; the other columns, all of them numbers, stay."""
-    schema = texts.drop("text").withColumn("preference", F.lit(0.0)).schema
-    names = schema.names[:-1]
+def preferences(rows: DataFrame, good: bytes, bad: bytes) -> DataFrame:
+    """Replace the ``text`` of ``rows`` (``row``, ``text``) by its ``preference``."""
+    schema = rows.drop("text").withColumn("preference", F.lit(0.0)).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with_good, with_bad = compressor(good), compressor(bad)
         for batch in batches:
             texts = batch.column("text").cast(pa.binary())
             values = [preference(x.as_buffer().to_pybytes() if x.is_valid else b"", with_good, with_bad) for x in texts]
-            yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in names), pa.array(values, pa.float64())], names=[*names, "preference"])
+            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(values, pa.float64())], names=["row", "preference"])
 
-    return texts.mapInArrow(run, schema)
+    return rows.select("row", "text").mapInArrow(run, schema)
 
 
 def calibration(x: np.ndarray, good: np.ndarray) -> tuple[float, float]:
@@ -70,32 +69,32 @@ def calibration(x: np.ndarray, good: np.ndarray) -> tuple[float, float]:
     return float(w[0] / scale), float(w[1])
 
 
-def quality_scores(documents: DataFrame, labels: DataFrame, learn_from: Column | None = None, per_class: int = LABELLED_PER_CLASS) -> DataFrame:
+def quality_scores(documents: DataFrame, labels: DataFrame, learn_from: Column | None = None, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """Score the whole text of each document between 0 (bad) and 1 (good).
 
     ``documents``: ``doc_id``, ``text``; ``labels``: ``doc_id``, ``quality`` (1 good, 0 bad).
-    The model learns from at most ``per_class`` labelled documents of each class
+    The model learns from at most ``LABELLED_PER_CLASS`` labelled documents of each class
     for which ``learn_from`` holds, half for the dictionaries and half for the
     calibration; documents with contradicting labels are left out. Without
-    enough text of both classes every score is 0.5. Returns ``doc_id`` and ``score``; a null or
-    empty text has the score of an undecided preference.
+    text of both classes every score is 0.5. Returns ``row``, a struct of the columns to ``keep``, and
+    ``score``; a null or empty text has the score of an undecided preference.
     """
     order = F.xxhash64("doc_id", F.lit("quality"))
     known = labels.where((F.lit(True) if learn_from is None else learn_from) & F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.min("quality").alias("good"), F.max("quality").alias("most"))
     known = known.where("good = most").select("doc_id", "good", order.alias("order"))
-    chosen = [known.where(F.col("good") == c).orderBy("order", "doc_id").limit(per_class) for c in (0, 1)]
-    # At most two times per_class rows.
+    chosen = [known.where(F.col("good") == c).orderBy("order", "doc_id").limit(LABELLED_PER_CLASS) for c in (0, 1)]
+    # At most two times LABELLED_PER_CLASS rows.
     texts = documents.select("doc_id", "text").join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id").where("length(text) > 0").select("good", "order", "text")
     start = 1 + F.pmod("order", F.greatest(F.length("text") - PASSAGE_CHARS, F.lit(1)))
     passages = texts.where("order % 2 = 0").select("good", F.substring("text", start, F.lit(PASSAGE_CHARS)).alias("text"), "order").orderBy("order", "text").collect()
     dictionaries = [_dictionary([row.text.encode("utf-8") for row in passages if row.good == c]) for c in (0, 1)]
+    rows = documents.select(F.struct(*keep).alias("row"), "text")
     if None in dictionaries:
-        return documents.select("doc_id", F.lit(0.5).alias("score"))
+        return rows.select("row", F.lit(0.5).alias("score"))
     bad, good = dictionaries
-    measured = preferences(texts.where("order % 2 <> 0").select(F.col("good").cast("double"), "text"), good, bad).toPandas().sort_values(["good", "preference"])
-    slope, intercept = calibration(measured["preference"].to_numpy(), measured["good"].to_numpy())
-    score = 1 / (1 + F.exp(-(F.col("preference") * slope + intercept)))
-    return preferences(documents.select("doc_id", "text"), good, bad).select("doc_id", score.alias("score"))
+    measured = preferences(texts.where("order % 2 <> 0").select(F.struct("good").alias("row"), "text"), good, bad).select("row.good", "preference").toPandas().sort_values(["good", "preference"])
+    slope, intercept = calibration(measured["preference"].to_numpy(), measured["good"].to_numpy(float))
+    return preferences(rows, good, bad).select("row", (1 / (1 + F.exp(-(F.col("preference") * slope + intercept)))).alias("score"))
 
 
 def _dictionary(passages: list[bytes]) -> bytes | None:
