@@ -54,13 +54,16 @@ def notices(spark: SparkSession) -> DataFrame:
 def trained(examples: DataFrame) -> tuple[PipelineModel, float]:
     """The classifier, and the probability from which a family counts.
 
-    It learns from each notice and from copies that lack a word, so no single word decides.
+    It learns from each notice and from copies that lack a word which several
+    families use, so that the words that tell families apart count most.
     """
-    lacking = F.explode(F.sequence(F.lit(-1), F.size("words") - 1))
-    copies = examples.where("NOT checked").select("label", "words", lacking.alias("gap")).select("label", F.filter("words", lambda _, i: i != F.col("gap")).alias("words"))
+    used = examples.where("NOT checked").select("label", "words")
+    common = used.select("label", F.explode("words").alias("word")).groupBy("word").agg(F.countDistinct("label").alias("n")).where("n > 2").agg(F.collect_list("word").alias("common"))
+    lacking = F.explode(F.array_append(F.array_distinct(F.array_intersect("words", "common")), F.lit("")))
+    copies = used.join(F.broadcast(common)).select("label", "words", lacking.alias("gap")).select("label", F.array_remove("words", F.col("gap")).alias("words"))
     stages = [NGram(n=2, inputCol="words", outputCol="pairs")]
-    stages += [HashingTF(numFeatures=4096, binary=True, inputCol=c, outputCol=f"{c}_found") for c in ("words", "pairs")]
-    stages += [VectorAssembler(inputCols=["words_found", "pairs_found"], outputCol="features"), LogisticRegression(regParam=0.002, maxIter=60)]
+    stages += [HashingTF(numFeatures=1024, binary=True, inputCol=c, outputCol=f"{c}_found") for c in ("words", "pairs")]
+    stages += [VectorAssembler(inputCols=["words_found", "pairs_found"], outputCol="features"), LogisticRegression(regParam=0.002, maxIter=40)]
     model = Pipeline(stages=stages).fit(copies)
     level = predicted(model, examples.where("checked")).agg(F.max("probability")).first()[0]
     return model, min(0.9, max(0.4, level or 0.0))

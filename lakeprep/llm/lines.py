@@ -33,30 +33,35 @@ def signatures(lines: DataFrame) -> DataFrame:
     Each of the hash functions is an exclusive or with a constant of its own.
     """
     shingle = F.explode(F.regexp_extract_all("line", F.lit(STARTS), F.lit(1)))
-    hashed = lines.select(F.xxhash64("line").alias("node"), shingle.alias("shingle")).select("node", F.xxhash64("shingle").alias("h"))
-    constants = [((i + 1) * 0x9E3779B97F4A7C15 * (2 * i + 3)) % 2**63 for i in range(BANDS * ROWS)]
+    hashed = lines.select(F.xxhash64("line").alias("node"), shingle.alias("shingle")).select("node", F.hash("shingle").alias("h"))
+    constants = [(i + 1) * 0x9E3779B1 * (2 * i + 3) % 2**31 for i in range(BANDS * ROWS)]
     mins = hashed.groupBy("node").agg(*(F.min(F.col("h").bitwiseXOR(F.lit(c))).alias(f"m{i}") for i, c in enumerate(constants)))
     return mins.select("node", F.array(*(F.col(f"m{i}") for i in range(len(constants)))).alias("mins"))
 
 
 def _shingles(line: str) -> Column:
-    """All character shingles of a line; a shorter line is one."""
-    return F.when(F.length(line) <= SHINGLE, F.array(line)).otherwise(F.array_distinct(F.regexp_extract_all(line, F.lit(EVERY), F.lit(1))))
+    """The different character shingles of a line; a shorter line is one."""
+    found = F.when(F.length(line) <= SHINGLE, F.array(line)).otherwise(F.regexp_extract_all(line, F.lit(EVERY), F.lit(1)))
+    return F.array_distinct(F.transform(found, lambda x: F.xxhash64(x)))
+
+
+def _alike(sets: Column) -> Column:
+    """Whether two shingle sets are similar enough. As a lambda's argument they are worked out once."""
+    shared, total = F.size(F.array_intersect(sets["x"], sets["y"])), F.size(sets["x"]) + F.size(sets["y"])
+    return shared >= SIMILARITY * (total - shared)
 
 
 def _similar(pairs: DataFrame, lines: DataFrame) -> DataFrame:
     """Pairs ``a``, ``b`` of line hashes whose lines are similar enough."""
     needed = pairs.selectExpr("a AS node").union(pairs.selectExpr("b AS node")).distinct()
-    texts = lines.select(F.xxhash64("line").alias("node"), "line").join(needed, "node", "left_semi").groupBy("node").agg(F.first("line").alias("line"))
-    sets = stored(texts.select("node", _shingles("line").alias("shingles")), "line-shingles")
+    hashed = lines.select(F.xxhash64("line").alias("node"), "line")
+    texts = stored(hashed.join(needed, "node", "left_semi").groupBy("node").agg(F.first("line").alias("line")), "candidate-lines")
     return stored(
-        pairs.join(sets.selectExpr("node AS a", "shingles AS x"), "a")
-        .join(sets.selectExpr("node AS b", "shingles AS y"), "b")
-        .selectExpr("a", "b", "size(array_intersect(x, y)) AS shared", "size(x) + size(y) AS total")
-        .where(F.col("shared") >= SIMILARITY * (F.col("total") - F.col("shared")))
-        .select("a", "b"),
+        pairs.join(texts.selectExpr("node AS a", "line AS first"), "a")
+        .join(texts.selectExpr("node AS b", "line AS second"), "b")
+        .select("a", "b", F.transform(F.array(F.struct(_shingles("first").alias("x"), _shingles("second").alias("y"))), _alike)[0].alias("similar")),
         "similar-lines",
-    )
+    ).where("similar")
 
 
 def similar_lines(documents: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from lakeprep.llm.tables import stored
 
 WEIGHTS = (1, 2, 3)
 MOST_TIMES = 3
-BLOCK_DOCUMENTS = 4096
+BLOCK_DOCUMENTS = 1024
 WORD = r"[^\\x20\\x09-\\x0D]+"
 UNIT = "doc_id long, source string, size long, tie long, copies long, chance double"
 
