@@ -18,6 +18,7 @@ from lakeprep.llm.tables import stored
 SHINGLE = 10
 SIMILARITY = 0.8
 BANDS, ROWS = 8, 3
+AGREEING = 14  # of 24 hashes; similar lines agree on 19 on average, and 996 in 1000 on this many
 STARTS = rf"(?<![a-z])(?=(\S.{{0,{SHINGLE - 1}}}))"
 EVERY = rf"(?=(.{{{SHINGLE}}}))"
 
@@ -90,7 +91,7 @@ def similar_lines(documents: DataFrame) -> DataFrame:
     mixed = mixed.where("n > 2 AND low <> high").groupBy("n", "same").agg(F.min("bucket").alias("bucket"))
     open_ones = stored(placed.join(mixed.select("bucket"), "bucket", "left_semi").join(signed, "node"), "open-buckets")
     agreeing = " + ".join(f"int(l.mins[{i}] = r.mins[{i}])" for i in range(BANDS * ROWS))
-    late = open_ones.alias("l").join(open_ones.alias("r"), F.expr(f"l.bucket = r.bucket AND l.node < r.node AND l.component <> r.component AND {agreeing} >= {BANDS * ROWS // 2}"))
+    late = open_ones.alias("l").join(open_ones.alias("r"), F.expr(f"l.bucket = r.bucket AND l.node < r.node AND l.component <> r.component AND {agreeing} >= {AGREEING}"))
     more = _similar(stored(late.select(F.col("l.node").alias("a"), F.col("r.node").alias("b")).distinct(), "line-pairs"), lines)
     return components(near.unionByName(more))
 
