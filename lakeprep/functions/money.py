@@ -12,12 +12,21 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SUM_TYPE = "decimal(38,6)"
+# Amounts up to this size are summed exactly; a decimal sum holds 1e17 of them.
+EXACT_LIMIT = 1e15
 
 
 def exact_sum(col: Column | str) -> Column:
-    """Sum of a double column, computed exactly at six decimals."""
+    """Sum of a double column, computed exactly at six decimals.
+
+    Amounts beyond ``EXACT_LIMIT``, infinities and NaN are added as doubles, so
+    they show in the result as in any other sum.
+    """
     c = F.col(col) if isinstance(col, str) else col
-    return F.sum(c.cast(SUM_TYPE)).cast("double")
+    fits = c.between(-EXACT_LIMIT, EXACT_LIMIT)
+    exact = F.sum(F.when(fits, c).cast(SUM_TYPE)).cast("double")
+    rest = F.sum(F.when(~fits, c.cast("double")))
+    return F.coalesce(exact + rest, exact, rest)
 
 
 def exact_avg(col: Column | str) -> Column:

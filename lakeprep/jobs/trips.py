@@ -276,7 +276,7 @@ def _ingest(spark: SparkSession, tables: str, months: Sequence[str], folder: str
 
 def _all_months(spark: SparkSession, tables: str) -> list[str]:
     rows = trip_rows(spark, tables).select(ops.source_month().alias("m")).where(F.col("m").isNotNull()).distinct()
-    return sorted(r["m"] for r in rows.limit(100_000).collect())
+    return sorted(r["m"] for r in rows.collect())
 
 
 def trips_month_ingest(

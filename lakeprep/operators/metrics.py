@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeprep.functions.money import SUM_TYPE, exact_sum
+from lakeprep.functions.money import exact_sum
 from lakeprep.functions.parsing import trim_ws
 from lakeprep.session import utc_date
 
@@ -97,16 +97,16 @@ def store_monthly_revenue(cleaned: DataFrame) -> DataFrame:
     """Revenue and sales per (store_id, month) with the month's share of the
     store's revenue; the share is NULL when the store's total is 0."""
     per_month = cleaned.groupBy("store_id", month_of().alias("month")).agg(
-        F.sum(F.col("total_amount").cast(SUM_TYPE)).alias("_rev"),
+        exact_sum("total_amount").alias("_rev"),
         F.count(F.lit(1)).alias("sales"),
     )
-    store_total = F.sum("_rev").over(Window.partitionBy("store_id"))
+    store_total = F.sum("_rev").over(Window.partitionBy("store_id").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     return per_month.select(
         "store_id",
         "month",
-        F.col("_rev").cast("double").alias("revenue"),
+        F.col("_rev").alias("revenue"),
         "sales",
-        F.when(store_total != 0, (F.col("_rev") / store_total).cast("double")).alias("share"),
+        F.when(store_total != 0, F.col("_rev") / store_total).alias("share"),
     )
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 # One field followed by its comma: a double-quoted run (doubled quotes
 # inside) or a run without commas. Matched against the line plus one comma.
-QUOTED_FIELD = r'("(?:[^"]|"")*"|[^,]*),'
+QUOTED_FIELD = r'("(?:[^"]++|"")*+"|[^,]*),'
 
 
 def strip_cr(col: Column) -> Column:
@@ -52,8 +52,9 @@ def quoted_fields(col: Column) -> Column:
     raw = F.regexp_extract_all(F.concat(col, F.lit(",")), F.lit(QUOTED_FIELD), 1)
 
     def unquote(f: Column) -> Column:
-        inner = F.regexp_replace(F.regexp_extract(f, r'^"(.*)"$', 1), '""', '"')
-        return F.when(f == "", F.lit(None).cast("string")).when(f.rlike(r'^"(?s:.*)"$'), inner).otherwise(f)
+        quoted = f.startswith('"') & f.endswith('"') & (F.length(f) > 1)
+        inner = F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))
+        return F.nullif(F.when(quoted, inner).otherwise(f), F.lit(""))
 
     return F.transform(raw, unquote)
 

@@ -39,9 +39,6 @@ WAREHOUSE_TYPES = {
     "DATETIME": "timestamp_ntz",
 }
 
-# The largest schema table a job accepts; a schema is metadata, not data.
-MAX_DECLARED_FIELDS = 10_000
-
 
 def declared_fields(schema_rows: DataFrame, schema_name: str) -> list[tuple[str, str]]:
     """Fields of one declared schema as ``(field_name, field_type)`` in
@@ -51,11 +48,8 @@ def declared_fields(schema_rows: DataFrame, schema_name: str) -> list[tuple[str,
         .select("position", "field_name", "field_type")
         .dropDuplicates(["position"])
         .orderBy("position")
-        .limit(MAX_DECLARED_FIELDS + 1)
         .collect()
     )
-    if len(rows) > MAX_DECLARED_FIELDS:
-        raise ValueError(f"schema {schema_name!r} declares more than {MAX_DECLARED_FIELDS} fields")
     if not rows:
         raise ValueError(f"schema {schema_name!r} is not declared")
     return [(r["field_name"], r["field_type"]) for r in rows]

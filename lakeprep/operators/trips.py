@@ -29,7 +29,6 @@ PICKUP = "tpep_pickup_datetime"
 DROPOFF = "tpep_dropoff_datetime"
 UNKNOWN_ZONES = (264, 265)
 # A lookup side is broadcast only when it has at most this many rows.
-BROADCAST_MAX_ROWS = 1_000_000
 MICROS_PER_MINUTE = 60_000_000
 MICROS_PER_HOUR = 3_600_000_000
 
@@ -65,13 +64,6 @@ def duration_micros() -> Column:
     return wall_clock_micros(F.col(DROPOFF)) - wall_clock_micros(F.col(PICKUP))
 
 
-def lookup(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark a lookup side for broadcast once its row count is under the bound;
-    a larger side is joined by shuffle instead."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def conform(spark: SparkSession, trips: DataFrame, schema: Sequence[tuple[str, str]]) -> DataFrame:
     """Force rows onto a declared schema, in declared order.
 
@@ -108,7 +100,7 @@ def top_pickup_zones(trips: DataFrame, zones: DataFrame, top_n: int = 10) -> Dat
     )
     w = Window.partitionBy("pickup_month").orderBy(F.col("trips").desc())
     ranked = counts.withColumn("rank", F.rank().over(w)).where(F.col("rank") <= top_n)
-    z = lookup(zones.select(F.col("LocationID").alias("PULocationID"), "Zone", "Borough"))
+    z = zones.select(F.col("LocationID").alias("PULocationID"), "Zone", "Borough")
     return ranked.join(z, "PULocationID", "left").select(
         "pickup_month", "PULocationID", "Zone", "Borough", "trips", F.col("rank").cast("int")
     )
@@ -120,8 +112,8 @@ def daily_counts(trips: DataFrame) -> DataFrame:
         .groupBy(F.to_date(F.col(PICKUP)).alias("pickup_day"))
         .agg(
             F.count(F.lit(1)).alias("trips"),
-            F.sum(F.col("passenger_count").cast(SUM_TYPE)).cast("bigint").alias("passengers"),
-            F.sum(F.col("total_amount").cast(SUM_TYPE)).alias("_total"),
+            exact_sum("passenger_count").cast("bigint").alias("passengers"),
+            exact_sum("total_amount").alias("_total"),
         )
         .select(
             "pickup_day",
@@ -164,14 +156,14 @@ def borough_flows(trips: DataFrame, zones: DataFrame) -> DataFrame:
     table of at most one row per pair instead of every trip.
     """
     pairs = accepted(trips).groupBy("PULocationID", "DOLocationID").agg(
-        F.count(F.lit(1)).alias("_n"), F.sum(F.col("total_amount").cast(SUM_TYPE)).alias("_total")
+        F.count(F.lit(1)).alias("_n"), exact_sum("total_amount").alias("_total")
     )
     z = zones.select("LocationID", "Borough")
-    pu = lookup(z.select(F.col("LocationID").alias("PULocationID"), F.col("Borough").alias("pu_borough")))
-    do = lookup(z.select(F.col("LocationID").alias("DOLocationID"), F.col("Borough").alias("do_borough")))
+    pu = z.select(F.col("LocationID").alias("PULocationID"), F.col("Borough").alias("pu_borough"))
+    do = z.select(F.col("LocationID").alias("DOLocationID"), F.col("Borough").alias("do_borough"))
     joined = pairs.join(pu, "PULocationID", "left").join(do, "DOLocationID", "left")
     return joined.groupBy("pu_borough", "do_borough").agg(
-        F.sum("_n").cast("bigint").alias("trips"), F.sum("_total").cast("double").alias("total_sum")
+        F.sum("_n").cast("bigint").alias("trips"), exact_sum("_total").alias("total_sum")
     )
 
 
@@ -204,7 +196,7 @@ def duration_speed_stats(trips: DataFrame, max_miles: float = 100.0) -> DataFram
         .agg(
             F.count(F.when(ok, 1)).alias("trips"),
             F.sum(F.when(ok, d)).alias("_micros"),
-            F.sum(F.when(ok, F.col("trip_distance").cast(SUM_TYPE))).alias("_miles"),
+            exact_sum(F.when(ok, F.col("trip_distance"))).alias("_miles"),
             F.count(F.when(~ok, 1)).alias("excluded"),
         )
         .where(F.col("trips") > 0)
@@ -323,8 +315,8 @@ TOTAL_COMPONENTS = (
 def quality_report(trips: DataFrame, zones: DataFrame, tolerance: float = 0.01) -> DataFrame:
     """Rows failing each rule per accepted source month; every rule is listed."""
     known = zones.select("LocationID").where(~F.col("LocationID").isin(*UNKNOWN_ZONES)).distinct()
-    pu = lookup(known.select(F.col("LocationID").alias("PULocationID"), F.lit(True).alias("_pu_known")))
-    do = lookup(known.select(F.col("LocationID").alias("DOLocationID"), F.lit(True).alias("_do_known")))
+    pu = known.select(F.col("LocationID").alias("PULocationID"), F.lit(True).alias("_pu_known"))
+    do = known.select(F.col("LocationID").alias("DOLocationID"), F.lit(True).alias("_do_known"))
     rows = (
         accepted(trips)
         .join(pu, "PULocationID", "left")

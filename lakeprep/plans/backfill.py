@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeprep.plans import retail
-from lakeprep.plans.trips import ingest_months, month_range, read_table_form, trips_schema
+from lakeprep.plans.trips import accepted_months, ingest_months, month_range, read_table_form, trips_schema
 from lakeprep.session import observation, path_exists
 from lakeprep.sinks.files import write_parquet
 
@@ -55,17 +55,20 @@ def catch_up(
     schema = trips_schema(schema_rows)
     if not pending:
         return spark.createDataFrame([], _table_schema(spark, trips, schema_rows))
-    started = dt.datetime.now(dt.timezone.utc)
-    ingest_months(trips, schema_rows, f"{folder}/lake", table_path, pending)
-    ended = dt.datetime.now(dt.timezone.utc)
+    # Months whose extracts have not arrived stay pending.
+    arrived = accepted_months(trips, pending)
     stats = log.agg(F.max("run_id").alias("max_id")).first()
     tries = {r["logical_month"]: r["t"] for r in log.groupBy("logical_month").agg(F.max("try_number").alias("t")).collect()}
     base = stats["max_id"] or 0
-    new_runs = [
-        (base + i + 1, m, int(tries.get(m) or 0) + 1, "success", started, ended) for i, m in enumerate(pending)
-    ]
-    spark.createDataFrame(new_runs, log.schema).write.mode("append").parquet(log_path)
-    return read_table_form(spark, table_path, schema).where(F.col("source_month").isin(pending))
+    schema_of_log = log.schema
+    for i, month in enumerate(arrived):
+        started = dt.datetime.now(dt.timezone.utc)
+        ingest_months(trips, schema_rows, f"{folder}/lake", table_path, [month])
+        run = (base + i + 1, month, int(tries.get(month) or 0) + 1, "success", started, dt.datetime.now(dt.timezone.utc))
+        spark.createDataFrame([run], schema_of_log).write.mode("append").parquet(log_path)
+    if not arrived:
+        return spark.createDataFrame([], _table_schema(spark, trips, schema_rows))
+    return read_table_form(spark, table_path, schema).where(F.col("source_month").isin(arrived))
 
 
 def _table_schema(spark, trips, schema_rows):

@@ -1,45 +1,30 @@
 """Incremental retail loads: merge new sale files into existing tables.
 
-The store keeps two tables under one folder, both partitioned by sale_date:
-
-- ``cleaned``: the kept record per transaction_id, with its lineage
-  (landed_at, file_name, line_no, elem) and ``ingested_at``;
-- ``daily_revenue``: one row per day.
-
-Files are merged in landing order, so a kept record is always the earliest
-received one and a later record with the same id (NULL ids included) never
-replaces it. A merge therefore only has to find which of its ids are already
-kept: it reads the id column of the cleaned table and probes it with the
-batch's ids (broadcast when their number is under a checked bound). It then
-rewrites just the days the batch touches, first in the cleaned table and
-then in the daily table. Every rewrite is computed from committed data, so
-replaying a merge after a stop gives the same tables.
+The store keeps the kept record per transaction_id under ``cleaned``, with
+its lineage (landed_at, file_name, line_no, elem) and ``ingested_at``. Files are
+merged in landing order, so a kept record is always the earliest received one
+and a later record with the same id (NULL ids included) never replaces it.
+
+Each merge writes a partition of its own, ``merge=<tag>``, and changes no other.
+A replayed merge leaves its own partition out of account and writes it anew,
+so a stop at any point loses nothing. ``daily_totals`` holds, in the same way, what
+each merge adds to each day; the daily table is their sum.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeprep.functions.money import exact_sum
 from lakeprep.plans import retail
-from lakeprep.session import observation, path_exists
+from lakeprep.session import path_exists
 from lakeprep.sinks.files import write_parquet
 
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 LINEAGE = ["landed_at", "file_name", "line_no", "elem"]
-# Batch ids are broadcast to probe the kept ids only up to this many.
-BROADCAST_MAX_IDS = 5_000_000
-
-
-def _day_filter(days: list) -> Column:
-    known = [d for d in days if d is not None]
-    cond = F.col("sale_date").isin(known) if known else F.lit(False)
-    if None in days:
-        cond = cond | F.col("sale_date").isNull()
-    return cond
 
 
 class DailyRevenueStore:
@@ -47,79 +32,30 @@ class DailyRevenueStore:
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.cleaned_path = f"{self.folder}/cleaned"
-        self.daily_path = f"{self.folder}/daily_revenue"
-        self._merges = 0
-
-    def _read(self, path: str) -> DataFrame | None:
-        if not path_exists(self.spark, path):
-            return None
-        return self.spark.read.parquet(path).withColumn("sale_date", F.col("sale_date").cast("date"))
+        self.daily_path = f"{self.folder}/daily_totals"
 
-    def _overwrite_days(self, df: DataFrame, path: str, days: list, label: str) -> None:
-        """Replace the partitions of ``days`` with the rows of ``df``; a day
-        left without rows becomes an empty partition."""
-        seen = observation(label)
-        observed = df.observe(
-            seen,
-            F.collect_set(F.col("sale_date").cast("string")).alias("d"),
-            F.count(F.when(F.col("sale_date").isNull(), 1)).alias("n"),
-        )
-        (
-            observed.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("sale_date")
-            .parquet(path)
-        )
-        written = set(seen.get.get("d") or [])
-        null_rows = (seen.get.get("n") or 0) > 0
-        for day in days:
-            if (day is None and null_rows) or (day is not None and str(day) in written):
-                continue
-            part = NULL_PARTITION if day is None else str(day)
-            write_parquet(df.limit(0).drop("sale_date"), f"{path}/sale_date={part}")
-
-    def _not_kept(self, new: DataFrame, existing: DataFrame) -> DataFrame:
-        """The new rows whose transaction_id (NULL included) is not kept yet."""
-        ids = new.select(F.col("transaction_id").alias("_tid")).distinct()
-        probe = F.broadcast(ids) if ids.count() <= BROADCAST_MAX_IDS else ids
-        kept = (
-            existing.select(F.col("transaction_id").alias("_kept"))
-            .join(probe, F.col("_kept").eqNullSafe(F.col("_tid")), "left_semi")
-            .distinct()
-        )
-        return new.join(kept, F.col("transaction_id").eqNullSafe(F.col("_kept")), "left_anti")
+    def _read(self, path: str) -> DataFrame:
+        return self.spark.read.parquet(path).withColumn("merge", F.col("merge").cast("string"))
 
     def merge(self, lines: DataFrame, instant: dt.datetime | None = None, tag: str | None = None) -> None:
         """Merge newly landed sale lines into the store.
 
         Newly kept rows are stamped ``ingested_at`` = ``instant`` (now when
-        not given). ``tag`` names the merge's staging folder; the same tag
-        replays the same merge.
+        not given). ``tag`` names the merge; the same tag replays the same merge.
         """
-        self._merges += 1
-        tag = tag or f"merge-{self._merges}"
+        tag = tag or f"merge-{uuid.uuid4().hex[:12]}"
         instant = instant or dt.datetime.now(dt.timezone.utc)
-        batch = (
+        new = (
             retail.clean_records(retail.parse_sale_lines(lines))
             .withColumn("ingested_at", F.lit(instant).cast("timestamp"))
             .select(*LINEAGE, *retail.SALE_FIELDS, "ingested_at")
         )
-        new = self.spark.read.parquet(write_parquet(batch, f"{self.folder}/staging/{tag}/batch"))
-        days = [r["sale_date"] for r in new.select("sale_date").distinct().collect()]
-        if not days:
-            return
-        existing = self._read(self.cleaned_path)
-        day_rows = new
-        if existing is not None:
-            inserted = self._not_kept(new, existing)
-            day_rows = existing.where(_day_filter(days)).select(*new.columns).unionByName(inserted)
-        staged = write_parquet(day_rows, f"{self.folder}/staging/{tag}/days")
-        self._overwrite_days(self.spark.read.parquet(staged), self.cleaned_path, days, f"{tag}-cleaned")
-        cleaned = self._read(self.cleaned_path)
-        daily = cleaned.where(_day_filter(days)).groupBy("sale_date").agg(
-            exact_sum("total_amount").alias("daily_revenue")
-        )
-        self._overwrite_days(daily, self.daily_path, days, f"{tag}-daily")
+        if path_exists(self.spark, self.cleaned_path):
+            kept = self._read(self.cleaned_path).where(F.col("merge") != tag).select(F.col("transaction_id").alias("_kept"))
+            new = new.join(kept, F.col("transaction_id").eqNullSafe(F.col("_kept")), "left_anti")
+        rows = self.spark.read.schema(new.schema).parquet(write_parquet(new, f"{self.cleaned_path}/merge={tag}"))
+        daily = rows.groupBy("sale_date").agg(exact_sum("total_amount").alias("revenue"))
+        write_parquet(daily, f"{self.daily_path}/merge={tag}")
 
     def cleaned(self) -> DataFrame:
         """The cleaned table: the ten sale fields and ``ingested_at``."""
@@ -127,5 +63,5 @@ class DailyRevenueStore:
 
     def daily_revenue(self) -> DataFrame:
         """The daily revenue table, oldest day first."""
-        daily = self._read(self.daily_path)
-        return daily.select("sale_date", "daily_revenue").orderBy(F.col("sale_date").asc_nulls_first())
+        daily = self._read(self.daily_path).groupBy("sale_date").agg(exact_sum("revenue").alias("daily_revenue"))
+        return daily.orderBy(F.col("sale_date").asc_nulls_first())

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from lakeprep.operators.schema import declared_fields, warehouse_schema
 from lakeprep.operators.trips import conform, is_accepted, pickup_month, source_month
-from lakeprep.session import observation
+from lakeprep.session import observation, path_exists
 from lakeprep.sinks.files import write_partitioned
 from lakeprep.sinks.tables import ensure_namespace, register_table, replace_owned
 
@@ -65,6 +65,12 @@ def rejected_extracts(trips: DataFrame, months: Sequence[str] | None = None) ->
     )
 
 
+def accepted_months(trips: DataFrame, months: Sequence[str]) -> list[str]:
+    """Those of ``months`` that have an accepted extract, in order."""
+    rows = extracts_of(trips, months).where(is_accepted()).select("source_month").distinct().collect()
+    return sorted(r["source_month"] for r in rows)
+
+
 def land(trips: DataFrame, lake_path: str, months: Sequence[str] | None = None) -> list[tuple]:
     """Write accepted rows under ``source_year=YYYY/source_month=YYYY-MM``,
     replacing the folders of the months landed and no others.
@@ -141,6 +147,8 @@ def ingest_months(
     rejected = land(trips, lake_path, months)
     for name, _month in rejected:
         log.info("rejected extract %s: not a .csv or .csv.gz file", name)
+    if not any(path_exists(spark, f"{lake_path}/source_year={m[:4]}/source_month={m}") for m in months):
+        return IngestResult(months, rejected, [])
     landed = read_lake(spark, lake_path, months)
     parts = replace_owned(
         to_table_form(spark, landed, schema),

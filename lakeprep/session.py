@@ -57,22 +57,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread rows over at least ``min_partitions`` tasks (default: the
-    session's parallelism) before CPU-heavy per-row work.
-
-    Large inputs already arrive in many splits and pass through unchanged;
-    only an input read as fewer splits than there are cores (one small file,
-    one row group) is redistributed. Rows are hash-partitioned on all their
-    columns, which places them deterministically (a retried task gets the
-    same rows) without the local sort a round-robin repartition needs.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target, *df.columns)
-    return df
-
-
 def utc_date(ts: Column) -> Column:
     """Calendar date of an instant in UTC, whatever the session time zone."""
     return F.date_from_unix_date(

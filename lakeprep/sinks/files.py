@@ -45,9 +45,13 @@ def write_partitioned(
     the plain writer modes. With ``sort_cols``, rows are range-partitioned
     and sorted by (partition columns, sort columns) before the write, so each
     output file covers a narrow key range that its Parquet statistics record.
+    Without them, the rows of a partition are brought together, so that it gets
+    a few files however many tasks the input has.
     """
     if sort_cols:
         df = sorted_ranges(df, [*partition_cols, *sort_cols])
+    else:
+        df = df.hint("rebalance", *partition_cols)
     writer = df.write.option("compression", "snappy").partitionBy(*partition_cols)
     if mode == "dynamic":
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")

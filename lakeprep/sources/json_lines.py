@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeprep.functions.parsing import json_scalar_text
-from lakeprep.session import spread
 
 # Strict JSON: single quotes, unquoted names and trailing commas are errors;
 # the bare tokens NaN and Infinity are accepted as numbers.
@@ -42,9 +41,11 @@ def _records_type(fields: Sequence[str]) -> T.ArrayType:
 UNPARSED_COLUMN = "_lakeprep_unparsed_line"
 
 
-def _object_type(fields: Sequence[str]) -> T.StructType:
+def _line_type(fields: Sequence[str]) -> T.StructType:
+    """An object line put between ``{"line":`` and ``,"end":1}``."""
+    record = T.StructType([T.StructField(f, T.StringType()) for f in fields])
     return T.StructType(
-        [T.StructField(f, T.StringType()) for f in fields] + [T.StructField(UNPARSED_COLUMN, T.StringType())]
+        [T.StructField("line", record), T.StructField("end", T.IntegerType()), T.StructField(UNPARSED_COLUMN, T.StringType())]
     )
 
 
@@ -61,13 +62,14 @@ def classify_lines(lines: DataFrame, fields: Sequence[str], text_col: str = "rec
     text = F.col(text_col)
     is_array = text.rlike(r"^\s*\[")
     object_opts = {**JSON_READ_OPTIONS, "columnNameOfCorruptRecord": UNPARSED_COLUMN}
-    parsed = spread(lines).select(
+    parsed = lines.select(
         "*",
         F.when(is_array, F.from_json(text, _records_type(fields), JSON_READ_OPTIONS)).alias("_array"),
-        F.when(~is_array, F.from_json(text, _object_type(fields), object_opts)).alias("_object"),
+        F.when(~is_array, F.from_json(F.concat(F.lit('{"line":'), text, F.lit(',"end":1}')), _line_type(fields), object_opts)).alias("_object"),
     )
-    obj = F.col("_object")
-    object_ok = obj.isNotNull() & obj[UNPARSED_COLUMN].isNull()
+    obj = F.col("_object")["line"]
+    # Text after the object keeps the parser from reaching the end mark.
+    object_ok = obj.isNotNull() & F.col("_object")[UNPARSED_COLUMN].isNull() & (F.col("_object")["end"] == 1)
     as_array = F.array(F.struct(*[obj[f].alias(f) for f in fields]))
     records = F.when(F.col("_array").isNotNull(), F.col("_array")).when(object_ok, as_array)
     kind = (

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeprep.functions.money import SUM_TYPE
+from lakeprep.functions.money import exact_sum
 from lakeprep.operators.trips import PICKUP, conform, is_accepted, pickup_month, source_month
 from lakeprep.plans.trips import TABLE_SORT, read_table_form
 from lakeprep.session import path_exists, wall_clock_hour
@@ -111,7 +111,7 @@ def run_hourly_zone_stream(
     hour = wall_clock_hour(F.col(PICKUP))
     counts = rows.groupBy(hour.alias("pickup_hour"), "PULocationID").agg(
         F.count(F.lit(1)).alias("trips"),
-        F.sum(F.col("total_amount").cast(SUM_TYPE)).alias("_total"),
+        exact_sum("total_amount").alias("_total"),
     )
     updates = counts.select(
         "pickup_hour", "PULocationID", "trips", F.col("_total").cast("double").alias("total_sum")
