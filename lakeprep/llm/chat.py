@@ -9,11 +9,12 @@ that occur inside a message are escaped, so the turns can be read back.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from lakeprep.llm.tables import stored
 
@@ -24,7 +25,8 @@ CONTROL = ("<|turn|>", "<|end|>", "<|im_start|>", "<|im_end|>", "<|endoftext|>",
 _HIDE = re.compile("|".join(rf"({re.escape(c[0])}\\*)({re.escape(c[1:])})" for c in CONTROL))
 _SHOW = re.compile("|".join(rf"({re.escape(c[0])}\\*)\\({re.escape(c[1:])})" for c in CONTROL))
 _READ = re.compile(rf"{re.escape(TURN)}([^\n]*)\n(.*?){re.escape(END)}\n", re.DOTALL)
-FORMATTED = "tree_id long, branch int, score double, n_turns long, text string, loss_spans array<struct<start:long,end:long>>"
+_SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
+FORMATTED = pa.schema([("tree_id", pa.int64()), ("branch", pa.int32()), ("score", pa.float64()), ("n_turns", pa.int64()), ("text", pa.string()), ("loss_spans", _SPANS)])
 
 
 def escape(text: str) -> str:
@@ -80,12 +82,14 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     return leaves.withColumn("branch", rank).where(F.col("branch") <= branches).select("tree_id", "branch", "score", "path")
 
 
-def _write_out(group: pd.DataFrame) -> pd.DataFrame:
-    group = group.sort_values("position")
-    clean = lambda column: [None if pd.isna(x) else x for x in group[column]]
-    text, spans = format_turns(zip(clean("role"), clean("text"), strict=True))
-    first = group.iloc[0]
-    return pd.DataFrame({"tree_id": [first.tree_id], "branch": [first.branch], "score": [first.score], "n_turns": [len(group)], "text": [text], "loss_spans": [[{"start": a, "end": b} for a, b in spans]]})
+def _write_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = []
+        for path in batch.to_pylist():
+            turns = path.pop("turns")
+            text, spans = format_turns((turn["role"], turn["text"]) for turn in turns)
+            rows.append(path | {"n_turns": len(turns), "text": text, "loss_spans": [{"start": a, "end": b} for a, b in spans]})
+        yield pa.RecordBatch.from_pylist(rows, schema=FORMATTED)
 
 
 def format_trees(messages: DataFrame, branches: int = 1) -> DataFrame:
@@ -97,7 +101,10 @@ def format_trees(messages: DataFrame, branches: int = 1) -> DataFrame:
     """
     paths = best_paths(messages.select("tree_id", "message_id", "parent_id", "score"), branches)
     turns = paths.select("tree_id", "branch", "score", F.posexplode("path").alias("position", "message_id"))
-    return turns.join(messages.select("tree_id", "message_id", "role", "text"), ["tree_id", "message_id"]).groupBy("tree_id", "branch").applyInPandas(_write_out, FORMATTED)
+    said = turns.join(messages.select("tree_id", "message_id", "role", "text"), ["tree_id", "message_id"])
+    # A path is one text in the end, so its turns fit in one row.
+    whole = said.groupBy("tree_id", "branch", "score").agg(F.sort_array(F.collect_list(F.struct("position", "role", "text"))).alias("turns"))
+    return whole.mapInArrow(_write_out, from_arrow_schema(FORMATTED))
 
 
 def chain(turns: DataFrame) -> DataFrame:
