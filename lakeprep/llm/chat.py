@@ -70,12 +70,16 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     known = messages.selectExpr("tree_id", "message_id AS parent_id", "true AS known")
     steps = messages.join(known, ["tree_id", "parent_id"], "left").selectExpr("tree_id", "message_id", "if(known, parent_id, NULL) AS up", "array(message_id) AS path", "coalesce(score, 0D) AS total")
     steps = stored(steps, "paths")
-    while not steps.where("up IS NOT NULL").isEmpty():
+    rising = steps.where("up IS NOT NULL")
+    while not rising.isEmpty():
         higher = steps.selectExpr("tree_id", "message_id AS up", "up AS next", "path AS start", "total AS more")
-        steps = stored(
-            steps.join(higher, ["tree_id", "up"], "left").selectExpr("tree_id", "message_id", "next AS up", "if(start IS NULL, path, concat(start, path)) AS path", "total + coalesce(more, 0D) AS total"),
+        risen = stored(
+            rising.join(higher, ["tree_id", "up"]).selectExpr("tree_id", "message_id", "next AS up", "concat(start, path) AS path", "total + more AS total"),
             "paths",
         )
+        # Paths that have reached their root stay as they are.
+        steps = steps.where("up IS NULL").unionByName(risen)
+        rising = risen.where("up IS NOT NULL")
     leaves = steps.join(messages.selectExpr("tree_id", "parent_id AS message_id"), ["tree_id", "message_id"], "left_anti")
     leaves = leaves.selectExpr("tree_id", "message_id", "total / size(path) AS score", "path")
     rank = F.row_number().over(Window.partitionBy("tree_id").orderBy(F.desc("score"), "message_id"))
