@@ -1,14 +1,14 @@
-"""Approximate nearest neighbours by largest inner product, with an inverted multi-index.
+"""Nearest neighbours by largest inner product, with an inverted multi-index.
 
 Each vector is cut into two halves, which are quantised separately; its cell is
-the pair of nearest centroids. A query visits cells in the order of the summed
-distances of its halves to the centroids, which a heap yields one after another,
-until it has met enough entries. Those are compared exactly.
+the pair of nearest centroids. A query is first compared with the vectors around its
+nearest cell. The worst of the best scores found there, and the extent of
+each other cell, tell which cells can't hold a better one. All others are compared
+too, so the answer is exact. Vectors without any structure rule out few cells.
 """
 
 from __future__ import annotations
 
-import heapq
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,9 +21,10 @@ from lakeprep.llm.tables import stored
 
 NEAREST = 20
 TRAINING_VECTORS = 20_000
-ENTRIES_VISITED = 6_000
-GROUP_ENTRIES = 4_096
+GROUPS = 64
+GROUP_ENTRIES = 100_000
 GROUP_QUERIES = 20_000
+PRODUCTS = 4_000_000
 
 
 def centroids(points: np.ndarray, k: int, rounds: int = 12, seed: int = 1) -> np.ndarray:
@@ -60,28 +61,21 @@ class MultiIndex:
     def distances(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return tuple(squared_distances(half, c) for half, c in zip((points[:, : self.cut], points[:, self.cut :]), self.halves, strict=True))
 
-    def cells(self, vectors: np.ndarray) -> np.ndarray:
-        first, second = (d.argmin(axis=1) for d in self.distances(self.extended(vectors)))
-        return first * len(self.halves[1]) + second
+    def cells(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The cell of each vector, and how far its halves are from the cell's centroids."""
+        first, second = self.distances(self.extended(vectors))
+        cell = first.argmin(axis=1) * len(self.halves[1]) + second.argmin(axis=1)
+        return cell, *(np.sqrt(np.maximum(d.min(axis=1), 0)) for d in (first, second))
 
-    def visits(self, query: np.ndarray, counts: np.ndarray, enough: int) -> Iterator[int]:
-        """Non-empty cells from the nearest on, until they hold ``enough`` entries."""
+    def from_query(self, query: np.ndarray, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How far the halves of a query are from the centroids of ``cells``."""
         scaled = query * (self.longest / np.linalg.norm(query))
-        first, second = (d[0] for d in self.distances(np.append(scaled, 0.0)[None]))
-        rows, columns = np.argsort(first), np.argsort(second)
-        a, b, width = first[rows].tolist(), second[columns].tolist(), len(second)
-        heap, met = [(a[0] + b[0], 0, 0)], 0
-        while heap and met < enough:
-            _, i, j = heapq.heappop(heap)
-            cell = int(rows[i]) * width + int(columns[j])
-            if counts[cell]:
-                met += int(counts[cell])
-                yield cell
-            # Each pair has one way in, so none is met twice.
-            if j + 1 < width:
-                heapq.heappush(heap, (a[i] + b[j + 1], i, j + 1))
-            if j == 0 and i + 1 < len(a):
-                heapq.heappush(heap, (a[i + 1] + b[0], i + 1, 0))
+        first, second = (np.sqrt(np.maximum(d[0], 0)) for d in self.distances(np.append(scaled, 0.0)[None]))
+        return first[cells // len(second)], second[cells % len(second)]
+
+    def reach(self, query: np.ndarray, score: float) -> float:
+        """The squared distance at which an entry has this inner product, with room for rounding."""
+        return 2 * self.longest**2 - 2 * self.longest * score / np.linalg.norm(query) + 1e-6 * self.longest**2
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -89,46 +83,64 @@ def _matrix(column: pa.Array) -> np.ndarray:
 
 
 def _placed(index: MultiIndex):
-    schema = pa.schema([("vector", pa.int64()), ("cell", pa.int64())])
+    schema = pa.schema([("vector", pa.int64()), ("cell", pa.int64()), ("first", pa.float64()), ("second", pa.float64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if len(batch):
-                yield pa.RecordBatch.from_arrays([batch.column("vector"), pa.array(index.cells(_matrix(batch.column("embedding"))))], schema=schema)
+                yield pa.RecordBatch.from_arrays([batch.column("vector"), *map(pa.array, index.cells(_matrix(batch.column("embedding"))))], schema=schema)
 
     return run
 
 
-def _visiting(index: MultiIndex, counts: np.ndarray, enough: int):
-    schema = pa.schema([("query", pa.int64()), ("cells", pa.list_(pa.int64()))])
+def _visiting(index: MultiIndex, cells: pd.DataFrame):
+    """The groups that each query has to visit.
+
+    Without a ``floor`` that is the group of the nearest cell; with one, every other
+    group with a cell that may hold a score of at least ``floor``.
+    """
+    schema = pa.schema([("query", pa.int64()), ("floor", pa.float64()), ("groups", pa.list_(pa.int64()))])
+    cell, group, first, second = (cells[c].to_numpy() for c in ("cell", "group", "first", "second"))
+
+    def groups(query: np.ndarray, floor: float | None) -> np.ndarray:
+        a, b = index.from_query(query, cell)
+        nearest = group[(a**2 + b**2).argmin()]
+        if floor is None:
+            return np.array([nearest])
+        least = np.maximum(a - first, 0) ** 2 + np.maximum(b - second, 0) ** 2
+        return np.setdiff1d(group[least <= index.reach(query, floor)], [nearest])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if len(batch):
-                cells = [list(index.visits(q, counts, enough)) for q in _matrix(batch.column("embedding"))]
-                yield pa.RecordBatch.from_arrays([batch.column("vector"), pa.array(cells, schema.field("cells").type)], schema=schema)
+                found = [groups(q, floor) for q, floor in zip(_matrix(batch.column("embedding")), batch.column("floor").to_pylist(), strict=True)]
+                yield pa.RecordBatch.from_arrays([batch.column("vector"), batch.column("floor"), pa.array(found, schema.field("groups").type)], schema=schema)
 
     return run
 
 
 def _compared(nearest: int):
-    """Best entries of one group of cells for each of the group's queries."""
+    """Best entries of one group for each query that visits it."""
 
     def run(queries: pd.DataFrame, entries: pd.DataFrame) -> pd.DataFrame:
-        found: dict[int, list[tuple[float, int, int]]] = {}
-        by_cell = {cell: (rows["vector"].to_numpy(), rows["smallest"].to_numpy(), np.stack(rows["embedding"]).astype(np.float64)) for cell, rows in entries.groupby("cell")}
-        for cell, rows in queries.groupby("cell"):
-            if cell not in by_cell:
-                continue
-            ids, smallest, vectors = by_cell[cell]
-            asked = np.stack(rows["embedding"]).astype(np.float64)
-            products = asked @ vectors.T
-            for query, q, scores in zip(rows["query"], asked, products, strict=True):
-                top = np.flatnonzero(scores >= np.partition(scores, -nearest)[-nearest] - 1e-12) if len(scores) > nearest else np.arange(len(scores))
-                exact = (vectors[top] * q).sum(axis=1)
-                best = found.get(query, []) + list(zip((-exact).tolist(), smallest[top].tolist(), ids[top].tolist(), strict=True))
-                found[query] = sorted(best)[:nearest]
-        rows = [(query, vector, -score) for query, best in found.items() for score, _, vector in best]
+        rows: list[tuple[int, int, float]] = []
+        if len(queries) and len(entries):
+            ids, smallest, vectors = entries["vector"].to_numpy(), entries["smallest"].to_numpy(), np.stack(entries["embedding"]).astype(np.float64)
+            floors = queries["floor"].fillna(-np.inf).to_numpy(np.float64)
+            step = max(1, PRODUCTS // len(vectors))
+            for at in range(0, len(queries), step):
+                asked = np.stack(queries["embedding"].iloc[at : at + step]).astype(np.float64)
+                products = asked @ vectors.T
+                least = floors[at : at + step]
+                if len(vectors) > nearest:
+                    least = np.maximum(least, np.partition(products, -nearest, axis=1)[:, -nearest])
+                # Room for rounding: products of a matrix differ a little from those of single vectors.
+                close = products >= (least - 1e-9 * np.abs(np.where(np.isfinite(least), least, 0)) - 1e-12)[:, None]
+                for query, q, some in zip(queries["query"].iloc[at : at + step], asked, close, strict=True):
+                    top = np.flatnonzero(some)
+                    exact = (vectors[top] * q).sum(axis=1)
+                    best = np.lexsort((smallest[top], -exact))[:nearest]
+                    rows += zip([query] * len(best), ids[top[best]].tolist(), exact[best].tolist(), strict=True)
         return pd.DataFrame(rows, columns=["query", "vector", "score"])
 
     return run
@@ -142,7 +154,7 @@ def usable(vectors: DataFrame) -> DataFrame:
     return good.where(F.size("embedding") == (usual.n if usual else 0))
 
 
-def nearest_neighbours(vectors: DataFrame, every: int = 20, nearest: int = NEAREST, visited: int = ENTRIES_VISITED) -> DataFrame:
+def nearest_neighbours(vectors: DataFrame, every: int = 20, nearest: int = NEAREST) -> DataFrame:
     """The ``nearest`` other vectors of each vector whose id is divisible by ``every``.
 
     ``vectors``: ``vec_id``, ``embedding``. Centroids are fitted on at most
@@ -164,32 +176,38 @@ def nearest_neighbours(vectors: DataFrame, every: int = 20, nearest: int = NEARE
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     sample = np.array([r.embedding for r in entries.orderBy("vector").select("embedding").limit(TRAINING_VECTORS).collect()], np.float64)
     index = MultiIndex(sample, size.longest, int(min(max(4, size.n**0.5 / 4), 256)))
-    placed = stored(entries.select("vector", "embedding").mapInArrow(_placed(index), "vector long, cell long"), "cells")
+    placed = stored(entries.select("vector", "embedding").mapInArrow(_placed(index), "vector long, cell long, first double, second double"), "cells")
 
-    # A count per cell: at most 256 x 256 rows.
-    counted = placed.groupBy("cell").count().toPandas()
-    counts = np.zeros(len(index.halves[0]) * len(index.halves[1]), np.int64)
-    counts[counted["cell"]] = counted["count"]
-    # Cells are compared in groups of about GROUP_ENTRIES; larger cells are split.
-    group = (np.cumsum(counts) - counts) // GROUP_ENTRIES
-    layout = spark.createDataFrame(pd.DataFrame({"cell": np.flatnonzero(counts), "group": group[counts > 0], "parts": -(-counts[counts > 0] // GROUP_ENTRIES)}))
+    # Size and extent of each cell: at most 256 x 256 rows.
+    cells = placed.groupBy("cell").agg(F.count("*").alias("n"), F.max("first").alias("first"), F.max("second").alias("second")).toPandas().sort_values("cell")
+    # Neighbouring cells are compared as one group; larger cells are split.
+    largest = min(max(nearest + 1, -(-size.n // GROUPS)), GROUP_ENTRIES)
+    cells["group"] = (cells["n"].cumsum() - cells["n"]) // largest
+    cells["parts"] = -(-cells.groupby("group")["n"].transform("sum") // (2 * largest))
+    layout = spark.createDataFrame(cells[["cell", "group", "parts"]])
+    parts = layout.select("group", "parts").distinct()
 
     asking = stored(rows.where(F.col("vec_id") % every == 0).select("vec_id", "vector"), "queries")
-    asked = entries.join(asking.select("vector").distinct(), "vector", "left_semi").select("vector", "embedding")
-    slices = -(-asked.count() // GROUP_QUERIES)
-    visits = asked.mapInArrow(_visiting(index, counts, visited), "query long, cells array<long>").select("query", F.explode("cells").alias("cell"))
-    visits = (
-        visits.join(F.broadcast(layout), "cell")
-        .join(asked.withColumnRenamed("vector", "query"), "query")
-        .select("query", "embedding", "cell", "group", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.pmod("query", F.lit(max(1, slices))).alias("slice"))
-    )
-    held = (
-        entries.join(placed, "vector")
-        .join(F.broadcast(layout), "cell")
-        .select("vector", "smallest", "embedding", "cell", F.col("group").alias("group"), F.pmod("vector", "parts").alias("part"), F.explode(F.sequence(F.lit(0).cast("long"), F.lit(max(1, slices) - 1).cast("long"))).alias("slice"))
-    )
+    asked = stored(entries.join(asking.select("vector").distinct(), "vector", "left_semi").select("vector", "embedding"), "query-vectors")
+    slices = max(1, -(-asked.count() // GROUP_QUERIES))
+    each_slice = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(slices - 1).cast("long")))
+    held = entries.join(placed, "vector").join(F.broadcast(layout), "cell").select("vector", "smallest", "embedding", "group", F.pmod("vector", "parts").alias("part"), each_slice.alias("slice"))
     keys = ["group", "part", "slice"]
-    found = visits.groupBy(*keys).cogroup(held.groupBy(*keys)).applyInPandas(_compared(nearest + 1), "query long, vector long, score double")
+
+    def compared(queries: DataFrame, label: str) -> DataFrame:
+        visits = queries.mapInArrow(_visiting(index, cells), "query long, floor double, groups array<long>").select("query", "floor", F.explode("groups").alias("group"))
+        visits = (
+            visits.join(F.broadcast(parts), "group")
+            .join(asked.withColumnRenamed("vector", "query"), "query")
+            .select("query", "floor", "embedding", "group", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), F.pmod("query", F.lit(slices)).alias("slice"))
+        )
+        return stored(visits.groupBy(*keys).cogroup(held.groupBy(*keys)).applyInPandas(_compared(nearest + 1), "query long, vector long, score double"), label)
+
+    near = compared(asked.withColumn("floor", F.lit(None).cast("double")), "near-vectors")
+    # With fewer scores than wanted, nothing can be ruled out yet.
+    scores = near.groupBy(F.col("query").alias("vector")).agg(F.sort_array(F.collect_list("score"), asc=False).alias("scores"))
+    floors = scores.select("vector", F.coalesce(F.get("scores", F.lit(nearest)), F.lit(float("-inf"))).alias("floor"))
+    found = near.unionByName(compared(asked.join(floors, "vector"), "other-vectors"))
     best = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id"))
     answers = (
         found.join(entries.select("vector", "ids"), "vector")

@@ -3,6 +3,7 @@
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from lakeprep.llm import chat, nearest, token_lengths
@@ -55,3 +56,13 @@ def test_neighbours_against_brute_force(spark):
         hits += len(set(own.vec_id) & set(order))
     assert hits >= 0.9 * 20 * 30 and found.query_id.max() < 600
     assert nearest.nearest_neighbours(spark.createDataFrame([], "vec_id long, embedding array<double>")).count() == 0
+
+
+def test_neighbours_in_a_large_table_without_structure(spark):
+    vectors = np.random.default_rng(3).standard_normal((40_000, 48))
+    table = pa.table({"vec_id": np.arange(len(vectors)), "embedding": pa.array(list(vectors))})
+    found = nearest.nearest_neighbours(spark.createDataFrame(table), every=1000).toPandas()
+    for i in range(0, len(vectors), 1000):
+        scores = vectors @ vectors[i]
+        scores[i] = -np.inf
+        assert list(found[found.query_id == i].sort_values("rank").vec_id) == list(np.argsort(-scores)[:20])
