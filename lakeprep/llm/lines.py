@@ -18,7 +18,7 @@ from lakeprep.llm.tables import stored
 SHINGLE = 10
 SIMILARITY = 0.8
 BANDS, ROWS = 8, 3
-AGREEING = 14  # of 24 hashes; similar lines agree on 19 on average, and 996 in 1000 on this many
+SKETCH_WORDS = 8
 STARTS = rf"(?<![a-z])(?=(\S.{{0,{SHINGLE - 1}}}))"
 EVERY = rf"(?=(.{{{SHINGLE}}}))"
 
@@ -31,13 +31,13 @@ def text_lines(documents: DataFrame) -> DataFrame:
 def signatures(lines: DataFrame) -> DataFrame:
     """``node`` (the line's hash) and ``mins``, one row per different line.
 
-    Each of the hash functions is an exclusive or with a constant of its own.
+    Each hash function mixes a number of its own into the shingle's hash, so that
+    they err independently.
     """
     shingle = F.explode(F.regexp_extract_all("line", F.lit(STARTS), F.lit(1)))
     hashed = lines.select(F.xxhash64("line").alias("node"), shingle.alias("shingle")).select("node", F.hash("shingle").alias("h"))
-    constants = [(i + 1) * 0x9E3779B1 * (2 * i + 3) % 2**31 for i in range(BANDS * ROWS)]
-    mins = hashed.groupBy("node").agg(*(F.min(F.col("h").bitwiseXOR(F.lit(c))).alias(f"m{i}") for i, c in enumerate(constants)))
-    return mins.select("node", F.array(*(F.col(f"m{i}") for i in range(len(constants)))).alias("mins"))
+    mins = hashed.groupBy("node").agg(*(F.min(F.hash("h", F.lit(i))).alias(f"m{i}") for i in range(BANDS * ROWS)))
+    return mins.select("node", F.array(*(F.col(f"m{i}") for i in range(BANDS * ROWS))).alias("mins"))
 
 
 def _shingles(line: str) -> Column:
@@ -52,6 +52,28 @@ def _alike(sets: Column) -> Column:
     return shared >= SIMILARITY * (total - shared)
 
 
+def sketches(lines: DataFrame) -> DataFrame:
+    """``node``, its number of ``shingles``, and a ``sketch`` of them, one row per different line.
+
+    The sketch tells for each of 512 cells whether an odd number of shingles fall
+    there. Two lines differ in at least as many shingles as their sketches in bits.
+    """
+    texts = lines.groupBy(F.xxhash64("line").alias("node")).agg(F.first("line").alias("line"))
+    each = texts.select("node", F.explode(_shingles("line")).alias("h"))
+    word, bit = F.expr("shiftrightunsigned(h, 6) & 7"), F.expr("shiftleft(1L, cast(h & 63 AS int))")
+    parts = [F.bit_xor(F.when(word == i, bit).otherwise(F.lit(0).cast("long"))).alias(f"s{i}") for i in range(SKETCH_WORDS)]
+    return each.groupBy("node").agg(F.count("*").alias("shingles"), *parts)
+
+
+def _may_be_similar() -> Column:
+    """A bound that every pair of similar lines meets.
+
+    Sets of sizes x and y with similarity s differ in (x + y) (1 - s) / (1 + s) elements.
+    """
+    apart = " + ".join(f"bit_count(l.s{i} ^ r.s{i})" for i in range(SKETCH_WORDS))
+    return F.expr(f"greatest(abs(l.shingles - r.shingles), {apart}) <= {(1 - SIMILARITY) / (1 + SIMILARITY) + 1e-9}D * (l.shingles + r.shingles)")
+
+
 def _similar(pairs: DataFrame, lines: DataFrame) -> DataFrame:
     """Pairs ``a``, ``b`` of line hashes whose lines are similar enough."""
     needed = pairs.selectExpr("a AS node").union(pairs.selectExpr("b AS node")).distinct()
@@ -70,7 +92,7 @@ def similar_lines(documents: DataFrame) -> DataFrame:
 
     Lines of a bucket are compared with its smallest. Where that leaves a bucket in
     several groups, its lines of different groups are compared with each
-    other, if their signatures make a similarity near the threshold possible.
+    other, unless their sketches rule out that they are similar.
     Lines without a similar one have no row.
     """
     lines = text_lines(documents)
@@ -89,9 +111,11 @@ def similar_lines(documents: DataFrame) -> DataFrame:
     placed = members.join(groups, "node", "left").selectExpr("bucket", "node", "coalesce(component, node) AS component")
     mixed = placed.groupBy("bucket").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"), F.bit_xor(F.xxhash64("node")).alias("same"))
     mixed = mixed.where("n > 2 AND low <> high").groupBy("n", "same").agg(F.min("bucket").alias("bucket"))
-    open_ones = stored(placed.join(mixed.select("bucket"), "bucket", "left_semi").join(signed, "node"), "open-buckets")
-    agreeing = " + ".join(f"int(l.mins[{i}] = r.mins[{i}])" for i in range(BANDS * ROWS))
-    late = open_ones.alias("l").join(open_ones.alias("r"), F.expr(f"l.bucket = r.bucket AND l.node < r.node AND l.component <> r.component AND {agreeing} >= {AGREEING}"))
+    open_ones = placed.join(mixed.select("bucket"), "bucket", "left_semi")
+    needed = open_ones.select("node").distinct()
+    sketched = sketches(lines.join(needed, F.xxhash64("line") == F.col("node"), "left_semi"))
+    open_ones = stored(open_ones.join(sketched, "node"), "open-buckets")
+    late = open_ones.alias("l").join(open_ones.alias("r"), F.expr("l.bucket = r.bucket AND l.node < r.node AND l.component <> r.component") & _may_be_similar())
     more = _similar(stored(late.select(F.col("l.node").alias("a"), F.col("r.node").alias("b")).distinct(), "line-pairs"), lines)
     return components(near.unionByName(more))
 

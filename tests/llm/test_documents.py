@@ -1,6 +1,7 @@
 """Corpus jobs on small tables made up for these tests, odd rows included."""
 
 import itertools
+import random
 import re
 
 import pytest
@@ -65,6 +66,24 @@ def test_repeated_lines(spark, odd, nothing):
     assert lines.repeated_lines(nothing).count() == 0
 
 
+def test_short_lines_that_are_barely_similar(spark):
+    # Made-up lines: several edited copies of each, which share buckets without all being similar.
+    pick, texts = random.Random(5), []
+    word = lambda: "".join(pick.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(pick.randint(2, 5)))
+    for _ in range(500):
+        words = [word() for _ in range(24)]
+        for _ in range(6):
+            copy = words.copy()
+            copy[pick.choice((0, 1, 2, 11, 21, 22, 23))] = word()
+            texts.append(" ".join(copy))
+    shingles = [{t[k : k + 10] for k in range(len(t) - 9)} for t in texts]
+    group = {r.node: r.component for r in lines.similar_lines(table(spark, texts)).collect()}
+    nodes = [r.node for r in table(spark, texts).selectExpr("doc_id", "xxhash64(text) AS node").orderBy("doc_id").collect()]
+    pairs = [(a, b) for first in range(0, len(texts), 6) for a, b in itertools.combinations(range(first, first + 6), 2) if len(shingles[a] & shingles[b]) >= 0.8 * len(shingles[a] | shingles[b])]
+    found = sum(group.get(nodes[a], a) == group.get(nodes[b], b) for a, b in pairs if nodes[a] != nodes[b])
+    assert found >= 0.995 * sum(nodes[a] != nodes[b] for a, b in pairs)
+
+
 def test_mix_meets_targets(spark, odd, nothing):
     docs = table(spark, ["w " * (5 + i % 50) for i in range(3000)])
     rows = mixing.mix_documents(docs).toPandas()
