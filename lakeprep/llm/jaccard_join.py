@@ -181,13 +181,14 @@ def similar_documents(documents: DataFrame, words: int = WORDS, percent: int = P
     return described.select("doc_id", "n_shingles", "node").join(labels, "node", "left").selectExpr("doc_id", "n_shingles", "coalesce(component_id, doc_id) AS component_id")
 
 
-def one_of_each_group(documents: DataFrame) -> DataFrame:
+def one_of_each_group(documents: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """Keep the document with the smallest doc_id of every group of similar ones.
 
+    ``words`` and ``percent`` are those of ``similar_documents``.
     Of rows that repeat a doc_id with the same text one stays. Null doc_ids are
     left as they are.
     """
-    labels = similar_documents(documents.where("doc_id IS NOT NULL"))
+    labels = similar_documents(documents.where("doc_id IS NOT NULL"), words, percent)
     dropped = labels.where("component_id <> doc_id").select("doc_id").distinct()
     repeated = documents.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL").select("doc_id")
     kept = documents.join(dropped, "doc_id", "left_anti")

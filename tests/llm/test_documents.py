@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+import corpus_pipeline
 from lakeprep.llm import contamination, jaccard_join, language, licenses, lines, mixing, quality
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, drop string, score double"
@@ -55,6 +56,12 @@ def test_similar_documents_equal_brute_force(spark, odd, nothing):
     assert jaccard_join.similar_documents(nothing).count() == 0
 
 
+def test_corpus_keeps_one_of_documents_that_share_four_fifths(spark):
+    words = PROSE.split()
+    docs = table(spark, [PROSE, " ".join(words[:108] + [f"new{i}" for i in range(12)]), " ".join(words[:90] + [f"other{i}" for i in range(30)])])
+    assert sorted(r.doc_id for r in corpus_pipeline.distinct_documents(spark, docs, "").collect()) == [0, 2]
+
+
 def test_repeated_lines(spark, odd, nothing):
     long = "a line that is long enough to be compared by its many shingles, with a name at its end: "
     docs = table(spark, [f"{long}Ann\nfirst", f"second\n{long}Bob", f"{long}Ann", None, "", "first\nthird"])
