@@ -24,8 +24,15 @@ EVERY = rf"(?=(.{{{SHINGLE}}}))"
 
 
 def text_lines(documents: DataFrame) -> DataFrame:
-    """``doc_id``, ``line_no`` (from 0) and ``line`` of all lines that aren't blank."""
-    return documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).where(r"line RLIKE '\\S'")
+    """``doc_id``, ``row``, ``line_no`` (from 0) and ``line`` of all lines that aren't blank.
+
+    ``row`` tells rows apart whose doc_id is null or repeated.
+    """
+    return documents.select("doc_id", _row().alias("row"), F.posexplode(F.split("text", "\n")).alias("line_no", "line")).where(r"line RLIKE '\\S'")
+
+
+def _row() -> Column:
+    return F.xxhash64("doc_id", "text")
 
 
 def signatures(lines: DataFrame) -> DataFrame:
@@ -120,21 +127,39 @@ def similar_lines(documents: DataFrame) -> DataFrame:
     return components(near.unionByName(more))
 
 
+def _copies(documents: DataFrame) -> DataFrame:
+    """Rows that repeat both doc_id and text: ``row``, and how many there are (``n``)."""
+    return stored(documents.where(r"text RLIKE '\\S'").groupBy(_row().alias("row")).agg(F.count("*").alias("n")).where("n > 1"), "copied-rows")
+
+
+def _kept_lines(documents: DataFrame) -> DataFrame:
+    """The line that stays (``kept``) for each line (``node``) that is repeated."""
+    lines = text_lines(documents).select("doc_id", "row", "line_no", F.xxhash64("line").alias("node"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "line_no", "row"))
+    nodes = lines.groupBy("node").agg(first.alias("first"), F.count("*").alias("n"))
+    grouped = nodes.join(similar_lines(documents), "node", "left").withColumn("group", F.coalesce("component", "node"))
+    groups = grouped.groupBy("group").agg(F.min("first").alias("kept"), F.sum("n").alias("lines")).where("lines > 1")
+    return grouped.join(groups, "group").select("node", "kept")
+
+
+def _repeats(documents: DataFrame, kept: DataFrame) -> DataFrame:
+    """``doc_id``, ``row``, ``line_no`` and ``kept`` of repeated lines, but for the kept ones."""
+    lines = text_lines(documents).select("doc_id", "row", "line_no", F.xxhash64("line").alias("node"))
+    return lines.join(kept, "node").where("row <> kept.row OR line_no <> kept.line_no").select("doc_id", "row", "line_no", "kept")
+
+
 def repeated_lines(documents: DataFrame) -> DataFrame:
     """Every line that repeats an earlier one, exactly or nearly.
 
     ``documents``: ``doc_id``, ``text``. Of each group of similar lines the one with the smallest
     doc_id and line number stays; the others are returned: ``doc_id``, ``line_no``,
     ``first_doc_id``, ``first_line_no``. Blank lines never count. Null doc_ids come
-    last. Rows that repeat a doc_id share their line numbers.
+    last. Of rows that repeat both doc_id and text, one can keep its lines.
     """
-    lines = text_lines(documents).select("doc_id", "line_no", F.xxhash64("line").alias("node"))
-    first = F.min(F.struct(F.coalesce("doc_id", F.lit(2**63 - 1)).alias("doc_id"), "line_no"))
-    nodes = lines.groupBy("node").agg(first.alias("first"), F.count("*").alias("n"))
-    grouped = nodes.join(similar_lines(documents), "node", "left").withColumn("group", F.coalesce("component", "node"))
-    groups = grouped.groupBy("group").agg(F.min("first").alias("kept"), F.sum("n").alias("lines")).where("lines > 1")
-    kept = grouped.join(groups, "group").select("node", "kept")
-    return lines.join(kept, "node").where(~(F.col("doc_id").eqNullSafe(F.col("kept.doc_id")) & (F.col("line_no") == F.col("kept.line_no")))).select("doc_id", "line_no", F.col("kept.doc_id").alias("first_doc_id"), F.col("kept.line_no").alias("first_line_no"))
+    kept = _kept_lines(documents)
+    again = kept.select("kept").distinct().join(_copies(documents), F.col("kept.row") == F.col("row"))
+    again = again.select("kept.doc_id", "row", "kept.line_no", "kept", F.explode(F.array_repeat(F.lit(0), (F.col("n") - 1).cast("int")))).drop("col")
+    return _repeats(documents, kept).unionByName(again).select("doc_id", "line_no", F.col("kept.doc_id").alias("first_doc_id"), F.col("kept.line_no").alias("first_line_no"))
 
 
 def without_repeated_lines(documents: DataFrame) -> DataFrame:
@@ -142,9 +167,10 @@ def without_repeated_lines(documents: DataFrame) -> DataFrame:
 
     A document that loses every line goes; one that had none (null or blank) stays as it is.
     """
-    drop = repeated_lines(documents).groupBy("doc_id").agg(F.collect_set("line_no").alias("drop"))
-    rows = documents.select(F.struct("*").alias("row"))
-    marked = rows.join(drop, F.col("row.doc_id").eqNullSafe(F.col("doc_id")), "left")
-    left = F.array_join(F.filter(F.split("row.text", "\n"), lambda _, i: ~F.array_contains("drop", i)), "\n")
-    cut = marked.select("row", F.when(F.col("drop").isNotNull(), left).alias("left")).where(r"left IS NULL OR left RLIKE '\\S'")
-    return cut.select(F.col("row").withField("text", F.coalesce("left", "row.text")).alias("row")).select("row.*")
+    copies, rows = _copies(documents), documents.select(F.struct("*").alias("document"), _row().alias("row"))
+    rows = rows.join(copies, "row", "left_anti").unionByName(rows.join(copies, "row", "left_semi").dropDuplicates(["row"]))
+    once = rows.select("document.*")
+    drop = _repeats(once, _kept_lines(once)).groupBy("row").agg(F.collect_set("line_no").alias("drop"))
+    left = F.array_join(F.filter(F.split("document.text", "\n"), lambda _, i: ~F.array_contains("drop", i)), "\n")
+    cut = rows.join(drop, "row", "left").select("document", F.when(F.col("drop").isNotNull(), left).alias("left")).where(r"left IS NULL OR left RLIKE '\\S'")
+    return cut.select(F.col("document").withField("text", F.coalesce("left", "document.text")).alias("document")).select("document.*")

@@ -73,6 +73,15 @@ def test_repeated_lines(spark, odd, nothing):
     assert lines.repeated_lines(nothing).count() == 0
 
 
+def test_rows_without_an_id_of_their_own_keep_their_lines(spark):
+    texts = [(None, "shared\nonly here"), (None, "first\nshared"), (7, "again\nseventh"), (7, "eighth\nagain"), (8, "copied"), (8, "copied")]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    left = sorted(r.text for r in lines.without_repeated_lines(docs).collect())
+    assert sorted(" ".join(left).split()) == sorted("shared only here first again seventh eighth copied".split())
+    found = sorted((r.doc_id or 0, r.first_doc_id or 0) for r in lines.repeated_lines(docs).collect())
+    assert found == [(0, 0), (7, 7), (8, 8)]
+
+
 def test_short_lines_that_are_barely_similar(spark):
     # Made-up lines: several edited copies of each, which share buckets without all being similar.
     pick, texts = random.Random(5), []
