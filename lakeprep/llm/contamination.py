@@ -4,7 +4,7 @@ Texts become templates: numbers, units and names give way to typed
 placeholders. Windows of template words of documents and benchmark are joined by
 hash. A re-parameterised question then matches like a copied one. What stood in
 the placeholders decides: a real match replaces each value by one other value
-throughout.
+throughout one occurrence.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeprep.llm.tables import stored
@@ -124,19 +124,27 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``documents``: ``doc_id``, ``text``; ``benchmark``: ``item_id``, ``text``. A pair needs two
     common windows of ``WIDTH`` template words (one, if the item has no more),
     each with ``LEAST_WORDS`` real words, and placeholder values that translate
-    consistently. Items shorter than a window, nulls and empty texts match
+    consistently in one occurrence of the item, or over all of them. Items shorter than a window, nulls and empty texts match
     nothing. Returns ``doc_id``, ``item_id``, ``windows`` (of the item, found) and
     ``coverage``, their share.
     """
     asked = stored(benchmark.select("item_id", "text").where("item_id IS NOT NULL").mapInArrow(_windows("item_id", None), "item_id long, place long, window long, slots array<long>"), "benchmark-windows")
     seen = documents.select("doc_id", "text").where("doc_id IS NOT NULL").mapInArrow(_windows("doc_id", _filter(asked)), "doc_id long, place long, window long, slots array<long>")
-    matches = seen.select("doc_id", "window", F.col("slots").alias("own")).join(asked, "window")
+    matches = seen.select("doc_id", "window", F.col("slots").alias("own"), F.col("place").alias("at")).join(asked, "window").withColumn("shift", F.col("at") - F.col("place"))
+    # Windows of one occurrence are shifted alike, but for words put in or left out.
+    by_shift = Window.partitionBy("doc_id", "item_id").orderBy("shift")
+    begins = F.coalesce(F.col("shift") - F.lag("shift").over(by_shift) >= WIDTH, F.lit(True)).cast("int")
+    matches = matches.withColumn("begins", begins).withColumn("occurrence", F.sum("begins").over(by_shift))
+    scopes = F.array(F.lit("all"), F.concat(F.lit("near "), "occurrence"), F.concat(F.lit("shift "), "shift"))
     values = F.explode_outer(F.arrays_zip(F.col("slots").alias("theirs"), F.col("own").alias("own")))
     found = (
-        matches.select("doc_id", "item_id", "place", values.alias("v"))
-        .groupBy("doc_id", "item_id")
-        .agg(F.countDistinct("place").alias("windows"), F.countDistinct("v").alias("translations"), F.countDistinct("v.theirs").alias("theirs"), F.countDistinct("v.own").alias("own"))
+        matches.withColumn("scope", F.explode(scopes))
+        .select("doc_id", "item_id", "scope", "place", values.alias("v"))
+        .groupBy("doc_id", "item_id", "scope")
+        .agg(F.collect_set("place").alias("places"), F.countDistinct("v").alias("translations"), F.countDistinct("v.theirs").alias("theirs"), F.countDistinct("v.own").alias("own"))
     )
     sizes = asked.groupBy("item_id").agg(F.countDistinct("place").alias("of"))
     consistent = F.least("theirs", "own") >= CONSISTENT * F.col("translations")
-    return found.join(sizes, "item_id").where(consistent & (F.col("windows") >= F.least(F.lit(2), "of"))).select("doc_id", "item_id", "windows", (F.col("windows") / F.col("of")).alias("coverage"))
+    passed = found.join(sizes, "item_id").where(consistent & (F.size("places") >= F.least(F.lit(2), "of")))
+    windows = F.size(F.array_distinct(F.flatten(F.collect_list("places")))).cast("long")
+    return passed.groupBy("doc_id", "item_id", "of").agg(windows.alias("windows")).select("doc_id", "item_id", "windows", (F.col("windows") / F.col("of")).alias("coverage"))

@@ -123,6 +123,14 @@ def test_benchmark_leaks_see_through_names_and_numbers(spark, nothing):
     assert contamination.benchmark_leaks(nothing, benchmark).count() == 0
 
 
+def test_benchmark_leaks_beside_a_variant_of_the_same_question(spark):
+    # Made-up questions.
+    ask = "a farmer has {} apples and gives {} of them to the neighbour while the rest of the harvest stays at home."
+    benchmark = spark.createDataFrame([(1, ask.format(12, 5))], "item_id long, text string")
+    docs = table(spark, [ask.format(12, 5) + " " + ask.format(70, 31), ask.format(12, 5)])
+    assert {(r.doc_id, r.item_id, r.coverage) for r in contamination.benchmark_leaks(docs, benchmark).collect()} == {(0, 1, 1.0), (1, 1, 1.0)}
+
+
 def test_license_notices(spark, odd, nothing):
     docs = table(spark, ["text\nReleased under the MIT License.", "This work is licensed under the GNU General Public License, version 3.", "He lost his driving license last week.", None, "", "Licensed under CC BY-NC 4.0.\nLicensed under the Apache License, Version 2.0."])
     found = {r.doc_id: r.licenses for r in licenses.license_notices(docs).collect()}
