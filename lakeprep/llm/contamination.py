@@ -10,6 +10,7 @@ throughout one occurrence.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -48,13 +49,31 @@ _unit_text = np.frombuffer(UNITS.encode(), np.uint8)
 _UNIT_WORDS = np.sort(span_hashes(_unit_text, *word_spans(_unit_text != 32, np.array([0, len(_unit_text)]))[:2]))
 
 
-def template(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Template words of each row, the values behind them, and the first word of each row.
+class Words(NamedTuple):
+    """Words of a run of texts, the first word of each text, and what may stand for a word in a template."""
 
-    A word is a run of letters and digits; separators inside a number belong to it. A
-    capital after anything but the end of a sentence makes a name; names in a
-    row are one.
-    """
+    values: np.ndarray
+    first: np.ndarray
+    number: np.ndarray
+    unit: np.ndarray
+    capital: np.ndarray
+    opening: np.ndarray
+
+
+class Behind(NamedTuple):
+    """Values of template words, which of them are in placeholders, and where each window starts."""
+
+    values: np.ndarray
+    slot: np.ndarray
+    start: np.ndarray
+
+    def slots(self, window: int) -> np.ndarray:
+        at = slice(self.start[window], self.start[window] + WIDTH)
+        return self.values[at][self.slot[at]].view(np.int64)
+
+
+def read_words(data: np.ndarray, at: np.ndarray) -> Words:
+    """A word is a run of letters and digits; separators inside a number belong to it."""
     lower, upper = _lowered(data)
     inside, digit = _WORD[data], _DIGIT[data]
     quote = np.flatnonzero((data[:-2] == 0xE2) & (data[1:-1] == 0x80))  # dashes, quotation marks and the like
@@ -64,7 +83,8 @@ def template(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray,
         inside[1:-1] |= np.isin(data[1:-1], (44, 46)) & digit[:-2] & digit[2:]
     starts, ends, first = word_spans(inside, at)
     if not len(starts):
-        return np.zeros(0, np.uint64), np.zeros(0, np.uint64), first
+        none = np.zeros(0, bool)
+        return Words(np.zeros(0, np.uint64), first, none, none, none, none)
     values = span_hashes(lower, starts, ends)
     stops = np.concatenate(([0], np.cumsum(_STOP[data] & ~inside)))
     opening = np.ones(len(starts), bool)
@@ -73,38 +93,81 @@ def template(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     digits = np.concatenate(([0], np.cumsum(inside & ~digit & ~np.isin(data, (44, 46)))))
     number = digits[ends] == digits[starts]
     capitals = np.concatenate(([0], np.cumsum(upper)))
-    name = upper[starts] & (capitals[ends] - capitals[starts] == 1) & (ends - starts > 1) & ~opening
+    capital = upper[starts] & (capitals[ends] - capitals[starts] == 1) & (ends - starts > 1)
     unit = np.zeros(len(starts), bool)
     unit[1:] = number[:-1] & np.isin(values[1:], _UNIT_WORDS) & ~opening[1:]
-    words = np.where(number, NUMBER, np.where(unit, UNIT, np.where(name, NAME, values)))
-    kept = np.ones(len(starts), bool)
-    kept[1:] = ~(name[1:] & name[:-1])
-    return words[kept], values[kept], np.concatenate(([0], np.cumsum(kept)))[first]
+    return Words(values, first, number, unit, capital, opening)
+
 
+def windows(text: Words, openers: bool) -> tuple[np.ndarray, np.ndarray, Behind]:
+    """The first word of each template window, its hash, and the values behind its placeholders.
 
-def _windows(key: str, maybe: np.ndarray | None):
-    """Template windows of each text: ``key``, ``place``, ``window`` and the values in their ``slots``."""
-    schema = pa.schema([(key, pa.int64()), ("place", pa.int64()), ("window", pa.int64()), ("slots", pa.list_(pa.int64()))])
+    A capital makes a name; names in a row are one. The first word of a
+    sentence has one anyway: it is a word at first, and a name with ``openers``,
+    which gives only windows that hold such a name. One of these may stand for a real word.
+    """
+    name = text.capital & (openers | ~text.opening)
+    words = np.where(text.number, NUMBER, np.where(text.unit, UNIT, np.where(name, NAME, text.values)))
+    kept = np.ones(len(words), bool)
+    kept[1:] = ~(name[1:] & name[:-1] & ~text.opening[1:])
+    place, first = np.flatnonzero(kept), np.concatenate(([0], np.cumsum(kept)))[text.first]
+    words, values = words[kept], text.values[kept]
+    hashes = window_hashes(words, WIDTH)
+    if not len(hashes):
+        return place[:0], hashes, Behind(values, words <= NAME, place[:0])
+    start = np.arange(len(hashes))
+    inside = start + WIDTH <= first[np.searchsorted(first, start, "right")]
+    slot, opener = words <= NAME, (name & text.opening)[kept]
+    slots, opened = (np.concatenate(([0], np.cumsum(x))) for x in (slot, opener))
+    slots, opened = slots[WIDTH:] - slots[:-WIDTH], opened[WIDTH:] - opened[:-WIDTH]
+    good = inside & (slots - (opened > 0) <= WIDTH - LEAST_WORDS) & ((opened > 0) | (not openers))
+    pick = np.flatnonzero(good)
+    return place[pick], hashes[pick], Behind(values, slot, pick)
+
+
+def whole_hashes(text: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first word and the hash of each ``length`` words in a row of one text."""
+    start = np.arange(max(0, len(text.values) - length + 1))
+    start = start[start + length <= text.first[np.searchsorted(text.first, start, "right")]] if len(start) else start
+    return start, span_hashes(text.values, start, start + length)
+
+
+FOUND = pa.schema([("key", pa.int64()), ("place", pa.int64()), ("window", pa.int64()), ("slots", pa.list_(pa.int64())), ("length", pa.int64())])
+FOUND_SQL = "key long, place long, window long, slots array<long>, length long"
+
+
+def _windows(maybe: np.ndarray | None = None, lengths: list[int] | None = None):
+    """Template windows of each text: ``key``, ``place``, ``window`` and the values in their ``slots``.
+
+    A benchmark item without any is one window of all its words, whose ``length`` is
+    their number. Documents are searched for such windows of the given ``lengths``, and
+    give only windows that ``maybe`` occur in the benchmark.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, data, at in utf8_slabs(batch.column("text")):
-                words, values, first = template(data, at)
-                hashes = window_hashes(words, WIDTH)
-                if not len(hashes):
+            for row, data, at in utf8_slabs(batch.column(1)):
+                text = read_words(data, at)
+                if not len(text.values):
                     continue
-                start = np.arange(len(hashes))
-                owner = np.searchsorted(first, start, "right") - 1
-                slot = words <= NAME
-                slots = np.concatenate(([0], np.cumsum(slot)))
-                good = (start + WIDTH <= first[owner + 1]) & (slots[WIDTH:] - slots[:-WIDTH] <= WIDTH - LEAST_WORDS)
-                if maybe is not None:
-                    bit = hashes >> np.uint64(64 - FILTER_BITS)
-                    good &= (maybe[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1)).astype(bool)
-                pick = np.flatnonzero(good)
-                inner = [values[i : i + WIDTH][slot[i : i + WIDTH]].view(np.int64) for i in pick]
-                ids = batch.column(key).cast(pa.int64()).take(pa.array(owner[pick] + row))
-                yield pa.RecordBatch.from_arrays([ids, pa.array(pick - first[owner[pick]]), pa.array(hashes[pick].view(np.int64)), pa.array(inner, schema.field("slots").type)], schema=schema)
+                parts = [(*windows(text, openers), 0) for openers in (False, True)]
+                if lengths is None:
+                    sizes = np.diff(text.first)
+                    sizes[np.searchsorted(text.first, np.concatenate([p[0] for p in parts]), "right") - 1] = 0
+                    short = np.flatnonzero(sizes)
+                    parts += [(text.first[i : i + 1], span_hashes(text.values, text.first[i : i + 1], text.first[i + 1 : i + 2]), None, int(sizes[i])) for i in short]
+                else:
+                    parts += [(*whole_hashes(text, length), None, length) for length in lengths]
+                for place, hashes, behind, length in parts:
+                    pick = np.arange(len(hashes))
+                    if maybe is not None:
+                        bit = hashes >> np.uint64(64 - FILTER_BITS)
+                        pick = np.flatnonzero(maybe[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1))
+                    inner = [behind.slots(i) if behind else [] for i in pick]
+                    owner = np.searchsorted(text.first, place[pick], "right") - 1
+                    ids = batch.column(0).cast(pa.int64()).take(pa.array(owner + row))
+                    columns = (place[pick] - text.first[owner], hashes[pick].view(np.int64))
+                    yield pa.RecordBatch.from_arrays([ids, *map(pa.array, columns), pa.array(inner, FOUND.field("slots").type), pa.array(np.full(len(pick), length))], schema=FOUND)
 
     return run
 
@@ -124,12 +187,15 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``documents``: ``doc_id``, ``text``; ``benchmark``: ``item_id``, ``text``. A pair needs two
     common windows of ``WIDTH`` template words (one, if the item has no more),
     each with ``LEAST_WORDS`` real words, and placeholder values that translate
-    consistently in one occurrence of the item, or over all of them. Items shorter than a window, nulls and empty texts match
-    nothing. Returns ``doc_id``, ``item_id``, ``windows`` (of the item, found) and
+    consistently in one occurrence of the item, or over all of them. Items without such
+    a window (short ones, or with many numbers) are found where all their words are copied.
+    Nulls and empty texts match nothing. Returns ``doc_id``, ``item_id``, ``windows`` (of the item, found) and
     ``coverage``, their share.
     """
-    asked = stored(benchmark.select("item_id", "text").where("item_id IS NOT NULL").mapInArrow(_windows("item_id", None), "item_id long, place long, window long, slots array<long>"), "benchmark-windows")
-    seen = documents.select("doc_id", "text").where("doc_id IS NOT NULL").mapInArrow(_windows("doc_id", _filter(asked)), "doc_id long, place long, window long, slots array<long>")
+    asked = benchmark.select("item_id", "text").where("item_id IS NOT NULL").mapInArrow(_windows(), FOUND_SQL)
+    asked = stored(asked.withColumnRenamed("key", "item_id"), "benchmark-windows")
+    lengths = [r.length for r in asked.where("length > 0").select("length").distinct().collect()]
+    seen = documents.select("doc_id", "text").where("doc_id IS NOT NULL").mapInArrow(_windows(_filter(asked), lengths), FOUND_SQL).withColumnRenamed("key", "doc_id")
     matches = seen.select("doc_id", "window", F.col("slots").alias("own"), F.col("place").alias("at")).join(asked, "window").withColumn("shift", F.col("at") - F.col("place"))
     # Windows of one occurrence are shifted alike, but for words put in or left out.
     by_shift = Window.partitionBy("doc_id", "item_id").orderBy("shift")

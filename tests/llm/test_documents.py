@@ -131,6 +131,13 @@ def test_benchmark_leaks_beside_a_variant_of_the_same_question(spark):
     assert {(r.doc_id, r.item_id, r.coverage) for r in contamination.benchmark_leaks(docs, benchmark).collect()} == {(0, 1, 1.0), (1, 1, 1.0)}
 
 
+def test_benchmark_leaks_of_short_sentences_and_short_items(spark):
+    # Made-up questions.
+    benchmark = spark.createDataFrame([(1, "Tom has 12 apples. Tom gives 5 away."), (2, "What is 7 plus 5?"), (3, "1 2 3 4 5 6 7 8 9 10 11 12 are numbers")], "item_id long, text string")
+    docs = table(spark, ["Eva has 30 apples. Eva gives 7 away.", "Now: what is 7 plus 5? Twelve.", "What is 7 plus 6?", "so 1 2 3 4 5 6 7 8 9 10 11 12 are numbers", PROSE])
+    assert {(r.doc_id, r.item_id) for r in contamination.benchmark_leaks(docs, benchmark).collect()} == {(0, 1), (1, 2), (3, 3)}
+
+
 def test_license_notices(spark, odd, nothing):
     docs = table(spark, ["text\nReleased under the MIT License.", "This work is licensed under the GNU General Public License, version 3.", "He lost his driving license last week.", None, "", "Licensed under CC BY-NC 4.0.\nLicensed under the Apache License, Version 2.0."])
     found = {r.doc_id: r.licenses for r in licenses.license_notices(docs).collect()}
