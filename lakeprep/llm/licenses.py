@@ -12,7 +12,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, NGram, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 UNKNOWN, NONE = "unknown", "none"
@@ -25,7 +25,7 @@ NOTICES = {
     "CC-BY": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License.", "SPDX-License-Identifier: CC-BY-4.0"],
     "CC-BY-NC": ["Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.", "SPDX-License-Identifier: CC-BY-NC-4.0"],
     "CC-BY-SA": ["Licensed under CC BY-SA 4.0.", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", "SPDX-License-Identifier: CC-BY-SA-4.0"],
-    "CC0": ["Released into the public domain under CC0 1.0.", "To the extent possible under law, the author has waived all copyright under Creative Commons Zero.", "SPDX-License-Identifier: CC0-1.0"],
+    "CC0": ["Released under the CC0 1.0 license.", "Released into the public domain under CC0 1.0.", "To the extent possible under law, the author has waived all copyright under Creative Commons Zero.", "SPDX-License-Identifier: CC0-1.0"],
     "GPL": ["This work is licensed under the GNU General Public License, version 3.", "SPDX-License-Identifier: GPL-3.0", "This program is free software: you can redistribute it under the terms of the GNU General Public License."],
     "LGPL": ["This library is licensed under the GNU Lesser General Public License, version 3.", "SPDX-License-Identifier: LGPL-3.0", "Released under the LGPL version 3 license."],
     "MIT": ["Released under the MIT License.", "SPDX-License-Identifier: MIT", "Licensed under the MIT license.", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files."],
@@ -36,8 +36,11 @@ OTHER = {
     UNKNOWN: ["All rights reserved. No license is granted.", "Licensed under the terms of the vendor agreement.", "Released under a proprietary license.", "Copyright by the author. Permission of the publisher is required.", "This work is licensed under the house license, version 1.", "Use of this text is subject to the license of the archive."],
     NONE: ["He lost his driving license last week.", "The shop needs a license to sell wine.", "The warranty covers repairs for two years.", "She asked for permission to leave early.", "The poet took some license with the facts.", "A fishing license costs ten dollars."],
 }
-# Every notice has one of these words, so paragraphs without them are not looked at further.
+# Every notice has one of these words or names, so text without them is not looked at further.
 SPEAKS_OF_LICENCES = r"(?i)licen[cs]e|copyright|permission|redistribution|public domain|warranty"
+NAMES_A_LICENCE = r"\b(?:[AL]?GPL|MIT|Apache|BSD|CC[ -]BY|CC0|MPL|SPDX|Creative Commons|(?:General|Mozilla) Public)\b"
+# A passage ends at a blank line, or at a line that ends a sentence.
+PASSAGE_END = r"[.!?:;]\s*$"
 
 
 def _words(text: str) -> Column:
@@ -79,23 +82,38 @@ def predicted(model: PipelineModel, paragraphs: DataFrame) -> DataFrame:
 
 
 def license_notices(documents: DataFrame) -> DataFrame:
-    """Licence notices of each document, looked for in every line.
+    """Licence notices of each document, looked for in lines and in passages.
+
+    A passage is a run of lines up to a blank one or to the end of a sentence. Where none of its lines
+    is a notice of a known family, but all of them together are, the notice is the passage.
 
     ``documents``: ``doc_id``, ``text``. Returns one row per document: ``doc_id``, ``licenses`` (the
     different families in order, with ``unknown`` for unlisted ones) and ``notices`` (``line_no``
-    from 0, ``family``, ``probability``, ``similarity`` to the closest template). Documents without a
+    of its first line, from 0, ``family``, ``probability``, ``similarity`` to the closest template). Documents without a
     notice, null and empty texts have empty lists. Rows that share a doc_id share their notices.
     """
     spark = documents.sparkSession
     examples = notices(spark)
     model, level = trained(examples)
-    lines = documents.where(F.col("text").rlike(SPEAKS_OF_LICENCES)).select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    found = predicted(model, lines.where(F.col("line").rlike(SPEAKS_OF_LICENCES)).select("doc_id", "line_no", _words("line").alias("words")))
+    speaks = lambda text: F.col(text).rlike(SPEAKS_OF_LICENCES) | F.col(text).rlike(NAMES_A_LICENCE)
+    split = documents.where(speaks("text")).select("doc_id", F.xxhash64("text").alias("row"), F.split("text", "\n").alias("lines"))
+    ends = F.filter(F.transform("lines", lambda x, i: F.when(x.rlike(PASSAGE_END) | ~x.rlike(r"\S"), i)), lambda i: i.isNotNull())
+    ends = F.array_distinct(F.concat(ends, F.array(F.size("lines") - 1)))
+    bounds = F.transform(ends, lambda end, i: F.struct(F.when(i == 0, 0).otherwise(F.get(ends, i - 1) + 1).alias("start"), end.alias("end")))
+    passages = split.select("doc_id", "row", "lines", F.explode(bounds).alias("at")).select("doc_id", "row", F.col("at.start").alias("passage"), F.slice("lines", F.col("at.start") + 1, F.col("at.end") - F.col("at.start") + 1).alias("lines"))
+    passages = passages.withColumn("whole", F.array_join("lines", " ")).where(speaks("whole"))
+    texts = F.transform("lines", lambda x, i: F.struct((F.col("passage") + i).alias("line_no"), x.alias("line"), F.lit(False).alias("joined")))
+    whole = F.array(F.struct(F.col("passage").alias("line_no"), F.col("whole").alias("line"), F.lit(True).alias("joined")))
+    texts = passages.select("doc_id", "row", "passage", F.inline(F.when(F.size("lines") > 1, F.concat(texts, whole)).otherwise(texts))).where(speaks("line"))
+    found = predicted(model, texts.select("doc_id", "row", "passage", "line_no", "joined", F.col("line").rlike(SPEAKS_OF_LICENCES).alias("speaks"), _words("line").alias("words")))
     templates = examples.where(~F.col("family").isin(*OTHER)).groupBy("family").agg(F.collect_list("words").alias("templates"))
     shared = F.array_max(F.transform("templates", lambda t: F.size(F.array_intersect(t, "words")) / F.size(F.array_distinct(t))))
     confirmed = found.join(F.broadcast(templates), "family").withColumn("similarity", shared)
     sure = (F.col("probability") > level) & (F.col("similarity") >= SIMILARITY)
-    kept = confirmed.where(sure | ~F.col("prose")).withColumn("family", F.when(sure, F.col("family")).otherwise(UNKNOWN))
+    in_passage = Window.partitionBy("doc_id", "row", "passage")
+    judged = confirmed.withColumn("sure", sure).where("sure OR (speaks AND NOT prose)")
+    judged = judged.withColumns({"by_line": F.max(F.expr("sure AND NOT joined")).over(in_passage), "by_passage": F.max(F.expr("sure AND joined")).over(in_passage)})
+    kept = judged.where("joined = (by_passage AND NOT by_line)").withColumn("family", F.when(F.col("sure"), F.col("family")).otherwise(UNKNOWN))
     notice = F.struct("line_no", "family", "probability", "similarity")
     by_document = kept.groupBy("doc_id").agg(F.sort_array(F.collect_set("family")).alias("licenses"), F.sort_array(F.collect_list(notice)).alias("notices"))
     joined = documents.select("doc_id").alias("d").join(by_document.alias("n"), F.col("d.doc_id").eqNullSafe(F.col("n.doc_id")), "left")

@@ -138,6 +138,14 @@ def test_benchmark_leaks_of_short_sentences_and_short_items(spark):
     assert {(r.doc_id, r.item_id) for r in contamination.benchmark_leaks(docs, benchmark).collect()} == {(0, 1), (1, 2), (3, 3)}
 
 
+def test_wrapped_and_short_license_notices(spark):
+    mit = "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files (the \"Software\"), to deal\nin the Software without restriction."
+    gpl = "This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU General Public License as published by\nthe Free Software Foundation."
+    docs = table(spark, ["Released under CC0 1.0.", "Available under CC BY-SA 4.0.", f"Title\n\n{mit}\n\nMore text.", gpl, "She studied at MIT."])
+    found = {r.doc_id: r.licenses for r in licenses.license_notices(docs).collect()}
+    assert found == {0: ["CC0"], 1: ["CC-BY-SA"], 2: ["MIT"], 3: ["GPL"], 4: []}
+
+
 def test_license_notices(spark, odd, nothing):
     docs = table(spark, ["text\nReleased under the MIT License.", "This work is licensed under the GNU General Public License, version 3.", "He lost his driving license last week.", None, "", "Licensed under CC BY-NC 4.0.\nLicensed under the Apache License, Version 2.0."])
     found = {r.doc_id: r.licenses for r in licenses.license_notices(docs).collect()}
