@@ -100,7 +100,8 @@ def format_trees(messages: DataFrame, branches: int = 1) -> DataFrame:
     """Write the best paths of each tree of ``messages`` as conversations.
 
     Besides the columns of ``best_paths``, messages have ``role`` and ``text``;
-    nulls are empty. Returns per path ``tree_id``, ``branch``, ``score``, ``n_turns``,
+    nulls are empty. Messages without a tree_id belong to no conversation and are
+    left out. Returns per path ``tree_id``, ``branch``, ``score``, ``n_turns``,
     ``text`` and ``loss_spans``, the character ranges of the assistant's texts.
     """
     paths = best_paths(messages.select("tree_id", "message_id", "parent_id", "score"), branches)
