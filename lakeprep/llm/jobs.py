@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeprep.llm import contamination, jaccard_join, language, licenses, lines, mixing, nearest, quality, token_lengths
+from lakeprep.llm import contamination, jaccard_join, language, licenses, lines, manifest, mixing, nearest, prefix_trie, quality, token_lengths
 from lakeprep.session import read_table
 
 
@@ -64,3 +64,15 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold benchmark items, copied or with other names and numbers."""
     return contamination.benchmark_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def conversation_prefixes(spark: SparkSession, folder: str) -> DataFrame:
+    """What conversations share, per distinct sequence of first turns."""
+    return prefix_trie.prefix_nodes(read_table(spark, folder, "conversations"))
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's digest, the digest of the whole table and the proof that ties them."""
+    fields = [F.col(name) for name in manifest.DOCUMENT_FIELDS]
+    documents = read_table(spark, folder, "documents").select("doc_id", "source", manifest.row_digest(*fields).alias("leaf"))
+    return manifest.manifest(documents, "source", "doc_id")
