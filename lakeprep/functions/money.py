@@ -10,22 +10,25 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 SUM_TYPE = "decimal(38,6)"
 # Amounts up to this size are summed exactly; a decimal sum holds 1e17 of them.
 EXACT_LIMIT = 1e15
 
 
-def exact_sum(col: Column | str) -> Column:
-    """Sum of a double column, computed exactly at six decimals.
+def exact_sum(col: Column | str, window: WindowSpec | None = None) -> Column:
+    """Sum of a double column, computed exactly at six decimals; over a window if given.
 
     Amounts beyond ``EXACT_LIMIT``, infinities and NaN are added as doubles, so
     they show in the result as in any other sum.
     """
     c = F.col(col) if isinstance(col, str) else col
     fits = c.between(-EXACT_LIMIT, EXACT_LIMIT)
-    exact = F.sum(F.when(fits, c).cast(SUM_TYPE)).cast("double")
-    rest = F.sum(F.when(~fits, c.cast("double")))
+    exact, rest = F.sum(F.when(fits, c).cast(SUM_TYPE)), F.sum(F.when(~fits, c.cast("double")))
+    if window is not None:
+        exact, rest = exact.over(window), rest.over(window)
+    exact = exact.cast("double")
     return F.coalesce(exact + rest, exact, rest)
 
 

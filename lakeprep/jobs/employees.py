@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakeprep.operators.records import apply_line_function
 from lakeprep.plans import employees as plan
+from lakeprep.plans.curated import deidentify_employees
 from lakeprep.session import read_table, run_folder
 from lakeprep.sinks.files import write_parquet
 
@@ -80,3 +81,8 @@ def employee_salary_by_department(spark: SparkSession, tables: str) -> DataFrame
     """Salary statistics per department from the quote-aware load."""
     loaded = plan.quoted_load(employee_lines(spark, tables), schema_rows(spark, tables))
     return plan.salary_by_department(loaded)
+
+
+def employees_deidentified_load(spark: SparkSession, tables: str, secret: str = "local-test") -> DataFrame:
+    """The employees table for analysts, one row per person and no personal details."""
+    return deidentify_employees(employee_lines(spark, tables), secret, f"{run_folder(spark, 'employees-analysts')}/employees")

@@ -74,3 +74,12 @@ SELECT department, count(*) AS rows, count({_SALARY_NUM}) AS salaries,
   CAST(SUM(CAST({_SALARY_NUM} AS DECIMAL(38,6))) AS DOUBLE) / count({_SALARY_NUM}) AS avg_salary,
   max({_SALARY_NUM}) AS max_salary
 FROM ({EMPLOYEES_QUOTED_LOAD}) GROUP BY department"""
+
+_PERSON = "NULLIF(lower(regexp_replace(fields[5], '^\\s+|\\s+$', '', 'g')), '')"
+EMPLOYEES_DEIDENTIFIED_LOAD = f"""
+WITH people AS (
+  SELECT {_PERSON} AS person, fields[3] AS job_title, fields[4] AS department,
+    CASE WHEN regexp_full_match(fields[8], '[0-9]{{1,18}}') THEN CAST(fields[8] AS BIGINT) END AS salary, landed_at, file_name, line_no
+  FROM ({QUOTED_KEPT}) JOIN (SELECT DISTINCT file_name, line_no, landed_at FROM employee_lines) USING (file_name, line_no))
+SELECT sha256('local-test' || person) AS person_id, job_title, department, salary
+FROM people QUALIFY person IS NULL OR row_number() OVER (PARTITION BY person ORDER BY landed_at DESC, file_name DESC, line_no DESC) = 1"""

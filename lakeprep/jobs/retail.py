@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeprep.operators import metrics
+from lakeprep.operators import sales_history as history
 from lakeprep.plans import retail
+from lakeprep.plans.curated import curate_sales
 from lakeprep.session import read_table, run_folder, run_instant
 from lakeprep.sinks.files import write_parquet
 from lakeprep.sources.json_lines import malformed_lines
@@ -27,8 +29,15 @@ def _cleaned(spark: SparkSession, tables: str) -> DataFrame:
     return retail.clean_sales(sale_lines(spark, tables), run_instant(spark))
 
 
-def _deduped(spark: SparkSession, tables: str) -> DataFrame:
-    return retail.clean_records(retail.parse_sale_lines(sale_lines(spark, tables)))
+def _deduped(spark: SparkSession, tables: str, *columns: str) -> DataFrame:
+    """The cleaned rows with the named columns and their lineage."""
+    return retail.clean_records(retail.parse_sale_lines(sale_lines(spark, tables)), columns or retail.SALE_FIELDS)
+
+
+def _kpi(spark: SparkSession, tables: str, name: str) -> DataFrame:
+    """Overwrite the KPI table of that name and return it."""
+    cleaned = _deduped(spark, tables, *retail.KPIS[name][1])
+    return retail.write_kpi(cleaned, name, f"{run_folder(spark, 'retail-kpi')}/{name}")
 
 
 def sales_json_scan(spark: SparkSession, tables: str) -> DataFrame:
@@ -100,47 +109,47 @@ def sales_ingest_stamp(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def daily_revenue(spark: SparkSession, tables: str) -> DataFrame:
-    return metrics.daily_revenue(_cleaned(spark, tables))
+    return _kpi(spark, tables, "daily_revenue")
 
 
 def top_products(spark: SparkSession, tables: str) -> DataFrame:
-    return metrics.top_products(_cleaned(spark, tables))
+    return _kpi(spark, tables, "top_products")
 
 
 def store_performance(spark: SparkSession, tables: str) -> DataFrame:
-    return metrics.store_performance(_cleaned(spark, tables))
+    return _kpi(spark, tables, "store_performance")
 
 
 def monthly_trends(spark: SparkSession, tables: str) -> DataFrame:
-    return metrics.monthly_trends(_cleaned(spark, tables))
+    return _kpi(spark, tables, "monthly_trends")
 
 
 def category_daily_revenue(spark: SparkSession, tables: str) -> DataFrame:
-    return metrics.category_daily_revenue(_cleaned(spark, tables))
+    return metrics.category_daily_revenue(_deduped(spark, tables, "sale_date", "category", "quantity", "total_amount"))
 
 
 def sales_rep_performance(spark: SparkSession, tables: str) -> DataFrame:
-    return metrics.sales_rep_performance(_cleaned(spark, tables))
+    return metrics.sales_rep_performance(_deduped(spark, tables, "sales_rep", "store_id", "total_amount"))
 
 
 def store_monthly_revenue(spark: SparkSession, tables: str) -> DataFrame:
-    return metrics.store_monthly_revenue(_cleaned(spark, tables))
+    return metrics.store_monthly_revenue(_deduped(spark, tables, "store_id", "sale_date", "total_amount"))
 
 
 def sales_late_arrivals(spark: SparkSession, tables: str) -> DataFrame:
-    return metrics.late_arrivals(_deduped(spark, tables))
+    return metrics.late_arrivals(_deduped(spark, tables, "sale_date", "total_amount"))
 
 
 def sales_product_variants(spark: SparkSession, tables: str) -> DataFrame:
-    return metrics.product_variants(_cleaned(spark, tables))
+    return metrics.product_variants(_deduped(spark, tables, "product", "total_amount"))
 
 
 def sales_store_city_conflicts(spark: SparkSession, tables: str) -> DataFrame:
-    return metrics.store_city_conflicts(_cleaned(spark, tables))
+    return metrics.store_city_conflicts(_deduped(spark, tables, "store_id", "city"))
 
 
 def store_distinct_products_approx(spark: SparkSession, tables: str) -> DataFrame:
-    return metrics.distinct_products_estimate(_cleaned(spark, tables))
+    return metrics.distinct_products_estimate(_deduped(spark, tables, "store_id", "product"))
 
 
 def retail_kpi_reconcile(spark: SparkSession, tables: str) -> DataFrame:
@@ -194,3 +203,30 @@ def daily_revenue_incremental(
     store.merge(lines.where(F.col("landed_at") < cut))
     store.merge(lines.where(F.col("landed_at") >= cut))
     return store.daily_revenue()
+
+
+def monthly_revenue_revisions(spark: SparkSession, tables: str) -> DataFrame:
+    """How each sale month's revenue grew as later files arrived."""
+    return history.monthly_revisions(_deduped(spark, tables, "sale_date", "total_amount"))
+
+
+def product_demand_forecast(spark: SparkSession, tables: str, last_day: dt.date = dt.date(2024, 3, 31)) -> DataFrame:
+    """Weekly units per product to expect after ``last_day``."""
+    return history.demand_forecast(_deduped(spark, tables, "product", "quantity", "sale_date"), last_day)
+
+
+def sales_conflicting_copies(spark: SparkSession, tables: str) -> DataFrame:
+    """Transactions that were sent again with different content."""
+    typed = retail.typed_sales(retail.parse_sale_lines(sale_lines(spark, tables)))
+    return history.conflicting_copies(retail.repaired_sales(retail.filled_sales(typed)), retail.SALE_FIELDS[1:], retail.SURVIVOR_ORDER)
+
+
+def sales_cleanup_impact(spark: SparkSession, tables: str) -> DataFrame:
+    """Revenue as sent and as kept, per month and cause."""
+    typed = retail.typed_sales(retail.parse_sale_lines(sale_lines(spark, tables)))
+    return history.cleanup_impact(typed, retail.SURVIVOR_ORDER)
+
+
+def retail_curated_load(spark: SparkSession, tables: str) -> DataFrame:
+    """The sales table for analysts; unusable sales go to a quarantine table."""
+    return curate_sales(_deduped(spark, tables).drop(*retail.SURVIVOR_ORDER), run_folder(spark, "sales-curated"))

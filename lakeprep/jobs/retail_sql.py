@@ -274,3 +274,69 @@ w AS (
   FROM lf LEFT JOIN rf ON rf.file_name = lf.file_name)
 UNPIVOT w ON blank_line, malformed_line, no_transaction_id, bad_quantity, bad_price, bad_total, bad_date,
   total_repaired INTO NAME rule VALUE rows"""
+
+_MONTH = "strftime(sale_date, '%Y-%m')"
+_PRODUCT_KEY = f"lower({_TRIM.format(x='product')})"
+
+MONTHLY_REVENUE_REVISIONS = _over_cleaned(
+    f"""SELECT month, landed_month, revenue_added,
+  CAST(SUM(CAST(revenue_added AS DECIMAL(38,6))) OVER (PARTITION BY month ORDER BY landed_month) AS DOUBLE) AS revenue_to_date
+FROM (SELECT {_MONTH} AS month, strftime(landed_at AT TIME ZONE 'UTC', '%Y-%m') AS landed_month, {_money('total_amount')} AS revenue_added
+      FROM deduped GROUP BY 1, 2)"""
+)
+
+PRODUCT_DEMAND_FORECAST = _over_cleaned(
+    f"""SELECT product_key, units[26] AS last_week_units, level[26] AS forecast_units,
+  list_sum([abs(units[k] - level[k - 1]) FOR k IN range(2, 27)]) / 25 AS mean_abs_error
+FROM (
+  SELECT product_key, units,
+    [units[1] * pow(0.7, k - 1) + list_sum([0.3 * units[j] * pow(0.7, k - j) * (j <= k AND j > 1)::INT FOR j IN range(1, 27)]) FOR k IN range(1, 27)] AS level
+  FROM (
+    SELECT product_key, list(CAST(units AS BIGINT) ORDER BY week) AS units
+    FROM (
+      SELECT product_key, week, COALESCE(SUM(quantity) FILTER (WHERE date_diff('day', sale_date, DATE '2024-03-31') // 7 = 26 - week), 0) AS units
+      FROM (SELECT {_PRODUCT_KEY} AS product_key, quantity, sale_date FROM deduped
+            WHERE sale_date BETWEEN DATE '2024-03-31' - 181 AND DATE '2024-03-31'), range(1, 27) r(week)
+      GROUP BY product_key, week)
+    GROUP BY product_key))"""
+)
+
+_VERSION = [f for f in FIELDS if f != "transaction_id"]
+_CHANGED = ", ".join(
+    f"CASE WHEN count(DISTINCT {f}) + max(CASE WHEN {f} IS NULL THEN 1 ELSE 0 END) > 1 THEN '{f}' END" for f in _VERSION
+)
+
+SALES_CONFLICTING_COPIES = _over_cleaned(
+    f"""SELECT transaction_id, count(*) AS records, count(DISTINCT ({", ".join(_VERSION)})) AS versions,
+  concat_ws(',', {_CHANGED}) AS changed_fields,
+  arg_min(total_amount, (landed_at, file_name, line_no, elem)) AS kept_total,
+  min(total_amount) AS lowest_total, max(total_amount) AS highest_total
+FROM repaired WHERE transaction_id IS NOT NULL GROUP BY transaction_id HAVING versions > 1"""
+)
+
+SALES_CLEANUP_IMPACT = f"""WITH {",".join([LINES_CTE, RECORDS_CTE, TYPED_CTE])},
+placed AS (
+  SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY landed_at, file_name, line_no, elem) = 1 AS kept FROM typed),
+judged AS (
+  SELECT {_MONTH} AS month, total_amount, kept, COALESCE(quantity, 1) * COALESCE(price_per_unit, 0) AS value,
+    CASE WHEN NOT kept AND transaction_id IS NOT NULL THEN 'repeat' WHEN NOT kept THEN 'no_id'
+         WHEN price_per_unit IS NULL THEN 'no_price' WHEN quantity IS NULL THEN 'no_quantity' WHEN total_amount IS NULL THEN 'no_total'
+         WHEN abs(total_amount - quantity * price_per_unit) > 0.005 THEN 'other_total' ELSE 'none' END AS cause
+  FROM placed)
+SELECT month, cause, count(*) AS records, {_money('COALESCE(total_amount, 0)')} AS sent_revenue,
+  {_money('CASE WHEN kept THEN value ELSE 0 END')} AS kept_revenue
+FROM judged GROUP BY month, cause"""
+
+RETAIL_CURATED_LOAD = f"""WITH {CLEANED_CHAIN},
+usable AS (SELECT *, {_PRODUCT_KEY} AS key, {_TRIM.format(x='product')} AS name FROM deduped
+  WHERE transaction_id IS NOT NULL AND sale_date IS NOT NULL AND price_per_unit > 0),
+names AS (SELECT key, arg_min(name, (-n, name)) AS name FROM (SELECT key, name, count(*) AS n FROM usable GROUP BY ALL) GROUP BY key),
+kinds AS (SELECT key, arg_min(category, (-n, category)) AS category
+  FROM (SELECT key, category, count(*) AS n FROM usable WHERE category IS NOT NULL GROUP BY ALL) GROUP BY key),
+towns AS (SELECT store_id, arg_min(city, (-n, city)) AS city
+  FROM (SELECT store_id, city, count(*) AS n FROM usable WHERE city <> 'Unknown' GROUP BY ALL) GROUP BY store_id)
+SELECT transaction_id, sale_date, n.name AS product,
+  CASE WHEN u.key IN ('', 'unknown') THEN u.category ELSE k.category END AS category, u.store_id,
+  CASE WHEN u.store_id = 'Unknown' THEN u.city ELSE COALESCE(t.city, 'Unknown') END AS city,
+  sales_rep, quantity, price_per_unit, total_amount
+FROM usable u LEFT JOIN names n ON u.key = n.key LEFT JOIN kinds k ON u.key = k.key LEFT JOIN towns t ON u.store_id = t.store_id"""

@@ -8,7 +8,6 @@ under the session's shared root and return what they wrote, read back.
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,11 +18,11 @@ from lakeprep.operators import layout
 from lakeprep.operators import trips as ops
 from lakeprep.operators.schema import compare_columns, declared_fields
 from lakeprep.plans import trips as plan
+from lakeprep.plans.curated import curate_trips
+from lakeprep.plans.fares import evaluate_month
 from lakeprep.session import read_table, run_folder
 from lakeprep.sinks.files import write_partitioned
 
-log = logging.getLogger(__name__)
-
 # Actual column types that satisfy each declared trips type.
 DECLARED_MATCHES = {
     "INTEGER": ("bigint",),
@@ -250,28 +249,12 @@ def trips_parquet_convert(spark: SparkSession, tables: str) -> DataFrame:
 NAMESPACE = "lakeprep_runs"
 
 
-def _warehouse_configured(spark: SparkSession) -> bool:
-    """Whether the session names a warehouse, so catalog entries have a home
-    other than the working directory."""
-    return spark.sparkContext.getConf().contains("spark.sql.warehouse.dir")
-
-
-def _ingest(spark: SparkSession, tables: str, months: Sequence[str], folder: str | None = None):
+def _ingest(spark: SparkSession, tables: str, months: Sequence[str], folder: str | None = None) -> str:
+    """Ingest months under ``folder`` (a new one by default); returns the folder."""
     folder = folder or run_folder(spark, "trips-ingest")
-    catalog = _warehouse_configured(spark)
-    if not catalog:
-        log.info("no warehouse configured: the trips table is written but not registered in the catalog")
-    result = plan.ingest_months(
-        trip_rows(spark, tables),
-        schema_rows(spark, tables),
-        f"{folder}/lake",
-        f"{folder}/trips",
-        months,
-        namespace=NAMESPACE if catalog else None,
-        table="trips_" + folder.rstrip("/").rsplit("-", 1)[-1],
-        namespace_location=f"{folder}/catalog",
-    )
-    return folder, result
+    name = "trips_" + folder.rstrip("/").rsplit("-", 1)[-1]
+    plan.ingest_months(trip_rows(spark, tables), schema_rows(spark, tables), folder, months, NAMESPACE, name)
+    return folder
 
 
 def _all_months(spark: SparkSession, tables: str) -> list[str]:
@@ -284,14 +267,14 @@ def trips_month_ingest(
 ) -> DataFrame:
     """Ingest one source month into the lake and trips table under
     ``folder`` (a new one by default) and return that month's table rows."""
-    folder, _ = _ingest(spark, tables, [month], folder)
+    folder = _ingest(spark, tables, [month], folder)
     schema = plan.trips_schema(schema_rows(spark, tables))
     return plan.read_table_form(spark, f"{folder}/trips", schema).where(F.col("source_month") == month)
 
 
 def trips_dynamic_overwrite(spark: SparkSession, tables: str, month: str = "2024-01") -> DataFrame:
     """Load every accepted month, reload ``month``, return the whole table."""
-    folder, _ = _ingest(spark, tables, _all_months(spark, tables))
+    folder = _ingest(spark, tables, _all_months(spark, tables))
     _ingest(spark, tables, [month], folder)
     schema = plan.trips_schema(schema_rows(spark, tables))
     return plan.read_table_form(spark, f"{folder}/trips", schema)
@@ -307,7 +290,7 @@ def trips_pruned_read(spark: SparkSession, tables: str) -> DataFrame:
     """Build the trips table, then read one pickup week for two zones."""
     from lakeprep.plans.pruned import read_window
 
-    folder, _ = _ingest(spark, tables, _all_months(spark, tables))
+    folder = _ingest(spark, tables, _all_months(spark, tables))
     schema = plan.trips_schema(schema_rows(spark, tables))
     return read_window(spark, f"{folder}/trips", schema, "2024-01-01 00:00:00", "2024-01-08 00:00:00", [132, 138])
 
@@ -327,3 +310,19 @@ def trips_backfill_catchup(
         first,
         last,
     )
+
+
+def trips_curated_load(spark: SparkSession, tables: str) -> DataFrame:
+    """The trips table for analysts; impossible trips go to a quarantine table."""
+    schema = plan.trips_schema(schema_rows(spark, tables))
+    return curate_trips(trip_rows(spark, tables), zones(spark, tables), schema, run_folder(spark, "trips-curated"))
+
+
+def trips_peak_in_progress(spark: SparkSession, tables: str) -> DataFrame:
+    """The most trips under way at once in each hour."""
+    return ops.peak_in_progress(trips_curated_load(spark, tables))
+
+
+def trips_fare_estimate(spark: SparkSession, tables: str, month: str = "2024-03") -> DataFrame:
+    """Fares quoted for the trips of ``month`` by a model of the months before."""
+    return evaluate_month(spark, trips_curated_load(spark, tables), month, run_folder(spark, "fares"))

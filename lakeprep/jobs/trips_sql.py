@@ -265,3 +265,21 @@ TRIPS_ZONE_PAIR_DAILY = f"""
 SELECT CAST(tpep_pickup_datetime AS DATE) AS pickup_day, PULocationID, DOLocationID, count(*) AS trips,
   {_money('total_amount')} AS total_sum, {_mean('trip_distance')} AS avg_distance
 FROM {ACC} GROUP BY 1, 2, 3"""
+
+_MICROS = "date_diff('microsecond', tpep_pickup_datetime, tpep_dropoff_datetime)"
+
+TRIPS_CURATED_LOAD = f"""
+SELECT {CONFORMED}, p.Borough AS pickup_borough, p.Zone AS pickup_zone, d.Borough AS dropoff_borough, d.Zone AS dropoff_zone,
+  {_MICROS} / 60000000.0 AS duration_minutes, source_file
+FROM (SELECT DISTINCT * FROM {ACC}) t
+LEFT JOIN taxi_zones p ON p.LocationID = PULocationID LEFT JOIN taxi_zones d ON d.LocationID = DOLocationID
+WHERE {_MICROS} > 0 AND trip_distance > 0 AND trip_distance <= 100"""
+
+TRIPS_PEAK_IN_PROGRESS = f"""
+WITH t AS (SELECT tpep_pickup_datetime AS a, tpep_dropoff_datetime AS b FROM ({TRIPS_CURATED_LOAD})),
+hours AS (SELECT date_trunc('hour', a) AS h, count(*) AS started FROM t GROUP BY 1),
+moments AS (SELECT h, h AS m FROM hours UNION SELECT date_trunc('hour', a), a FROM t),
+changes AS (SELECT m AS moment, h, 0 AS change FROM moments UNION ALL SELECT a, NULL, 1 FROM t UNION ALL SELECT b, NULL, -1 FROM t),
+levels AS (SELECT h, moment, SUM(change) OVER (ORDER BY moment RANGE UNBOUNDED PRECEDING) AS n FROM changes),
+peaks AS (SELECT h, max(n) AS n, arg_min(moment, (-n, moment)) AS moment FROM levels WHERE h IS NOT NULL GROUP BY h)
+SELECT h AS pickup_hour, started AS trips_started, CAST(n AS BIGINT) AS peak_trips, moment AS peak_at FROM hours JOIN peaks USING (h)"""

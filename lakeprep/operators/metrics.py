@@ -7,6 +7,8 @@ aggregated result. Money is summed exactly (see ``functions.money``).
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -171,26 +173,19 @@ def distinct_products_estimate(cleaned: DataFrame, rsd: float = 0.01) -> DataFra
 
 
 def kpi_reconcile(cleaned: DataFrame) -> DataFrame:
-    """Grand totals of cleaned, daily, monthly and store revenue side by side.
+    """Grand totals of cleaned, daily, monthly and store revenue side by side,
+    with the number of cleaned rows behind them.
 
-    Each KPI total is summed from that KPI's own rows, together with the
-    cleaned rows behind them, so a grouping that lost or doubled rows would
-    show as a difference.
+    Each total adds up the table that the KPI of that name returns, so a KPI that lost or
+    doubled revenue shows as a difference.
     """
-    base = cleaned.agg(
-        exact_sum("total_amount").alias("grand_total"), F.count(F.lit(1)).alias("rows")
-    ).select(F.lit("cleaned").alias("source"), "grand_total", "rows")
-    out = base
-    for source, keys in (
-        ("daily", [F.col("sale_date")]),
-        ("monthly", [month_of().alias("month")]),
-        ("store", [F.col("store_id"), F.col("city")]),
-    ):
-        kpi = cleaned.groupBy(*keys).agg(
-            exact_sum("total_amount").alias("_kpi"), F.count(F.lit(1)).alias("_n")
-        )
-        out = out.unionByName(
-            kpi.agg(exact_sum("_kpi").alias("grand_total"), F.sum("_n").cast("bigint").alias("rows"))
-            .select(F.lit(source).alias("source"), "grand_total", "rows")
-        )
-    return out
+    rows = cleaned.agg(F.count(F.lit(1)).alias("rows"))
+    totals = {
+        "cleaned": (cleaned, "total_amount"),
+        "daily": (daily_revenue(cleaned), "daily_revenue"),
+        "monthly": (monthly_trends(cleaned), "monthly_revenue"),
+        "store": (store_performance(cleaned), "revenue"),
+    }
+    sums = [kpi.agg(exact_sum(column).alias("grand_total")).select(F.lit(source).alias("source"), "grand_total") for source, (kpi, column) in totals.items()]
+    # The count is a single row.
+    return reduce(DataFrame.unionByName, sums).join(rows)

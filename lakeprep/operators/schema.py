@@ -9,9 +9,10 @@ field_type)`` rows, with warehouse type names.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -113,6 +114,38 @@ def enforce(df: DataFrame, schema: Sequence[Field], keep: Sequence[str] = ()) ->
     )
 
 
+def read_schema_file(spark: SparkSession, path: str, key: str = "BigQuery Schema") -> list[tuple[str, str]]:
+    """Fields that a JSON schema file declares, as ``(name, type)`` in file order.
+
+    The file holds one object whose ``key`` lists objects with ``name`` and ``type``.
+    """
+    text = spark.read.text(path, wholetext=True).first()
+    fields = json.loads(text[0]).get(key) if text else None
+    if not fields:
+        raise ValueError(f"{path} declares no fields under {key!r}")
+    return [(field["name"], field["type"]) for field in fields]
+
+
+def from_text(df: DataFrame, schema: Sequence[Field]) -> DataFrame:
+    """Turn the declared columns of ``df`` from text into typed values.
+
+    Numbers keep their exact value, NaN and infinities included; an integer may be
+    written with a fraction of zero. A declared ``timestamp`` becomes the wall-clock
+    time that the text names. Other text becomes NULL.
+    """
+    values = {}
+    for name, target in schema:
+        text = F.col(name)
+        if target == "bigint":
+            whole = text.rlike(r"^[+-]?[0-9]+$")
+            values[name] = F.when(whole, text.try_cast("bigint")).otherwise(lenient_whole_long(text.try_cast("double")))
+        elif target == "timestamp":
+            values[name] = text.try_cast("timestamp_ntz")
+        elif target != "string":
+            values[name] = text.try_cast(target)
+    return df.withColumns(values)
+
+
 def type_name(dt: T.DataType) -> str:
     """Type name as Spark writes it in a DDL schema ('bigint', 'timestamp_ntz')."""
     return dt.simpleString()

@@ -432,3 +432,28 @@ def month_inventory(trips: DataFrame, runs: DataFrame) -> DataFrame:
 
 def utc_day(col: str = "landed_at") -> Column:
     return utc_date(F.col(col))
+
+
+def peak_in_progress(trips: DataFrame) -> DataFrame:
+    """The most trips under way at one instant of each hour in which a trip begins.
+
+    ``trips`` are curated trips, with their times as instants. A trip is under way
+    from its pickup up to, but not at, its dropoff. Starts and ends are first added up per instant.
+    How many trips an hour begins with comes from the hours' totals, one row an hour; the
+    rest is worked out hour by hour.
+    """
+    hour = F.timestamp_micros(F.floor(F.unix_micros("at") / MICROS_PER_HOUR) * MICROS_PER_HOUR)
+    changes = trips.select(F.explode(F.array(F.struct(F.col(PICKUP).alias("at"), F.lit(1).alias("change")), F.struct(F.col(DROPOFF).alias("at"), F.lit(-1).alias("change")))).alias("c")).select("c.*")
+    starts = F.count(F.when(F.col("change") > 0, 1)).alias("started")
+    instants = changes.groupBy("at").agg(F.sum("change").alias("change"), starts).withColumn("pickup_hour", hour)
+    earlier = Window.orderBy("pickup_hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = instants.groupBy("pickup_hour").agg(F.sum("change").alias("net"), F.sum("started").alias("trips_started"))
+    hours = hours.withColumn("before", F.coalesce(F.sum("net").over(earlier), F.lit(0))).where("trips_started > 0")
+    # The hour's first instant counts even if nothing changes then.
+    opened = hours.select(F.col("pickup_hour").alias("at"), F.col("before").alias("change"), "pickup_hour")
+    steps = instants.join(hours.select("pickup_hour"), "pickup_hour", "left_semi").select("at", "change", "pickup_hour").unionByName(opened)
+    merged = steps.groupBy("pickup_hour", "at").agg(F.sum("change").alias("change"))
+    so_far = Window.partitionBy("pickup_hour").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    levels = merged.select("pickup_hour", "at", F.sum("change").over(so_far).alias("under_way"))
+    peaks = levels.groupBy("pickup_hour").agg(F.min(F.struct((-F.col("under_way")).alias("fewer"), "at")).alias("peak"))
+    return hours.join(peaks, "pickup_hour").select("pickup_hour", "trips_started", (-F.col("peak.fewer")).alias("peak_trips"), F.col("peak.at").alias("peak_at"))

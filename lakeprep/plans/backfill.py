@@ -1,7 +1,7 @@
 """Restartable backfills: trips catch-up and retail month rebuilds.
 
-A catch-up reads which months are done from a run log, ingests every
-pending month in one job and then records a success run for each. Loads
+A catch-up reads which months are done from a run log, lands every
+pending month in one pass, then loads each and records its success. Loads
 replace a month's own partitions, so a run stopped before it logged its
 months simply loads them again on restart: every month ends loaded once.
 """
@@ -14,26 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeprep.plans import retail
-from lakeprep.plans.trips import accepted_months, ingest_months, month_range, read_table_form, trips_schema
+from lakeprep.plans.trips import land, landed_months, load_months, month_range, read_table_form, to_table_form, trips_schema
 from lakeprep.session import observation, path_exists
-from lakeprep.sinks.files import write_parquet
+from lakeprep.sinks.files import write_parquet, write_partitioned
 
 RUN_LOG_COLUMNS = ("run_id", "logical_month", "try_number", "state", "started_at", "ended_at")
 
 
-def _read_or_seed_log(runs: DataFrame, log_path: str) -> DataFrame:
-    spark = runs.sparkSession
-    if not path_exists(spark, log_path):
-        write_parquet(runs.select(*RUN_LOG_COLUMNS), log_path)
-    return spark.read.parquet(log_path)
-
-
-def done_months(log: DataFrame) -> set[str]:
-    """Months with at least one successful run."""
-    rows = log.where(F.col("state") == "success").select("logical_month").distinct().collect()
-    return {r["logical_month"] for r in rows}
-
-
 def catch_up(
     trips: DataFrame,
     schema_rows: DataFrame,
@@ -45,36 +32,33 @@ def catch_up(
     """Ingest the months of ``first..last`` without a successful run.
 
     ``runs`` seeds the run log kept at ``<folder>/run_log`` on the first
-    call; later calls read the log they extended. Returns the rows loaded.
+    call; later calls read the log they extended. The extracts of all pending
+    months are landed in one pass; each month is then loaded and logged by itself, so a
+    restart goes on after the last one finished. Months whose extracts
+    have not arrived stay pending. Returns the rows loaded.
     """
     spark = trips.sparkSession
-    log_path = f"{folder}/run_log"
-    table_path = f"{folder}/trips"
-    log = _read_or_seed_log(runs, log_path)
-    pending = [m for m in month_range(first, last) if m not in done_months(log)]
+    log_path, lake, table = f"{folder}/run_log", f"{folder}/lake", f"{folder}/trips"
+    if not path_exists(spark, log_path):
+        write_parquet(runs.select(*RUN_LOG_COLUMNS), log_path)
+    log = spark.read.schema(runs.select(*RUN_LOG_COLUMNS).schema).parquet(log_path)
+    succeeded = F.max(F.col("state") == "success").alias("done")
+    known = {r["logical_month"]: r for r in log.groupBy("logical_month").agg(succeeded, F.max("try_number").alias("tries"), F.max("run_id").alias("run_id")).collect()}
+    pending = [m for m in month_range(first, last) if m not in known or not known[m]["done"]]
+    run_id = max((r["run_id"] for r in known.values()), default=0)
     schema = trips_schema(schema_rows)
-    if not pending:
-        return spark.createDataFrame([], _table_schema(spark, trips, schema_rows))
-    # Months whose extracts have not arrived stay pending.
-    arrived = accepted_months(trips, pending)
-    stats = log.agg(F.max("run_id").alias("max_id")).first()
-    tries = {r["logical_month"]: r["t"] for r in log.groupBy("logical_month").agg(F.max("try_number").alias("t")).collect()}
-    base = stats["max_id"] or 0
-    schema_of_log = log.schema
-    for i, month in enumerate(arrived):
+    if pending:
+        land(trips, lake, pending)
+    arrived = landed_months(spark, lake, pending)
+    for run_id, month in enumerate(arrived, run_id + 1):
         started = dt.datetime.now(dt.timezone.utc)
-        ingest_months(trips, schema_rows, f"{folder}/lake", table_path, [month])
-        run = (base + i + 1, month, int(tries.get(month) or 0) + 1, "success", started, dt.datetime.now(dt.timezone.utc))
-        spark.createDataFrame([run], schema_of_log).write.mode("append").parquet(log_path)
+        load_months(spark, schema_rows, lake, table, [month])
+        tries = known[month]["tries"] if month in known else 0
+        run = (run_id, month, tries + 1, "success", started, dt.datetime.now(dt.timezone.utc))
+        spark.createDataFrame([run], log.schema).write.mode("append").parquet(log_path)
     if not arrived:
-        return spark.createDataFrame([], _table_schema(spark, trips, schema_rows))
-    return read_table_form(spark, table_path, schema).where(F.col("source_month").isin(arrived))
-
-
-def _table_schema(spark, trips, schema_rows):
-    from lakeprep.plans.trips import to_table_form
-
-    return to_table_form(spark, trips.withColumn("source_month", F.lit(None).cast("string")), trips_schema(schema_rows)).schema
+        return to_table_form(spark, trips.limit(0).withColumn("source_month", F.lit("")), schema)
+    return read_table_form(spark, table, schema).where(F.col("source_month").isin(arrived))
 
 
 def rebuild_sales_months(lines: DataFrame, table_path: str, first: str | None, last: str | None) -> DataFrame:
@@ -94,13 +78,7 @@ def rebuild_sales_months(lines: DataFrame, table_path: str, first: str | None, l
     if months is not None:
         cleaned = cleaned.where(F.col("month").isin(months))
     seen = observation("months")
-    observed = cleaned.observe(seen, F.collect_set("month").alias("months"))
-    (
-        observed.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("month")
-        .parquet(table_path)
-    )
+    write_partitioned(cleaned.observe(seen, F.collect_set("month").alias("months")), table_path, ["month"])
     written = set(seen.get.get("months") or [])
     for m in months or []:
         if m not in written:

@@ -14,13 +14,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeprep.functions.money import exact_avg
 from lakeprep.functions.parsing import lenient_double
 from lakeprep.operators import records
-from lakeprep.operators.schema import declared_fields, struct_type, warehouse_schema
+from lakeprep.operators.schema import declared_fields, enforce, read_schema_file, struct_type, warehouse_schema
+from lakeprep.sinks.files import write_parquet
+from lakeprep.sources.files import read_lines
 
 # The export's header, which is also the declared field order.
 EMPLOYEE_FIELDS = [
@@ -75,9 +77,10 @@ def employees_schema(schema_rows: DataFrame) -> list[tuple[str, str]]:
 
 def load_json_records(json_records: DataFrame, schema: Sequence[tuple[str, str]], json_col: str = "json") -> DataFrame:
     """Typed rows from JSON records, one column per declared field, matched
-    by exact key name; absent keys give NULL, undeclared keys are ignored."""
-    parsed = json_records.select(F.from_json(F.col(json_col), struct_type(schema)).alias("_r"))
-    return parsed.select(*[F.col(f"_r.{n}").alias(n) for n, _ in schema])
+    by exact key name; absent keys and values of another type give NULL, undeclared keys are ignored."""
+    texts = struct_type([(n, "string") for n, _ in schema])
+    parsed = json_records.select(F.from_json(F.col(json_col), texts).alias("_r"))
+    return enforce(parsed.select("_r.*"), schema)
 
 
 def line_load(lines: DataFrame, schema_rows: DataFrame) -> DataFrame:
@@ -86,6 +89,24 @@ def line_load(lines: DataFrame, schema_rows: DataFrame) -> DataFrame:
     return load_json_records(record_json(lines), employees_schema(schema_rows))
 
 
+def load_text_folder(spark: SparkSession, folder: str, schema_file: str, table_path: str) -> DataFrame:
+    """Append the lines of all text files in ``folder`` to the table that a
+    JSON schema file declares; returns the rows' table.
+
+    Files are read line by line, so a large one is split over tasks. Lines
+    become records by position; the schema file decides which of their fields the
+    table has, in which order and as which types.
+    """
+    schema = warehouse_schema(read_schema_file(spark, schema_file))
+    write_parquet(text_rows(read_lines(spark, folder), schema), table_path, mode="append")
+    return spark.read.schema(struct_type(schema)).parquet(table_path)
+
+
+def text_rows(lines: DataFrame, schema: Sequence[tuple[str, str]]) -> DataFrame:
+    """Rows of the declared table from text lines, header lines dropped."""
+    return load_json_records(records.apply_line_function(lines, line_functions(), "positional_json", keep=()), schema)
+
+
 def quoted_split(lines: DataFrame) -> DataFrame:
     """Lines with their quote-aware fields, headers and blank lines dropped."""
     cleaned = clean_lines(lines).where(F.col("line") != "")

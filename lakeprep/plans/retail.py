@@ -16,9 +16,10 @@ Steps 1-4 are projections; step 5 is the only shuffle.
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeprep.operators import metrics
@@ -27,6 +28,7 @@ from lakeprep.functions.parsing import json_scalar_text, lenient_date, lenient_d
 from lakeprep.operators.schema import enforce
 from lakeprep.session import observation, run_instant
 from lakeprep.sinks.files import write_parquet
+from lakeprep.sources.files import read_lines
 from lakeprep.sources.json_lines import (
     LINE_BLANK,
     LINE_JSON,
@@ -66,8 +68,6 @@ SALES_DEFAULTS = {
 LINEAGE = ["file_name", "line_no", "elem"]
 # Which copy of a transaction survives: the earliest received.
 SURVIVOR_ORDER = ["landed_at", "file_name", "line_no", "elem"]
-CLEANED_COLUMNS = SALE_FIELDS + ["ingested_at"]
-KPI_NAMES = ("daily_revenue", "top_products", "store_performance", "monthly_trends")
 
 
 def parse_sale_lines(lines: DataFrame) -> DataFrame:
@@ -98,9 +98,14 @@ def deduped_sales(repaired: DataFrame, count_col: str | None = "copies") -> Data
     return keep_first(repaired, ["transaction_id"], SURVIVOR_ORDER, count_col=count_col)
 
 
-def clean_records(records: DataFrame) -> DataFrame:
-    """Steps 2-5 on parsed records, keeping lineage and ``landed_at``."""
-    return deduped_sales(repaired_sales(filled_sales(typed_sales(records))), count_col=None)
+def clean_records(records: DataFrame, columns: Sequence[str] = SALE_FIELDS) -> DataFrame:
+    """Steps 2-5 on parsed records, keeping lineage and ``landed_at``.
+
+    Only ``columns`` go through the shuffle of the dedup, so a report names those it needs.
+    """
+    repaired = repaired_sales(filled_sales(typed_sales(records)))
+    needed = [c for c in SALE_FIELDS if c in columns or c == "transaction_id"]
+    return deduped_sales(repaired.select(*SURVIVOR_ORDER, *needed), count_col=None)
 
 
 def cleaned_table(deduped: DataFrame, instant: Column) -> DataFrame:
@@ -115,14 +120,21 @@ def clean_sales(lines: DataFrame, instant: Column | None = None) -> DataFrame:
     return cleaned_table(clean_records(parse_sale_lines(lines)), instant)
 
 
-def kpis(cleaned: DataFrame, top_n: int = 5) -> dict[str, DataFrame]:
-    """The four KPI tables of a cleaned sales table."""
-    return {
-        "daily_revenue": metrics.daily_revenue(cleaned),
-        "top_products": metrics.top_products(cleaned, top_n),
-        "store_performance": metrics.store_performance(cleaned),
-        "monthly_trends": metrics.monthly_trends(cleaned),
-    }
+# Each KPI table: how it is computed, the cleaned columns that it needs, and its order (True: ascending).
+KPIS = {
+    "daily_revenue": (metrics.daily_revenue, ("sale_date", "total_amount"), {"sale_date": True}),
+    "top_products": (metrics.top_products, ("product", "quantity", "total_amount"), {"product_revenue": False, "product": True}),
+    "store_performance": (metrics.store_performance, ("store_id", "city", "total_amount"), {"revenue": False, "store_id": True, "city": True}),
+    "monthly_trends": (metrics.monthly_trends, ("sale_date", "total_amount"), {"month": True}),
+}
+
+
+def write_kpi(cleaned: DataFrame, name: str, path: str, top_n: int = 5) -> DataFrame:
+    """Overwrite one KPI table from cleaned rows; returns the table in its order."""
+    compute, _, order = KPIS[name]
+    rows = compute(cleaned, top_n) if name == "top_products" else compute(cleaned)
+    write_parquet(rows, path)
+    return cleaned.sparkSession.read.schema(rows.schema).parquet(path).orderBy(list(order), ascending=list(order.values()))
 
 
 def row_audit(lines: DataFrame) -> DataFrame:
@@ -132,12 +144,12 @@ def row_audit(lines: DataFrame) -> DataFrame:
     kind = F.col("line_kind")
     exploded = classified.select("line_kind", F.posexplode_outer("_records").alias("elem", "_r"))
     tid = enforce(
-        exploded.select("line_kind", "elem", F.col("_r.transaction_id").alias("transaction_id")),
+        exploded.select("line_kind", "elem", F.col("_r").isNotNull().alias("is_record"), F.col("_r.transaction_id").alias("transaction_id")),
         [("transaction_id", "int")],
-        keep=["line_kind", "elem"],
+        keep=["line_kind", "elem", "is_record"],
     )
     first_of_line = F.col("elem").isNull() | (F.col("elem") == 0)
-    is_record = F.col("elem").isNotNull()
+    is_record = F.col("is_record")
     counts = tid.agg(
         F.count(F.when(first_of_line, 1)).alias("lines_read"),
         F.count(F.when(first_of_line & (kind == LINE_BLANK), 1)).alias("blank_lines"),
@@ -181,9 +193,9 @@ def quality_report(lines: DataFrame) -> DataFrame:
     classified = classify_lines(lines, SALE_FIELDS)
     exploded = classified.select("file_name", "line_kind", F.posexplode_outer("_records").alias("elem", "_r"))
     texts = exploded.select(
-        "file_name", "line_kind", "elem", *[json_scalar_text(F.col(f"_r.{f}")).alias(f) for f in SALE_FIELDS]
+        "file_name", "line_kind", "elem", F.col("_r").isNotNull().alias("_record"), *[json_scalar_text(F.col(f"_r.{f}")).alias(f) for f in SALE_FIELDS]
     )
-    rec = F.col("elem").isNotNull()
+    rec = F.col("_record")
 
     def fails(field: str, parse) -> Column:
         return rec & F.col(field).isNotNull() & parse(F.col(field)).isNull()
@@ -195,10 +207,11 @@ def quality_report(lines: DataFrame) -> DataFrame:
         "bad_date": fails("sale_date", lenient_date),
     }
     flagged = texts.select("*", *[c.alias(f"_{n}") for n, c in flags.items()])
-    keep = ["file_name", "line_kind", "elem", *[f"_{n}" for n in flags]]
+    keep = ["file_name", "line_kind", "elem", "_record", *[f"_{n}" for n in flags]]
     checked = repaired_sales(filled_sales(enforce(flagged, SALES_SCHEMA, keep=keep)), flag="_repaired")
     kind = F.col("line_kind")
     checks = {
+        # Such lines hold no records, so each is one row.
         "blank_line": kind == LINE_BLANK,
         "malformed_line": kind == LINE_MALFORMED,
         "no_transaction_id": rec & F.col("transaction_id").isNull(),
@@ -249,9 +262,17 @@ def run_retail_etl(lines: DataFrame, out_dir: str, top_n: int = 5) -> RetailRun:
 
     stored = spark.read.parquet(cleaned_path)
     kpi_paths = {}
-    for name, df in kpis(stored, top_n).items():
-        path = f"{out_dir.rstrip('/')}/{name}"
-        write_parquet(df, path)
-        kpi_paths[name] = path
+    for name in KPIS:
+        kpi_paths[name] = f"{out_dir.rstrip('/')}/{name}"
+        write_kpi(stored, name, kpi_paths[name], top_n)
     return RetailRun(cleaned_path, kpi_paths, counts)
 
+
+def run_retail_folder(spark: SparkSession, folder: str, out_dir: str, top_n: int = 5) -> RetailRun:
+    """Run the whole retail job on the JSON Lines files in ``folder``.
+
+    Every file is read, whatever its extension. Of the records that share a
+    transaction_id, the first by the files' modification time, then by name, line and place in
+    the line survives. A folder that does not exist is an error.
+    """
+    return run_retail_etl(read_lines(spark, folder, line_col="record"), out_dir, top_n)

@@ -11,6 +11,7 @@ job, one pass over the extracts.
 from __future__ import annotations
 
 import logging
+import re
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -18,11 +19,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeprep.operators.schema import declared_fields, warehouse_schema
-from lakeprep.operators.trips import conform, is_accepted, pickup_month, source_month
-from lakeprep.session import observation, path_exists
-from lakeprep.sinks.files import write_partitioned
+from lakeprep.operators.schema import declared_fields, from_text, struct_type, warehouse_schema
+from lakeprep.operators.trips import ACCEPTED_SUFFIXES, SOURCE_MONTH_PATTERN, conform, is_accepted, pickup_month, source_month
+from lakeprep.session import path_exists
+from lakeprep.sinks.files import write_parquet, write_partitioned
 from lakeprep.sinks.tables import ensure_namespace, register_table, replace_owned
+from lakeprep.sources.files import list_files, read_csv_by_header
 
 log = logging.getLogger(__name__)
 
@@ -65,27 +67,16 @@ def rejected_extracts(trips: DataFrame, months: Sequence[str] | None = None) ->
     )
 
 
-def accepted_months(trips: DataFrame, months: Sequence[str]) -> list[str]:
-    """Those of ``months`` that have an accepted extract, in order."""
-    rows = extracts_of(trips, months).where(is_accepted()).select("source_month").distinct().collect()
-    return sorted(r["source_month"] for r in rows)
-
-
-def land(trips: DataFrame, lake_path: str, months: Sequence[str] | None = None) -> list[tuple]:
+def land(trips: DataFrame, lake_path: str, months: Sequence[str] | None = None) -> None:
     """Write accepted rows under ``source_year=YYYY/source_month=YYYY-MM``,
-    replacing the folders of the months landed and no others.
-
-    Returns the rejected extracts of those months as ``(source_file,
-    source_month)``, observed during the same pass over the rows.
-    """
-    seen = observation("rejected-extracts")
-    tagged = extracts_of(trips, months).observe(
-        seen,
-        F.collect_set(F.when(~is_accepted(), F.struct("source_file", "source_month"))).alias("files"),
-    )
-    rows = tagged.where(is_accepted()).withColumn("source_year", F.substring("source_month", 1, 4))
+    replacing the folders of the months landed and no others."""
+    rows = extracts_of(trips, months).where(is_accepted()).withColumn("source_year", F.substring("source_month", 1, 4))
     write_partitioned(rows, lake_path, list(LAKE_PARTS), mode="dynamic")
-    return sorted((r["source_file"], r["source_month"]) for r in (seen.get.get("files") or []))
+
+
+def landed_months(spark: SparkSession, lake_path: str, months: Sequence[str]) -> list[str]:
+    """Those of ``months`` that the lake holds."""
+    return [m for m in months if path_exists(spark, f"{lake_path}/source_year={m[:4]}/source_month={m}")]
 
 
 def read_lake(spark: SparkSession, lake_path: str, months: Sequence[str] | None = None) -> DataFrame:
@@ -107,61 +98,99 @@ def to_table_form(spark: SparkSession, landed: DataFrame, schema: Sequence[tuple
 
 def read_table_form(spark: SparkSession, table_path: str, schema: Sequence[tuple[str, str]]) -> DataFrame:
     """The trips table with partition columns as text, in table column order."""
-    df = spark.read.parquet(table_path)
-    names = [n for n, _ in schema]
-    return df.select(
-        *names,
-        F.col("pickup_month").cast("string").alias("pickup_month"),
-        F.col("source_month").cast("string").alias("source_month"),
-    )
+    form = struct_type([*schema, ("pickup_month", "string"), ("source_month", "string")])
+    return spark.read.schema(form).parquet(table_path).select(*form.fieldNames())
 
 
 @dataclass
 class IngestResult:
+    """The months loaded, the table that lists the rejected extracts, and the months added and replaced."""
+
     months: list[str]
-    rejected: list[tuple]
-    partitions: dict
+    rejected_path: str
+    partitions: dict[str, list[str]]
+
+
+def load_months(spark: SparkSession, schema_rows: DataFrame, lake_path: str, table_path: str, months: Sequence[str]) -> dict[str, list[str]]:
+    """Load landed months into the trips table, in place of their earlier loads."""
+    landed = landed_months(spark, lake_path, months)
+    if not landed:
+        return {"added": [], "replaced": []}
+    rows = to_table_form(spark, read_lake(spark, lake_path, landed), trips_schema(schema_rows))
+    return replace_owned(rows, table_path, TABLE_PARTS[0], TABLE_PARTS[1:], TABLE_SORT, landed)
 
 
 def ingest_months(
     trips: DataFrame,
     schema_rows: DataFrame,
-    lake_path: str,
-    table_path: str,
+    out_dir: str,
     months: Sequence[str],
-    namespace: str | None = None,
-    table: str | None = None,
-    namespace_location: str | None = None,
+    namespace: str,
+    table: str,
 ) -> IngestResult:
-    """Ingest source months: report rejected extracts, land accepted rows in
-    the lake, then load them from the lake into the trips table, replacing
-    each month's earlier load. A month without extracts loads nothing.
+    """Ingest source months: list rejected extracts in ``<out_dir>/rejected``,
+    land accepted rows in ``<out_dir>/lake``, then load them from there into the table at
+    ``<out_dir>/trips``, replacing each month's earlier load. A month without
+    extracts loads nothing.
 
-    With ``namespace`` and ``table``, the namespace is created when absent
-    (at ``namespace_location`` if given) and the table is registered in the
-    catalog over ``table_path``.
+    The catalog namespace is created when absent, at ``<out_dir>/catalog``, and the table
+    is registered in it.
     """
+    write_parquet(rejected_extracts(trips, months), f"{out_dir}/rejected")
+    return _land_and_load(trips, schema_rows, out_dir, months, namespace, table)
+
+
+def _land_and_load(trips: DataFrame, schema_rows: DataFrame, out_dir: str, months: Sequence[str], namespace: str, table: str) -> IngestResult:
     spark = trips.sparkSession
-    months = list(months)
-    schema = trips_schema(schema_rows)
-    rejected = land(trips, lake_path, months)
-    for name, _month in rejected:
-        log.info("rejected extract %s: not a .csv or .csv.gz file", name)
-    if not any(path_exists(spark, f"{lake_path}/source_year={m[:4]}/source_month={m}") for m in months):
-        return IngestResult(months, rejected, [])
-    landed = read_lake(spark, lake_path, months)
-    parts = replace_owned(
-        to_table_form(spark, landed, schema),
-        table_path,
-        owner="source_month",
-        subs=["pickup_month"],
-        sort_cols=list(TABLE_SORT),
-        owners=months,
-    )
-    if namespace and table:
-        ensure_namespace(spark, namespace, namespace_location)
-        register_table(spark, f"`{namespace}`.`{table}`", table_path)
-    return IngestResult(months, rejected, parts)
+    land(trips, f"{out_dir}/lake", months)
+    ensure_namespace(spark, namespace, f"{out_dir}/catalog")
+    partitions = load_months(spark, schema_rows, f"{out_dir}/lake", f"{out_dir}/trips", months)
+    if partitions["added"] or partitions["replaced"]:
+        register_table(spark, f"`{namespace}`.`{table}`", f"{out_dir}/trips")
+    return IngestResult(list(months), f"{out_dir}/rejected", partitions)
+
+
+def month_of(name: str) -> str | None:
+    """The source month that an extract's name gives, if the extract is accepted."""
+    month = re.search(SOURCE_MONTH_PATTERN, name)
+    return month[1] if month and name.endswith(ACCEPTED_SUFFIXES) else None
+
+
+def read_extract_files(spark: SparkSession, folder: str, names: Sequence[str], schema: Sequence[tuple[str, str]]) -> DataFrame:
+    """The CSV extracts ``names`` as typed rows, each value by its own file's header.
+
+    Columns that the schema does not declare stay text.
+    """
+    return from_text(read_csv_by_header(spark, folder, names, [n for n, _ in schema]), schema)
+
+
+def report_rejected(spark: SparkSession, names: Sequence[str], path: str) -> None:
+    """Write the names of extracts that load nothing to the table at ``path``."""
+    for name in names:
+        log.warning("rejected extract %s", name)
+    write_parquet(spark.createDataFrame([(name,) for name in names], "source_file string"), path)
+
+
+def ingest_folder(
+    spark: SparkSession,
+    folder: str,
+    schema_rows: DataFrame,
+    out_dir: str,
+    namespace: str,
+    table: str,
+) -> IngestResult:
+    """Load every CSV extract of ``folder`` into the lake and the trips table.
+
+    Files may differ in the order and number of their columns. Files with another extension
+    or without a month in their name load nothing and are listed in ``<out_dir>/rejected``. The
+    months that the folder holds replace their earlier loads, so a rerun
+    gives the same table.
+    """
+    months = {name: month_of(name) for name in list_files(spark, folder)}
+    report_rejected(spark, [name for name, month in months.items() if month is None], f"{out_dir}/rejected")
+    accepted = {name: month for name, month in months.items() if month is not None}
+    rows = read_extract_files(spark, folder, list(accepted), trips_schema(schema_rows))
+    return _land_and_load(rows, schema_rows, out_dir, sorted(set(accepted.values())), namespace, table)
 
 
 def append_year_to_date(

@@ -56,6 +56,6 @@ def write_partitioned(
     if mode == "dynamic":
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     else:
-        writer = writer.mode(mode)
+        writer = writer.mode(mode).option("partitionOverwriteMode", "static")
     writer.parquet(path)
     return path

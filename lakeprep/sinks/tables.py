@@ -14,95 +14,72 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeprep.session import observation, path_exists
-from lakeprep.sinks.files import sorted_ranges, write_parquet
+from lakeprep.session import path_exists
+from lakeprep.sinks.files import write_partitioned
 
 
 def _quote(v: str) -> str:
     return v.replace("'", "''")
 
 
-def _unescape(value: str):
-    from urllib.parse import unquote
-
-    return None if value == "__HIVE_DEFAULT_PARTITION__" else unquote(value)
-
-
-def existing_partitions(
-    spark: SparkSession, path: str, cols: Sequence[str], owners: Sequence[str] | None = None
-) -> list[tuple]:
-    """Partition values present under a partitioned table folder, found by
-    listing folders (no data is read). With ``owners``, only the folders of
-    those values of the first partition column are listed."""
-    if not path_exists(spark, path):
-        return []
-    sc = spark.sparkContext
-    jvm = sc._jvm
-    fs = jvm.org.apache.hadoop.fs.Path(path).getFileSystem(sc._jsc.hadoopConfiguration())
-
-    def walk(folder, depth, prefix):
-        if depth == len(cols):
-            return [tuple(prefix)]
-        found = []
-        for status in fs.listStatus(jvm.org.apache.hadoop.fs.Path(folder)):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith(f"{cols[depth]}="):
-                found += walk(status.getPath().toString(), depth + 1, prefix + [_unescape(name.split("=", 1)[1])])
-        return found
-
-    if owners is None:
-        return walk(path, 0, [])
-    found = []
-    for owner in owners:
-        sub = f"{path.rstrip('/')}/{cols[0]}={owner}"
-        if path_exists(spark, sub):
-            found += walk(sub, 1, [str(owner)])
-    return found
-
-
 def replace_owned(
     df: DataFrame,
     path: str,
     owner: str,
     subs: Sequence[str],
     sort_cols: Sequence[str] = (),
-    owners: Sequence[str] | None = None,
-) -> dict[str, object]:
-    """Write ``df`` into a table partitioned by ``(owner, *subs)``, replacing
-    the partitions of every owner value it holds (plus ``owners``, the values
-    this load is responsible for even if it brings no rows).
-
-    Partitions that receive rows are overwritten dynamically in one pass;
-    partitions of those owners that the new rows no longer reach are then
-    replaced by an empty dataset. With ``sort_cols``, rows are range
-    partitioned and sorted within each partition so each file covers a narrow
-    key range. Returns the partitions written and emptied.
+    owners: Sequence[str] = (),
+) -> dict[str, list[str]]:
+    """Write the rows of ``owners`` into a table partitioned by ``(owner, *subs)``,
+    in place of what the table held of them.
+
+    Owners that the table does not hold yet are written in one pass. The folder
+    of each other owner is overwritten whole, so partitions that its new rows no longer
+    reach are gone. Rows of no named owner are not written. A reload that is
+    stopped leaves its owner incomplete until it is run again; other owners are never touched.
+    With ``sort_cols``, rows are range partitioned and sorted within each partition, so that each
+    file covers a narrow key range. Returns the owners added and replaced.
     """
     spark = df.sparkSession
-    pcols = [owner, *subs]
-    before = existing_partitions(spark, path, pcols, owners=[str(o) for o in owners] if owners else None)
-    seen = observation(f"partitions-{owner}")
-    observed = df.observe(seen, F.collect_set(F.struct(*[F.col(c).cast("string") for c in pcols])).alias("parts"))
-    out = observed
-    if sort_cols:
-        out = sorted_ranges(out, [*pcols, *sort_cols])
-    (
-        out.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .option("compression", "snappy")
-        .partitionBy(*pcols)
-        .parquet(path)
-    )
-    written = {tuple(r) for r in (seen.get.get("parts") or [])}
-    responsible = {str(o) for o in (owners or ())} | {w[0] for w in written}
-    stale = [
-        p for p in before if str(p[0]) in responsible and tuple(None if v is None else str(v) for v in p) not in written
-    ]
-    empty = df.limit(0).drop(*pcols)
-    for part in stale:
-        sub_path = "/".join(f"{c}={'__HIVE_DEFAULT_PARTITION__' if v is None else v}" for c, v in zip(pcols, part))
-        write_parquet(empty, f"{path.rstrip('/')}/{sub_path}")
-    return {"written": sorted(written, key=str), "emptied": stale}
+    known = [o for o in owners if path_exists(spark, f"{path.rstrip('/')}/{owner}={o}")]
+    added = [o for o in owners if o not in known]
+    if added:
+        write_partitioned(df.where(F.col(owner).isin(added)), path, [owner, *subs], "dynamic", sort_cols)
+    for one in known:
+        rows = df.where(F.col(owner) == one).drop(owner)
+        write_partitioned(rows, f"{path.rstrip('/')}/{owner}={one}", subs, "overwrite", sort_cols)
+    return {"added": added, "replaced": known}
+
+
+def append_once(df: DataFrame, path: str, partition_cols: Sequence[str], load: str, sort_cols: Sequence[str] = ()) -> None:
+    """Append ``df`` to a partitioned table, once for each name ``load``.
+
+    The rows are first written whole to a folder of the load inside the table, which
+    readers skip, and then their files are moved into the partitions. A load that was
+    stopped while writing is written anew; one that was stopped while moving
+    goes on with the files that are left, and one that was finished changes nothing.
+    """
+    spark = df.sparkSession
+    staged = f"{path.rstrip('/')}/_loads/{load}"
+    jvm = spark.sparkContext._jvm
+    at = jvm.org.apache.hadoop.fs.Path
+    fs = at(staged).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    written = at(f"{staged}/_written")
+    if not fs.exists(written):
+        write_partitioned(df, staged, partition_cols, "overwrite", sort_cols)
+        fs.create(written).close()
+
+    def move(source: str, target: str) -> None:
+        for status in fs.listStatus(at(source)):
+            name = status.getPath().getName()
+            if status.isDirectory():
+                move(f"{source}/{name}", f"{target}/{name}")
+            elif not name.startswith(("_", ".")):
+                fs.mkdirs(at(target))
+                if not fs.rename(status.getPath(), at(f"{target}/{name}")):
+                    raise OSError(f"could not move {source}/{name} to {target}")
+
+    move(staged, path.rstrip("/"))
 
 
 def ensure_namespace(spark: SparkSession, name: str, location: str | None = None) -> None:

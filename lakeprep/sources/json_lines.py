@@ -2,7 +2,7 @@
 
 Each input row is one line of a landed file (``file_name``, ``line_no``,
 ``landed_at`` and the line's text). A line holding an object gives one
-record, a line holding an array gives one record per element, a blank line
+record, a line holding an array gives one record per object in it, a blank line
 gives none, and a line that is not valid JSON is *malformed*. Declared fields
 are kept as raw text so that the type conversions of a later step decide what
 a bad value becomes; everything is parsed on the JVM by ``from_json``.
@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,8 +32,8 @@ LINE_MALFORMED = "malformed"
 LINE_JSON = "json"
 
 
-def _records_type(fields: Sequence[str]) -> T.ArrayType:
-    return T.ArrayType(T.StructType([T.StructField(f, T.StringType()) for f in fields]))
+def _record_type(fields: Sequence[str]) -> T.StructType:
+    return T.StructType([T.StructField(f, T.StringType()) for f in fields])
 
 
 # Column that receives the text of an object line the reader cannot parse;
@@ -41,37 +41,51 @@ def _records_type(fields: Sequence[str]) -> T.ArrayType:
 UNPARSED_COLUMN = "_lakeprep_unparsed_line"
 
 
-def _line_type(fields: Sequence[str]) -> T.StructType:
-    """An object line put between ``{"line":`` and ``,"end":1}``."""
-    record = T.StructType([T.StructField(f, T.StringType()) for f in fields])
-    return T.StructType(
-        [T.StructField("line", record), T.StructField("end", T.IntegerType()), T.StructField(UNPARSED_COLUMN, T.StringType())]
+# A number with an exponent, after strings and other numbers. The JSON reader would respell it.
+EXPONENT = r"[0-9][eE][+-]?[0-9]"
+BARE_EXPONENT = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+"|-?[0-9.]++(?![eE])|-(?![0-9]))*+)(-?[0-9.]+[eE][+-]?[0-9]+)'
+
+
+def _parsed_line(text: Column, line: T.DataType) -> Column:
+    """The values of a line, parsed between ``{"line":[`` and ``],"end":1}``.
+
+    A valid line is the only value there, and the parser reaches the end mark.
+    NULL for any other line.
+    """
+    kind = T.StructType(
+        [T.StructField("line", T.ArrayType(line)), T.StructField("end", T.IntegerType()), T.StructField(UNPARSED_COLUMN, T.StringType())]
     )
+    return F.from_json(F.concat(F.lit('{"line":['), text, F.lit('],"end":1}')), kind, {**JSON_READ_OPTIONS, "columnNameOfCorruptRecord": UNPARSED_COLUMN})
+
+
+def _only_value(parsed: Column) -> Column:
+    ok = parsed[UNPARSED_COLUMN].isNull() & (parsed["end"] == 1) & (F.size(parsed["line"]) == 1)
+    return F.when(ok, parsed["line"][0])
 
 
 def classify_lines(lines: DataFrame, fields: Sequence[str], text_col: str = "record") -> DataFrame:
     """Add ``line_kind`` (blank, malformed or json) and ``_records``, the
-    parsed records of a JSON line as an array of text-field structs.
+    parsed records of a JSON line as an array of text-field structs, which is NULL
+    where an array line holds something other than an object.
 
-    Each line is parsed once: a line starting with '[' as an array of
-    objects, any other line as one object (a struct root parses faster than
-    an array root), with unparseable text captured in a corrupt-record
-    column. Both parses sit in their own projection so that no later
-    expression or filter repeats them.
+    Each line is parsed once: a line starting with '[' as an array whose elements
+    stay text until they are known to be objects, any other line as one object. Both
+    parses sit in their own projection so that no later expression or filter
+    repeats them.
     """
     text = F.col(text_col)
     is_array = text.rlike(r"^\s*\[")
-    object_opts = {**JSON_READ_OPTIONS, "columnNameOfCorruptRecord": UNPARSED_COLUMN}
+    spelled = F.when(text.rlike(EXPONENT), F.regexp_replace(text, BARE_EXPONENT, '$1"$2"')).otherwise(text)
+    record = _record_type(fields)
     parsed = lines.select(
         "*",
-        F.when(is_array, F.from_json(text, _records_type(fields), JSON_READ_OPTIONS)).alias("_array"),
-        F.when(~is_array, F.from_json(F.concat(F.lit('{"line":'), text, F.lit(',"end":1}')), _line_type(fields), object_opts)).alias("_object"),
+        F.when(is_array, _parsed_line(spelled, T.ArrayType(T.StringType()))).alias("_array"),
+        F.when(~is_array, _parsed_line(spelled, record)).alias("_object"),
     )
-    obj = F.col("_object")["line"]
-    # Text after the object keeps the parser from reaching the end mark.
-    object_ok = obj.isNotNull() & F.col("_object")[UNPARSED_COLUMN].isNull() & (F.col("_object")["end"] == 1)
-    as_array = F.array(F.struct(*[obj[f].alias(f) for f in fields]))
-    records = F.when(F.col("_array").isNotNull(), F.col("_array")).when(object_ok, as_array)
+    obj = _only_value(F.col("_object"))
+    fields_of = lambda e: F.struct(*[F.get_json_object(e, f"$.{f}").alias(f) for f in fields])
+    elements = F.transform(_only_value(F.col("_array")), lambda e: F.when(e.startswith("{"), fields_of(e)))
+    records = F.coalesce(elements, F.when(obj.isNotNull(), F.array(obj)))
     kind = (
         F.when(text.isNull() | text.rlike(r"^\s*$"), F.lit(LINE_BLANK))
         .when(records.isNull(), F.lit(LINE_MALFORMED))
@@ -99,7 +113,7 @@ def records_of(
     exploded = classified.select(
         *[F.col(c) for c in carry],
         F.posexplode_outer("_records").alias("elem", "_r"),
-    ).where(F.col("elem").isNotNull())
+    ).where(F.col("_r").isNotNull())
     return exploded.select(
         *[F.col(c) for c in carry],
         F.col("elem").cast("int").alias("elem"),
@@ -129,15 +143,3 @@ def malformed_lines(
     return classified.where(F.col("line_kind") == LINE_MALFORMED).select(
         *[F.col(c) for c in carry], F.col(text_col)
     )
-
-
-def line_counts(lines: DataFrame, fields: Sequence[str], text_col: str = "record") -> DataFrame:
-    """One row: lines read, blank lines, malformed lines and records parsed."""
-    classified = classify_lines(lines, fields, text_col)
-    kind = F.col("line_kind")
-    return classified.agg(
-        F.count(F.lit(1)).alias("lines_read"),
-        F.count(F.when(kind == LINE_BLANK, 1)).alias("blank_lines"),
-        F.count(F.when(kind == LINE_MALFORMED, 1)).alias("malformed_lines"),
-        F.coalesce(F.sum(F.when(kind == LINE_JSON, F.size(F.col("_records")))), F.lit(0)).cast("bigint").alias("records_parsed"),
-    )

@@ -9,17 +9,34 @@ always read whole within one micro-batch.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamReader
 
 
 def landed_files(
     spark: SparkSession, folder: str, schema: T.StructType, max_files: int | None = None, fmt: str = "parquet"
 ) -> DataFrame:
     """A streaming DataFrame over the files landing in ``folder``."""
-    reader = spark.readStream.schema(schema).format(fmt)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", str(max_files))
-    return reader.load(folder)
+    return _reader(spark, max_files).schema(schema).format(fmt).load(folder)
+
+
+def _reader(spark: SparkSession, max_files: int | None) -> DataStreamReader:
+    # A file counts as new however old it is; by default, files a week older than the newest are skipped.
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", str(max_files)) if max_files else reader
+
+
+def landed_lines(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+    """A streaming DataFrame of the lines (``line``) of the text files landing in ``folder``."""
+    return _reader(spark, max_files).option("lineSep", "\n").text(folder).select(F.col("value").alias("line"))
+
+
+def landed_names(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+    """A streaming DataFrame of the names (``name``) of the files landing in ``folder``, whose contents are not read."""
+    schema = "path string, modificationTime timestamp, length long, content binary"
+    files = _reader(spark, max_files).format("binaryFile").schema(schema).load(folder)
+    return files.select(F.col("_metadata.file_name").alias("name"))
 
 
 def run_available(query_builder, checkpoint: str) -> None:

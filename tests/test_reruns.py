@@ -85,31 +85,29 @@ def test_incremental_merge_rerun_is_stable(spark, sf001):
 def test_ingest_reports_rejected_extracts(spark, sf001):
     folder = run_folder(spark, "test-rejected")
     result = trip_plan.ingest_months(
-        trips.trip_rows(spark, sf001), trips.schema_rows(spark, sf001),
-        f"{folder}/lake", f"{folder}/trips", ["2024-02"],
+        trips.trip_rows(spark, sf001), trips.schema_rows(spark, sf001), folder, ["2024-02"], "lakeprep_test", "trips_rejected"
     )
     _, expected = oracle.duckdb_rows(
         sf001,
         f"SELECT DISTINCT source_file, {trips_sql.SOURCE_MONTH} FROM trip_records "
         f"WHERE NOT {trips_sql.ACCEPTED} AND {trips_sql.SOURCE_MONTH} = '2024-02'",
     )
-    assert sorted(result.rejected) == sorted(expected) and expected
+    rejected = spark.read.parquet(result.rejected_path).select("source_file", "source_month")
+    assert sorted(oracle.spark_rows(rejected)) == sorted(expected) and expected
 
 
 def test_ingest_registers_catalog_table(spark, sf001):
     folder = run_folder(spark, "test-catalog")
     trip_plan.ingest_months(
-        trips.trip_rows(spark, sf001), trips.schema_rows(spark, sf001),
-        f"{folder}/lake", f"{folder}/trips", ["2024-01"],
-        namespace="lakeprep_test", table="trips_cat", namespace_location=f"{folder}/catalog",
+        trips.trip_rows(spark, sf001), trips.schema_rows(spark, sf001), folder, ["2024-01"],
+        namespace="lakeprep_test", table="trips_cat",
     )
     assert spark.catalog.databaseExists("lakeprep_test")
     n = spark.table("lakeprep_test.trips_cat").where("source_month = '2024-01'").count()
     assert n == spark.read.parquet(f"{folder}/trips").count() and n > 0
     other = run_folder(spark, "test-catalog")
     trip_plan.ingest_months(
-        trips.trip_rows(spark, sf001), trips.schema_rows(spark, sf001),
-        f"{other}/lake", f"{other}/trips", ["2024-02"],
+        trips.trip_rows(spark, sf001), trips.schema_rows(spark, sf001), other, ["2024-02"],
         namespace="lakeprep_test", table="trips_cat",
     )
     months = {r[0] for r in spark.table("lakeprep_test.trips_cat").select("source_month").distinct().collect()}

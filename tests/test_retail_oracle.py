@@ -29,6 +29,11 @@ CASES = {
     "sales_quality_report": (retail.sales_quality_report, retail_sql.SALES_QUALITY_REPORT),
     "daily_revenue_incremental": (retail.daily_revenue_incremental, retail_sql.DAILY_REVENUE),
     "retail_month_rebuild": (retail.retail_month_rebuild, retail_sql.RETAIL_MONTH_REBUILD),
+    "monthly_revenue_revisions": (retail.monthly_revenue_revisions, retail_sql.MONTHLY_REVENUE_REVISIONS),
+    "product_demand_forecast": (retail.product_demand_forecast, retail_sql.PRODUCT_DEMAND_FORECAST),
+    "sales_conflicting_copies": (retail.sales_conflicting_copies, retail_sql.SALES_CONFLICTING_COPIES),
+    "sales_cleanup_impact": (retail.sales_cleanup_impact, retail_sql.SALES_CLEANUP_IMPACT),
+    "retail_curated_load": (retail.retail_curated_load, retail_sql.RETAIL_CURATED_LOAD),
 }
 
 CLEANED_COLS = retail_sql.FIELDS

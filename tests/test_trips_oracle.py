@@ -18,6 +18,7 @@ NAMES = [
     "ingestion_time_partition", "trips_lake_landing", "trips_parquet_convert",
     "trips_month_ingest", "trips_dynamic_overwrite", "trips_append_load", "trips_pruned_read",
     "trips_backfill_catchup", "trips_zone_pair_daily",
+    "trips_curated_load", "trips_peak_in_progress",
 ]
 
 
