@@ -86,8 +86,8 @@ def wall_clock_as_utc(spark: SparkSession, ts_ntz: Column) -> Column:
 
 
 def wall_clock_month(ts_ntz: Column) -> Column:
-    """The 'yyyy-MM' month of a wall-clock ``timestamp_ntz``."""
-    return F.format_string("%04d-%02d", F.year(ts_ntz), F.month(ts_ntz))
+    """The 'yyyy-MM' month of a wall-clock ``timestamp_ntz``; NULL for NULL."""
+    return F.when(ts_ntz.isNotNull(), F.format_string("%04d-%02d", F.year(ts_ntz), F.month(ts_ntz)))
 
 
 def wall_clock_hour(ts_ntz: Column) -> Column:

@@ -48,6 +48,11 @@ class _Table:
         self.fs.create(self.at(f"{self.path}/{name}")).close()
 
 
+def _settled(part: str, sizes: list[int]) -> str:
+    """The mark of a compacted partition, which no longer fits once files come or go."""
+    return f"{part}/_compacted-{len(sizes)}-{sum(sizes)}"
+
+
 def _in_order(spark: SparkSession, folder: str, keys: Sequence[str]) -> bool:
     """Whether the files of a partition are sorted by ``keys`` and do not overlap. Reads only the keys."""
     file = F.col("_metadata.file_path").alias("file")
@@ -73,7 +78,7 @@ def compact(spark: SparkSession, path: str, partition_cols: Sequence[str], sort_
     rewritten = []
     for part, sizes in list(table.partitions(len(partition_cols))):
         files = max(1, math.ceil(sum(sizes) / target_bytes))
-        if not sizes or (len(sizes) <= files and _in_order(spark, f"{table.path}/{part}", sort_cols)):
+        if not sizes or table.marked(_settled(part, sizes)) or (len(sizes) <= files and _in_order(spark, f"{table.path}/{part}", sort_cols)):
             continue
         copy = f"{COPIES}/{uuid.uuid4().hex[:12]}"
         rows = spark.read.parquet(f"{table.path}/{part}")
@@ -96,4 +101,6 @@ def _overwrite(spark: SparkSession, table: _Table, copy: str, partition_cols: Se
     for part, sizes in _Table(spark, f"{table.path}/{copy}").partitions(len(partition_cols)):
         rows = spark.read.parquet(f"{table.path}/{copy}/{part}")
         _sorted_files(rows, len(sizes), sort_cols).write.mode("overwrite").parquet(f"{table.path}/{part}")
+        now = [e.getLen() for e in table.entries(part) if not e.getPath().getName().startswith(("_", "."))]
+        table.mark(_settled(part, now))
     table.mark(f"{copy}/_done")

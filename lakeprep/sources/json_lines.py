@@ -84,7 +84,8 @@ def classify_lines(lines: DataFrame, fields: Sequence[str], text_col: str = "rec
     )
     obj = _only_value(F.col("_object"))
     fields_of = lambda e: F.struct(*[F.get_json_object(e, f"$.{f}").alias(f) for f in fields])
-    elements = F.transform(_only_value(F.col("_array")), lambda e: F.when(e.startswith("{"), fields_of(e)))
+    is_object = lambda e: e.startswith("{") & F.get_json_object(e, "$").isNotNull()
+    elements = F.transform(_only_value(F.col("_array")), lambda e: F.when(is_object(e), fields_of(e)))
     records = F.coalesce(elements, F.when(obj.isNotNull(), F.array(obj)))
     kind = (
         F.when(text.isNull() | text.rlike(r"^\s*$"), F.lit(LINE_BLANK))

@@ -19,8 +19,7 @@ def test_window_months():
 def test_pruned_read_prunes_partitions_and_pushes_filters(spark, sf001):
     folder = run_folder(spark, "test-pruned")
     trip_plan.ingest_months(
-        trips.trip_rows(spark, sf001), trips.schema_rows(spark, sf001),
-        f"{folder}/lake", f"{folder}/trips", ["2023-12", "2024-01", "2024-02"],
+        trips.trip_rows(spark, sf001), trips.schema_rows(spark, sf001), folder, ["2023-12", "2024-01", "2024-02"], "lakeprep_test", "trips_plans"
     )
     schema = trip_plan.trips_schema(trips.schema_rows(spark, sf001))
     df = read_window(spark, f"{folder}/trips", schema, "2024-01-01 00:00:00", "2024-01-08 00:00:00", [132, 138])
@@ -40,8 +39,7 @@ def test_clustered_files_cover_narrow_zone_ranges(spark, sf001):
 
     folder = run_folder(spark, "test-cluster")
     trip_plan.ingest_months(
-        trips.trip_rows(spark, sf001), trips.schema_rows(spark, sf001),
-        f"{folder}/lake", f"{folder}/trips", ["2024-01"],
+        trips.trip_rows(spark, sf001), trips.schema_rows(spark, sf001), folder, ["2024-01"], "lakeprep_test", "trips_plans"
     )
     files = spark.read.parquet(f"{folder}/trips").inputFiles()
     for f in files:
