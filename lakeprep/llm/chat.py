@@ -63,7 +63,8 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     ``parent_id`` (null for a root) and ``score`` (null counts as 0). A path's
     score is the mean of its messages' scores; ties go to the smaller leaf. Each
     self-join doubles the reach of the paths, so a chain of n messages takes
-    log2(n) joins. A message whose parent is missing starts a path of its own.
+    log2(n) joins. A message whose parent is missing starts a path of its own. Messages that
+    answer each other in a circle, and those below them, have no root and are left out.
     Returns ``tree_id``, ``branch`` (from 1), ``score``, ``path`` (message ids from
     the root).
     """
@@ -77,6 +78,7 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
             rising.join(higher, ["tree_id", "up"]).selectExpr("tree_id", "message_id", "next AS up", "concat(start, path) AS path", "total + more AS total"),
             "paths",
         )
+        risen = risen.where("up IS NULL OR NOT array_contains(path, up)")
         # Paths that have reached their root stay as they are.
         steps = steps.where("up IS NULL").unionByName(risen)
         rising = risen.where("up IS NOT NULL")

@@ -24,6 +24,8 @@ WIDTH = 8
 LEAST_WORDS = 5
 FILTER_BITS = 24
 CONSISTENT = 0.8
+# A leak holds this share of an item's windows; less is a phrase that many texts have.
+SHARE = 0.5
 # Units of measure and money that may follow a number.
 UNITS = "mm cm m km in ft yd mi miles mile inches feet meters metres g kg mg lb lbs oz tons ml l litres liters s sec seconds min minutes h hours days weeks months years percent dollars euros pounds cents usd eur degrees"
 NUMBER, UNIT, NAME = (np.uint64(x) for x in (1, 2, 3))
@@ -181,11 +183,26 @@ def _filter(windows: DataFrame) -> np.ndarray:
     return found
 
 
+def _candidates(seen: DataFrame, asked: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Pairs ``doc_id``, ``item_id`` that may have enough windows in common.
+
+    A document with ``need`` of an item's ``of`` windows has one of any ``of - need + 1`` of them.
+    The search takes those that the fewest items have, so a phrase that
+    many items and documents share brings them together only where it makes up most of an item.
+    """
+    holders = asked.groupBy("window").agg(F.countDistinct("item_id").alias("items"))
+    places = asked.join(holders, "window").groupBy("item_id", "place").agg(F.max("items").alias("items"))
+    rank = F.row_number().over(Window.partitionBy("item_id").orderBy("items", "place"))
+    telling = places.withColumn("rank", rank).join(sizes, "item_id").where("rank <= of - need + 1").select("item_id", "place")
+    keys = asked.join(telling, ["item_id", "place"]).select("item_id", "window").distinct()
+    return seen.select("doc_id", "window").distinct().join(keys, "window").select("doc_id", "item_id").distinct()
+
+
 def benchmark_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Pairs of documents and the benchmark items found in them.
 
-    ``documents``: ``doc_id``, ``text``; ``benchmark``: ``item_id``, ``text``. A pair needs two
-    common windows of ``WIDTH`` template words (one, if the item has no more),
+    ``documents``: ``doc_id``, ``text``; ``benchmark``: ``item_id``, ``text``. A pair needs a
+    share of ``SHARE`` of the item's windows of ``WIDTH`` template words in common, and at least two (one, if the item has no more),
     each with ``LEAST_WORDS`` real words, and placeholder values that translate
     consistently in one occurrence of the item, or over all of them. Items without such
     a window (short ones, or with many numbers) are found where all their words are copied.
@@ -195,8 +212,12 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     asked = benchmark.select("item_id", "text").where("item_id IS NOT NULL").mapInArrow(_windows(), FOUND_SQL)
     asked = stored(asked.withColumnRenamed("key", "item_id"), "benchmark-windows")
     lengths = [r.length for r in asked.where("length > 0").select("length").distinct().collect()]
-    seen = documents.select("doc_id", "text").where("doc_id IS NOT NULL").mapInArrow(_windows(_filter(asked), lengths), FOUND_SQL).withColumnRenamed("key", "doc_id")
-    matches = seen.select("doc_id", "window", F.col("slots").alias("own"), F.col("place").alias("at")).join(asked, "window").withColumn("shift", F.col("at") - F.col("place"))
+    seen = documents.select("doc_id", "text").where("doc_id IS NOT NULL").mapInArrow(_windows(_filter(asked), lengths), FOUND_SQL)
+    seen = stored(seen.selectExpr("key AS doc_id", "window", "slots AS own", "place AS at"), "document-windows")
+    sizes = asked.groupBy("item_id").agg(F.countDistinct("place").alias("of"))
+    sizes = sizes.withColumn("need", F.greatest(F.least(F.lit(2), "of"), F.ceil(SHARE * F.col("of"))))
+    pairs = stored(_candidates(seen, asked, sizes), "leak-candidates")
+    matches = pairs.join(asked, "item_id").join(seen, ["doc_id", "window"]).withColumn("shift", F.col("at") - F.col("place"))
     # Windows of one occurrence are shifted alike, but for words put in or left out.
     by_shift = Window.partitionBy("doc_id", "item_id").orderBy("shift")
     begins = F.coalesce(F.col("shift") - F.lag("shift").over(by_shift) >= WIDTH, F.lit(True)).cast("int")
@@ -209,8 +230,7 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         .groupBy("doc_id", "item_id", "scope")
         .agg(F.collect_set("place").alias("places"), F.countDistinct("v").alias("translations"), F.countDistinct("v.theirs").alias("theirs"), F.countDistinct("v.own").alias("own"))
     )
-    sizes = asked.groupBy("item_id").agg(F.countDistinct("place").alias("of"))
     consistent = F.least("theirs", "own") >= CONSISTENT * F.col("translations")
-    passed = found.join(sizes, "item_id").where(consistent & (F.size("places") >= F.least(F.lit(2), "of")))
+    passed = found.join(sizes, "item_id").where(consistent & (F.size("places") >= F.col("need")))
     windows = F.size(F.array_distinct(F.flatten(F.collect_list("places")))).cast("long")
     return passed.groupBy("doc_id", "item_id", "of").agg(windows.alias("windows")).select("doc_id", "item_id", "windows", (F.col("windows") / F.col("of")).alias("coverage"))

@@ -1,7 +1,8 @@
 """Near-duplicate lines, found by MinHash and checked exactly.
 
 A line's signature holds the smallest hashes of its character shingles. Only shingles that
-start a word (or follow a character other than a-z) enter it: the same ones
+start a word (or follow a character other than a-z; in words of over twelve letters also a
+rare letter, so that text without spaces has some) enter it: the same ones
 in every copy of a passage, at a fraction of the work. Lines that agree on a
 band of the signature are candidates. Their true similarity is the Jaccard
 similarity of all their character shingles. Every step is a DataFrame operation.
@@ -19,8 +20,8 @@ SHINGLE = 10
 SIMILARITY = 0.8
 BANDS, ROWS = 8, 3
 SKETCH_WORDS = 8
-STARTS = rf"(?<![a-z])(?=(\S.{{0,{SHINGLE - 1}}}))"
-EVERY = rf"(?=(.{{{SHINGLE}}}))"
+STARTS = rf"(?s)(?:(?<![a-z])|(?<=[a-z]{{11}}[jkqvxz]))(?=(\S.{{0,{SHINGLE - 1}}}))"
+EVERY = rf"(?s)(?=(.{{{SHINGLE}}}))"
 
 
 def text_lines(documents: DataFrame) -> DataFrame:

@@ -76,7 +76,7 @@ def quality_scores(documents: DataFrame, labels: DataFrame, learn_from: Column |
     The model learns from at most ``LABELLED_PER_CLASS`` labelled documents of each class
     for which ``learn_from`` holds, half for the dictionaries and half for the
     calibration; documents with contradicting labels are left out. Without
-    text of both classes every score is 0.5. Returns ``row``, a struct of the columns to ``keep``, and
+    text of both classes in either half every score is 0.5. Returns ``row``, a struct of the columns to ``keep``, and
     ``score``; a null or empty text has the score of an undecided preference.
     """
     order = F.xxhash64("doc_id", F.lit("quality"))
@@ -93,6 +93,8 @@ def quality_scores(documents: DataFrame, labels: DataFrame, learn_from: Column |
         return rows.select("row", F.lit(0.5).alias("score"))
     bad, good = dictionaries
     measured = preferences(texts.where("order % 2 <> 0").select(F.struct("good").alias("row"), "text"), good, bad).select("row.good", "preference").toPandas().sort_values(["good", "preference"])
+    if measured["good"].nunique() < 2:
+        return rows.select("row", F.lit(0.5).alias("score"))
     slope, intercept = calibration(measured["preference"].to_numpy(), measured["good"].to_numpy(float))
     return preferences(rows, good, bad).select("row", (1 / (1 + F.exp(-(F.col("preference") * slope + intercept)))).alias("score"))
 

@@ -27,6 +27,13 @@ def test_best_branch_of_a_tree(spark):
     assert chat.format_trees(messages.limit(0)).count() == 0
 
 
+def test_messages_in_a_circle_are_left_out(spark):
+    # Made-up trees: two messages that answer each other, one below them, a circle of three, and a chain.
+    parents = [(1, 1, 2), (1, 2, 1), (1, 3, 2), (1, 4, None), (2, 1, 3), (2, 2, 1), (2, 3, 2), (3, 1, None), *((3, i, i - 1) for i in range(2, 70))]
+    messages = spark.createDataFrame([(*p, 0.0) for p in parents], "tree_id long, message_id long, parent_id long, score double")
+    assert {r.tree_id: r.path for r in chat.best_paths(messages).collect()} == {1: [4], 3: list(range(1, 70))}
+
+
 def test_context_limits_equal_brute_force(spark):
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     texts = [None, "", "a b c", "a b c", "word " * 3000, "über"]

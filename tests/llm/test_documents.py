@@ -100,6 +100,15 @@ def test_short_lines_that_are_barely_similar(spark):
     assert found >= 0.995 * sum(nodes[a] != nodes[b] for a, b in pairs)
 
 
+def test_lines_with_carriage_returns_and_without_spaces(spark):
+    # Made-up lines: names between carriage returns, and one long word in two spellings.
+    pick = random.Random(2)
+    word = "".join(pick.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(400))
+    docs = table(spark, ["Anna\rBerta\rCarla\rDora", "Anna\rBerta\rCarla\rEmil", "Anna\rBerta\rCarla\rDora", f"b{word}", f"c{word}"])
+    found = {(r.doc_id, r.first_doc_id) for r in lines.repeated_lines(docs).collect()}
+    assert found == {(2, 0), (4, 3)}
+
+
 def test_mix_meets_targets(spark, odd, nothing):
     docs = table(spark, ["w " * (5 + i % 50) for i in range(3000)])
     rows = mixing.mix_documents(docs).toPandas()
@@ -123,6 +132,22 @@ def test_benchmark_leaks_see_through_names_and_numbers(spark, nothing):
     assert contamination.benchmark_leaks(nothing, benchmark).count() == 0
 
 
+def test_a_common_phrase_is_no_leak(spark):
+    # Made-up questions and texts that share one phrase.
+    phrase = "Which of the following statements best describes the main idea of the passage above"
+    own = lambda kind, i: " ".join(f"{kind}{'abcdefghij'[i % 10]}{'klmnopqrst'[i // 10]}{k * 'x'}y" for k in range(24))
+    benchmark = spark.createDataFrame([(i, f"{own('q', i)} {phrase}") for i in range(40)], "item_id long, text string")
+    docs = table(spark, [f"{phrase} {own('d', i)}" for i in range(40)] + [f"{own('q', 7)} {phrase}"])
+    assert {(r.doc_id, r.item_id) for r in contamination.benchmark_leaks(docs, benchmark).collect()} == {(40, 7)}
+
+
+def test_few_labels_give_an_undecided_score(spark):
+    docs = table(spark, [PROSE, PROSE.upper(), None])
+    labels = spark.createDataFrame([(0, 1), (1, 0)], "doc_id long, quality int")
+    scores = [r.score for r in quality.quality_scores(docs, labels).collect()]
+    assert len(scores) == 3 and all(0 <= s <= 1 for s in scores)
+
+
 def test_benchmark_leaks_beside_a_variant_of_the_same_question(spark):
     # Made-up questions.
     ask = "a farmer has {} apples and gives {} of them to the neighbour while the rest of the harvest stays at home."
