@@ -103,8 +103,8 @@ def mix_documents(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, most
     is its number of words; null and empty texts have size 0. Returns one row
     per document, repeated rows included: ``doc_id``, ``source``, ``size``,
     ``source_size``, ``target`` (of its source), ``copies`` (0 to
-    ``most_times``) and ``taken``, the words that the mix takes from it. The
-    same rows give the same mix on every run.
+    ``most_times``), ``taken``, the words that the mix takes from it, and ``tie``, the hash of its
+    doc_id and text. The same rows give the same mix on every run.
     """
     sized = stored(
         documents.select("doc_id", "source", F.expr(f"coalesce(regexp_count(text, '{WORD}'), 0)").cast("long").alias("size"), F.xxhash64("doc_id", "text").alias("tie")),
@@ -136,5 +136,5 @@ def mix_documents(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, most
     return (
         chosen.alias("d")
         .join(targets.alias("t"), same_source)
-        .select("doc_id", "d.source", "size", "source_size", "target", copies.alias("copies"), (copies * F.col("size")).alias("taken"))
+        .select("doc_id", "d.source", "size", "source_size", "target", copies.alias("copies"), (copies * F.col("size")).alias("taken"), "tie")
     )
