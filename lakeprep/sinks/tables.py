@@ -58,6 +58,8 @@ def append_once(df: DataFrame, path: str, partition_cols: Sequence[str], load: s
     readers skip, and then their files are moved into the partitions. A load that was
     stopped while writing is written anew; one that was stopped while moving
     goes on with the files that are left, and one that was finished changes nothing.
+    Each file is sorted by ``sort_cols``. The input is worked out once, without the sampling that
+    ranges over all files would take; a compaction puts files in order among each other.
     """
     spark = df.sparkSession
     staged = f"{path.rstrip('/')}/_loads/{load}"
@@ -66,7 +68,8 @@ def append_once(df: DataFrame, path: str, partition_cols: Sequence[str], load: s
     fs = at(staged).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     written = at(f"{staged}/_written")
     if not fs.exists(written):
-        write_partitioned(df, staged, partition_cols, "overwrite", sort_cols)
+        rows = df.hint("rebalance", *partition_cols).sortWithinPartitions(*partition_cols, *sort_cols)
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_cols).parquet(staged)
         fs.create(written).close()
 
     def move(source: str, target: str) -> None:
