@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from lakeprep.functions.money import SUM_TYPE, exact_avg, exact_sum
 from lakeprep.operators.schema import convert
-from lakeprep.session import utc_date, wall_clock_as_utc, wall_clock_micros, wall_clock_month
+from lakeprep.session import wall_clock_as_utc, wall_clock_micros, wall_clock_month
 
 ACCEPTED_SUFFIXES = (".csv", ".csv.gz")
 SOURCE_MONTH_PATTERN = r"yellow_tripdata_([0-9]{4}-[0-9]{2})"
@@ -430,10 +430,6 @@ def month_inventory(trips: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
-def utc_day(col: str = "landed_at") -> Column:
-    return utc_date(F.col(col))
-
-
 def peak_in_progress(trips: DataFrame) -> DataFrame:
     """The most trips under way at one instant of each hour in which a trip begins.
 

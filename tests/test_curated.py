@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import oracle
-from lakeprep.jobs import employees, employees_sql, retail, trips
+from lakeprep.jobs import employees, employees_sql, trips
 from lakeprep.plans import curated, fares
 from lakeprep.plans import retail as retail_plan
 from lakeprep.session import read_table, run_folder
