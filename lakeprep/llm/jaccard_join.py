@@ -11,7 +11,9 @@ The Jaccard distance is a metric, which the join uses region by region:
    pairs on both sides of a class boundary meet.
 2. *Pivots.* In each region every member is compared with the pivot, the
    member of the smallest hash. That links large groups of copies without
-   comparing their members with one another.
+   comparing their members with one another. A region that falls into several
+   components gets further pivots in turn, each from its largest component, which are
+   compared with the members outside of it. Most members of a group of near copies are close to one of them.
 3. *Windows.* Members still in different components can only be close if their
    distances to the pivot differ by no more than the threshold. These pairs are
    joined inside their region, and compared exactly.
@@ -27,12 +29,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeprep.llm.components import components
-from lakeprep.llm.tables import stored
+from lakeprep.llm.tables import release, stored
 from lakeprep.llm.wordhash import mixed, shingle_sets, utf8_slabs
 
 WORDS = 4
 PERCENT = 85
 SKETCH_WORDS = 8
+# Further pivots of a region before its remaining members are compared in pairs.
+TURNS = 2
 
 
 def size_classes(percent: int) -> np.ndarray:
@@ -70,22 +74,37 @@ def parity_sketch(shingles: np.ndarray) -> np.ndarray:
     return np.packbits(cells.astype(np.uint8)).view(np.int64)
 
 
-def _described(words: int, percent: int):
-    classes = size_classes(percent)
-    schema = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("node", pa.int64()), ("sketch", pa.list_(pa.int64())), ("regions", pa.list_(pa.int64()))])
+def _identity(shingles: np.ndarray) -> int:
+    """The node that all documents with the same set share."""
+    return int(mixed(shingles).sum(dtype=np.uint64).view(np.int64))
+
+
+def _described(words: int):
+    schema = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("node", pa.int64()), ("sketch", pa.list_(pa.int64()))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, data, at in utf8_slabs(batch.column("text")):
-                sizes, nodes, sketches, regions = [], [], [], []
-                for shingles in shingle_sets(data, at, words):
-                    sizes.append(len(shingles))
-                    some = len(shingles) > 0
-                    nodes.append(int(mixed(shingles).sum(dtype=np.uint64).view(np.int64)) if some else None)
-                    sketches.append(parity_sketch(shingles) if some else None)
-                    regions.append(fragment_keys(shingles, classes, percent).view(np.int64) if some else None)
-                ids = batch.column("doc_id").slice(row, len(sizes)).cast(pa.int64())
-                yield pa.RecordBatch.from_arrays([ids, *(pa.array(x, f.type) for x, f in zip((sizes, nodes, sketches, regions), list(schema)[1:], strict=True))], schema=schema)
+                sets = list(shingle_sets(data, at, words))
+                columns = [len(x) for x in sets], [_identity(x) if len(x) else None for x in sets], [parity_sketch(x) if len(x) else None for x in sets]
+                ids = batch.column("doc_id").slice(row, len(sets)).cast(pa.int64())
+                yield pa.RecordBatch.from_arrays([ids, *(pa.array(x, f.type) for x, f in zip(columns, list(schema)[1:], strict=True))], schema=schema)
+
+    return run
+
+
+def _regions(words: int, percent: int):
+    """``node`` and each ``region`` that its set enters."""
+    classes = size_classes(percent)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, data, at in utf8_slabs(batch.column("text")):
+                sets = [x for x in shingle_sets(data, at, words) if len(x)]
+                if sets:
+                    keys = [fragment_keys(x, classes, percent).view(np.int64) for x in sets]
+                    nodes = np.repeat([_identity(x) for x in sets], [len(k) for k in keys])
+                    yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(np.concatenate(keys))], ["node", "region"])
 
     return run
 
@@ -97,7 +116,7 @@ def _sets(words: int):
         for batch in batches:
             for _, data, at in utf8_slabs(batch.column("text")):
                 sets = [x for x in shingle_sets(data, at, words) if len(x)]
-                nodes = [int(mixed(x).sum(dtype=np.uint64).view(np.int64)) for x in sets]
+                nodes = [_identity(x) for x in sets]
                 yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array([x.view(np.int64) for x in sets], schema.field(1).type)], schema=schema)
 
     return run
@@ -120,17 +139,35 @@ def _linked(pairs: DataFrame, documents: DataFrame, described: DataFrame, words:
     )
 
 
-def _may_link(percent: int) -> Column:
-    """Bounds that every linked pair of region members meets."""
+def _near_enough(percent: int) -> Column:
+    """Bounds that the sizes and sketches of every linked pair meet."""
     apart = " + ".join(f"bit_count(l.sketch[{i}] ^ r.sketch[{i}])" for i in range(SKETCH_WORDS))
     return F.expr(
-        f"l.node < r.node AND l.component <> r.component"
-        f" AND 100 * least(l.n_shingles, r.n_shingles) >= {percent} * greatest(l.n_shingles, r.n_shingles)"
-        f" AND abs(l.distance - r.distance) <= {(100 - percent) / 100 + 1e-9}"
+        f"100 * least(l.n_shingles, r.n_shingles) >= {percent} * greatest(l.n_shingles, r.n_shingles)"
         f" AND {100 + percent} * ({apart}) <= {100 - percent} * (l.n_shingles + r.n_shingles)"
     )
 
 
+def _may_link(percent: int) -> Column:
+    """Bounds that every linked pair of region members meets."""
+    window = f"abs(l.distance - r.distance) <= {(100 - percent) / 100 + 1e-9}"
+    return F.expr(f"l.node < r.node AND l.component <> r.component AND {window}") & _near_enough(percent)
+
+
+def _next_pivots(members: DataFrame, groups: DataFrame, about: DataFrame, percent: int, turn: int) -> DataFrame:
+    """Pairs ``a``, ``b`` of members and a new pivot of their region, where they may link.
+
+    The pivot comes from the region's largest component, by a hash that differs from turn to turn.
+    """
+    placed = members.select("region", "node").join(groups, "node", "left").selectExpr("region", "node", "coalesce(component, node) AS component")
+    parts = placed.groupBy("region", "component").agg(F.count("*").alias("n"), F.min(F.struct(F.xxhash64("node", F.lit(turn)).alias("order"), "node")).alias("pivot"))
+    largest = F.max(F.struct("n", "component", "pivot.node")).alias("top")
+    pivots = parts.groupBy("region").agg(largest, F.count("*").alias("parts"), F.sum("n").alias("size")).where("parts > 1 AND size > 2")
+    outside = placed.join(pivots, "region").where("component <> top.component").select(F.col("node").alias("a"), F.col("top.node").alias("b")).distinct()
+    left, right = (about.select(F.col("node").alias(end), F.struct("n_shingles", "sketch").alias(side)) for end, side in (("a", "l"), ("b", "r")))
+    return outside.join(left, "a").join(right, "b").where(_near_enough(percent)).select("a", "b")
+
+
 def similar_documents(documents: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """Group documents that are linked, directly or through others.
 
@@ -143,18 +180,28 @@ def similar_documents(documents: DataFrame, words: int = WORDS, percent: int = P
     Returns one row per input row: ``doc_id``, ``n_shingles``, and
     ``component_id``, the smallest doc_id of the group.
     """
-    described = stored(documents.select("doc_id", "text").mapInArrow(_described(words, percent), "doc_id long, n_shingles long, node long, sketch array<long>, regions array<long>"), "shingled")
+    release(documents.sparkSession)
+    described = stored(documents.select("doc_id", "text").mapInArrow(_described(words), "doc_id long, n_shingles long, node long, sketch array<long>"), "shingled")
     nodes = described.where("node IS NOT NULL")
     in_region = Window.partitionBy("region")
     members = stored(
-        nodes.select("node", F.explode("regions").alias("region"))
+        documents.select("text").mapInArrow(_regions(words, percent), "node long, region long")
         .withColumns({"pivot": F.min("node").over(in_region), "last": F.max("node").over(in_region)})
         .where("pivot <> last")
         .distinct(),
         "regions",
     )
+    release(documents.sparkSession)
     to_pivot = _linked(members.where("node <> pivot").selectExpr("node AS a", "pivot AS b").distinct(), documents, nodes, words, percent)
-    groups = stored(components(to_pivot.where("linked")), "groups")
+    about = stored(nodes.groupBy("node").agg(F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")), "sketches")
+    links = to_pivot.where("linked").select("a", "b")
+    for turn in range(TURNS):
+        groups = stored(components(links), "groups")
+        pairs = stored(_next_pivots(members, groups, about, percent, turn), "pivot-pairs")
+        if pairs.isEmpty():
+            break
+        links = links.unionByName(_linked(pairs, documents, nodes, words, percent).where("linked").select("a", "b"))
+    groups = stored(components(links), "groups")
 
     placed = (
         members.join(to_pivot.selectExpr("a AS node", "b AS pivot", "distance"), ["node", "pivot"], "left")
@@ -169,11 +216,10 @@ def similar_documents(documents: DataFrame, words: int = WORDS, percent: int = P
         .groupBy("n", "same", "pivot")
         .agg(F.min("region").alias("region"))
     )
-    about = nodes.groupBy("node").agg(F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"))
     left = stored(placed.join(open_regions.select("region"), "region", "left_semi").join(about, "node"), "open-regions")
     pairs = left.alias("l").join(left.alias("r"), (F.col("l.region") == F.col("r.region")) & _may_link(percent)).select(F.col("l.node").alias("a"), F.col("r.node").alias("b")).distinct()
     late = _linked(stored(pairs, "candidates"), documents, nodes, words, percent)
-    groups = components(to_pivot.unionByName(late).where("linked"))
+    groups = components(links.unionByName(late.where("linked").select("a", "b")))
 
     classes = nodes.groupBy("node").agg(F.min("doc_id").alias("first_id")).join(groups, "node", "left").selectExpr("node", "first_id", "coalesce(component, node) AS component")
     smallest = classes.groupBy("component").agg(F.min("first_id").alias("component_id"))

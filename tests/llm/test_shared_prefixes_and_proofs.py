@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lakeprep.llm import manifest, prefix_trie, url_rules
+from lakeprep.llm import jobs, manifest, prefix_trie, url_rules
 
 TURNS = "conv_id long, turn long, role string, text string, depth int, owner string"
 
@@ -99,3 +99,12 @@ def test_cascade_is_exact_over_its_universe(spark):
     found = url_rules.holds(cascade, rows["a"].to_numpy(), rows["b"].to_numpy())
     assert np.array_equal(found, rows["id"].to_numpy() % 17 == 0)
     assert len(cascade) > 1 and sum(level.bits.nbytes for level in cascade) < 20_000
+
+
+def test_jobs_over_a_folder_of_tables(spark, sf001):
+    documents = spark.read.parquet(f"{sf001}/documents.parquet").count()
+    signed = jobs.document_manifest(spark, sf001)
+    assert signed.where(manifest.fold(F.col("leaf"), F.col("path")) == F.col("root")).count() == documents
+    turns = spark.read.parquet(f"{sf001}/conversations.parquet")
+    top = jobs.conversation_prefixes(spark, sf001).where("depth = 0").first()
+    assert top["n_convs"] == turns.select("conv_id").distinct().count()
