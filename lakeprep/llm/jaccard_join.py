@@ -9,13 +9,13 @@ The Jaccard distance is a metric, which the join uses region by region:
    they agree on a whole part, and so meet in the region of that fragment.
    A set also enters the regions of the next larger size class, which is where
    pairs on both sides of a class boundary meet.
-2. *Pivots.* In each region every member is compared with the pivot, the
-   member of the smallest hash. That links large groups of copies without
+2. *Pivots.* In each region the members are compared with the pivot, the
+   member of the smallest hash, unless their sketches rule out a link. That links large groups of copies without
    comparing their members with one another. A region that falls into several
    components gets further pivots in turn, each from its largest component, which are
    compared with the members outside of it. Most members of a group of near copies are close to one of them.
 3. *Windows.* Members still in different components can only be close if their
-   distances to the pivot differ by no more than the threshold. These pairs are
+   distances to the pivot, where both are known, differ by no more than the threshold. These pairs are
    joined inside their region, and compared exactly.
 """
 
@@ -34,7 +34,7 @@ from lakeprep.llm.wordhash import mixed, shingle_sets, utf8_slabs
 
 WORDS = 4
 PERCENT = 85
-SKETCH_WORDS = 8
+SKETCH_WORDS, BRIEF_WORDS = 32, 8
 # Further pivots of a region before its remaining members are compared in pairs.
 TURNS = 2
 
@@ -66,11 +66,11 @@ def fragment_keys(shingles: np.ndarray, classes: np.ndarray, percent: int) -> np
 
 
 def parity_sketch(shingles: np.ndarray) -> np.ndarray:
-    """Bits that tell, for each of 512 cells of the hash space, whether the set has an odd number there.
+    """Bits that tell, for each of 2048 cells of the hash space, whether the set has an odd number there.
 
     Two sets differ in at least as many shingles as their sketches differ in bits.
     """
-    cells = np.bincount((mixed(shingles) >> np.uint64(55)).astype(np.int64), minlength=64 * SKETCH_WORDS) & 1
+    cells = np.bincount((mixed(shingles) % np.uint64(64 * SKETCH_WORDS)).astype(np.int64), minlength=64 * SKETCH_WORDS) & 1
     return np.packbits(cells.astype(np.uint8)).view(np.int64)
 
 
@@ -123,7 +123,7 @@ def _sets(words: int):
 
 
 def _linked(pairs: DataFrame, documents: DataFrame, described: DataFrame, words: int, percent: int) -> DataFrame:
-    """Add ``shared``, the number of common shingles, to pairs of nodes ``a``, ``b``."""
+    """Add their ``distance``, and whether they are ``linked``, to pairs of nodes ``a``, ``b``."""
     needed = pairs.selectExpr("a AS node").union(pairs.selectExpr("b AS node")).distinct()
     holders = described.join(needed, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     texts = documents.select("doc_id", "text").join(holders.select("doc_id").distinct(), "doc_id", "left_semi")
@@ -139,9 +139,14 @@ def _linked(pairs: DataFrame, documents: DataFrame, described: DataFrame, words:
     )
 
 
-def _near_enough(percent: int) -> Column:
+def _brief() -> Column:
+    """The sketch folded to fewer cells, which is cheaper to compare and rules out fewer pairs."""
+    return F.array(*(F.expr(" ^ ".join(f"sketch[{k}]" for k in range(i, SKETCH_WORDS, BRIEF_WORDS))) for i in range(BRIEF_WORDS)))
+
+
+def _near_enough(percent: int, sketch: str = "sketch", length: int = SKETCH_WORDS) -> Column:
     """Bounds that the sizes and sketches of every linked pair meet."""
-    apart = " + ".join(f"bit_count(l.sketch[{i}] ^ r.sketch[{i}])" for i in range(SKETCH_WORDS))
+    apart = " + ".join(f"bit_count(l.{sketch}[{i}] ^ r.{sketch}[{i}])" for i in range(length))
     return F.expr(
         f"100 * least(l.n_shingles, r.n_shingles) >= {percent} * greatest(l.n_shingles, r.n_shingles)"
         f" AND {100 + percent} * ({apart}) <= {100 - percent} * (l.n_shingles + r.n_shingles)"
@@ -150,8 +155,14 @@ def _near_enough(percent: int) -> Column:
 
 def _may_link(percent: int) -> Column:
     """Bounds that every linked pair of region members meets."""
-    window = f"abs(l.distance - r.distance) <= {(100 - percent) / 100 + 1e-9}"
-    return F.expr(f"l.node < r.node AND l.component <> r.component AND {window}") & _near_enough(percent)
+    window = f"coalesce(abs(l.distance - r.distance) <= {(100 - percent) / 100 + 1e-9}, true)"
+    return F.expr(f"l.node < r.node AND l.component <> r.component AND {window}") & _near_enough(percent, "brief", BRIEF_WORDS)
+
+
+def _near_pairs(pairs: DataFrame, about: DataFrame, percent: int) -> DataFrame:
+    """Those pairs of nodes ``a``, ``b`` that may link by their sizes and sketches."""
+    left, right = (about.select(F.col("node").alias(end), F.struct("n_shingles", "sketch").alias(side)) for end, side in (("a", "l"), ("b", "r")))
+    return pairs.join(left, "a").join(right, "b").where(_near_enough(percent)).select("a", "b")
 
 
 def _next_pivots(members: DataFrame, groups: DataFrame, about: DataFrame, percent: int, turn: int) -> DataFrame:
@@ -164,8 +175,7 @@ def _next_pivots(members: DataFrame, groups: DataFrame, about: DataFrame, percen
     largest = F.max(F.struct("n", "component", "pivot.node")).alias("top")
     pivots = parts.groupBy("region").agg(largest, F.count("*").alias("parts"), F.sum("n").alias("size")).where("parts > 1 AND size > 2")
     outside = placed.join(pivots, "region").where("component <> top.component").select(F.col("node").alias("a"), F.col("top.node").alias("b")).distinct()
-    left, right = (about.select(F.col("node").alias(end), F.struct("n_shingles", "sketch").alias(side)) for end, side in (("a", "l"), ("b", "r")))
-    return outside.join(left, "a").join(right, "b").where(_near_enough(percent)).select("a", "b")
+    return _near_pairs(outside, about, percent)
 
 
 def similar_documents(documents: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
@@ -192,8 +202,9 @@ def similar_documents(documents: DataFrame, words: int = WORDS, percent: int = P
         "regions",
     )
     release(documents.sparkSession)
-    to_pivot = _linked(members.where("node <> pivot").selectExpr("node AS a", "pivot AS b").distinct(), documents, nodes, words, percent)
     about = stored(nodes.groupBy("node").agg(F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")), "sketches")
+    near_pivot = _near_pairs(members.where("node <> pivot").selectExpr("node AS a", "pivot AS b").distinct(), about, percent)
+    to_pivot = _linked(stored(near_pivot, "pivot-pairs"), documents, nodes, words, percent)
     links = to_pivot.where("linked").select("a", "b")
     for turn in range(TURNS):
         groups = stored(components(links), "groups")
@@ -206,7 +217,7 @@ def similar_documents(documents: DataFrame, words: int = WORDS, percent: int = P
     placed = (
         members.join(to_pivot.selectExpr("a AS node", "b AS pivot", "distance"), ["node", "pivot"], "left")
         .join(groups, "node", "left")
-        .selectExpr("region", "node", "pivot", "coalesce(distance, 0) AS distance", "coalesce(component, node) AS component")
+        .selectExpr("region", "node", "pivot", "if(node = pivot, 0, distance) AS distance", "coalesce(component, node) AS component")
     )
     # Regions with the same members are joined once; two members have been compared already.
     open_regions = (
@@ -216,9 +227,9 @@ def similar_documents(documents: DataFrame, words: int = WORDS, percent: int = P
         .groupBy("n", "same", "pivot")
         .agg(F.min("region").alias("region"))
     )
-    left = stored(placed.join(open_regions.select("region"), "region", "left_semi").join(about, "node"), "open-regions")
+    left = stored(placed.join(open_regions.select("region"), "region", "left_semi").join(about.select("node", "n_shingles", _brief().alias("brief")), "node"), "open-regions")
     pairs = left.alias("l").join(left.alias("r"), (F.col("l.region") == F.col("r.region")) & _may_link(percent)).select(F.col("l.node").alias("a"), F.col("r.node").alias("b")).distinct()
-    late = _linked(stored(pairs, "candidates"), documents, nodes, words, percent)
+    late = _linked(stored(_near_pairs(pairs, about, percent), "candidates"), documents, nodes, words, percent)
     groups = components(links.unionByName(late.where("linked").select("a", "b")))
 
     classes = nodes.groupBy("node").agg(F.min("doc_id").alias("first_id")).join(groups, "node", "left").selectExpr("node", "first_id", "coalesce(component, node) AS component")

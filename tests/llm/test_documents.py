@@ -56,6 +56,22 @@ def test_similar_documents_equal_brute_force(spark, odd, nothing):
     assert jaccard_join.similar_documents(nothing).count() == 0
 
 
+def _counted(monkeypatch, module, name):
+    """How many pairs each call of an exact comparison gets."""
+    compare, counts = getattr(module, name), []
+    monkeypatch.setattr(module, name, lambda pairs, *more: counts.append(pairs.count()) or compare(pairs, *more))
+    return counts
+
+
+def test_documents_with_shared_passages_are_not_compared_shingle_by_shingle(spark, monkeypatch):
+    # Made-up texts, three quarters alike, which meet in regions without being linked.
+    counts = _counted(monkeypatch, jaccard_join, "_linked")
+    shared = " ".join(f"word{i}" for i in range(340))
+    docs = table(spark, [f"{shared} " + " ".join(f"own{k}x{i}" for i in range(50)) for k in range(12)])
+    assert {r.component_id for r in jaccard_join.similar_documents(docs).collect()} == set(range(12))
+    assert sum(counts) == 0
+
+
 def test_corpus_keeps_one_of_documents_that_share_four_fifths(spark):
     words = PROSE.split()
     docs = table(spark, [PROSE, " ".join(words[:108] + [f"new{i}" for i in range(12)]), " ".join(words[:90] + [f"other{i}" for i in range(30)])])
