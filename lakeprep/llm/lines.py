@@ -19,7 +19,7 @@ from lakeprep.llm.tables import stored
 SHINGLE = 10
 SIMILARITY = 0.8
 BANDS, ROWS = 8, 3
-SKETCH_WORDS = 8
+SKETCH_WORDS = 32
 STARTS = rf"(?s)(?:(?<![a-z])|(?<=[a-z]{{11}}[jkqvxz]))(?=(\S.{{0,{SHINGLE - 1}}}))"
 EVERY = rf"(?s)(?=(.{{{SHINGLE}}}))"
 
@@ -63,12 +63,12 @@ def _alike(sets: Column) -> Column:
 def sketches(lines: DataFrame) -> DataFrame:
     """``node``, its number of ``shingles``, and a ``sketch`` of them, one row per different line.
 
-    The sketch tells for each of 512 cells whether an odd number of shingles fall
+    The sketch tells for each of 2048 cells whether an odd number of shingles fall
     there. Two lines differ in at least as many shingles as their sketches in bits.
     """
     texts = lines.groupBy(F.xxhash64("line").alias("node")).agg(F.first("line").alias("line"))
     each = texts.select("node", F.explode(_shingles("line")).alias("h"))
-    word, bit = F.expr("shiftrightunsigned(h, 6) & 7"), F.expr("shiftleft(1L, cast(h & 63 AS int))")
+    word, bit = F.expr(f"shiftrightunsigned(h, 6) & {SKETCH_WORDS - 1}"), F.expr("shiftleft(1L, cast(h & 63 AS int))")
     parts = [F.bit_xor(F.when(word == i, bit).otherwise(F.lit(0).cast("long"))).alias(f"s{i}") for i in range(SKETCH_WORDS)]
     return each.groupBy("node").agg(F.count("*").alias("shingles"), *parts)
 
@@ -82,6 +82,12 @@ def _may_be_similar() -> Column:
     return F.expr(f"greatest(abs(l.shingles - r.shingles), {apart}) <= {(1 - SIMILARITY) / (1 + SIMILARITY) + 1e-9}D * (l.shingles + r.shingles)")
 
 
+def _near_pairs(pairs: DataFrame, sketched: DataFrame) -> DataFrame:
+    """Those pairs of line hashes ``a``, ``b`` that may be similar by their sketches."""
+    ends = pairs.join(sketched.alias("l"), F.expr("a = l.node")).join(sketched.alias("r"), F.expr("b = r.node"))
+    return stored(ends.where(_may_be_similar()).select("a", "b"), "line-pairs")
+
+
 def _similar(pairs: DataFrame, lines: DataFrame) -> DataFrame:
     """Pairs ``a``, ``b`` of line hashes whose lines are similar enough."""
     needed = pairs.selectExpr("a AS node").union(pairs.selectExpr("b AS node")).distinct()
@@ -100,7 +106,7 @@ def similar_lines(documents: DataFrame) -> DataFrame:
 
     Lines of a bucket are compared with its smallest. Where that leaves a bucket in
     several groups, its lines of different groups are compared with each
-    other, unless their sketches rule out that they are similar.
+    other. Pairs whose sketches rule out that they are similar are left out.
     Lines without a similar one have no row.
     """
     lines = text_lines(documents)
@@ -114,14 +120,14 @@ def similar_lines(documents: DataFrame) -> DataFrame:
         .select("bucket", "node", "pivot"),
         "buckets",
     )
-    near = _similar(members.where("node <> pivot").selectExpr("node AS a", "pivot AS b").distinct(), lines)
+    needed = members.select("node").distinct()
+    sketched = stored(sketches(lines.join(needed, F.xxhash64("line") == F.col("node"), "left_semi")), "line-sketches")
+    near = _similar(_near_pairs(members.where("node <> pivot").selectExpr("node AS a", "pivot AS b").distinct(), sketched), lines)
     groups = stored(components(near), "line-groups")
     placed = members.join(groups, "node", "left").selectExpr("bucket", "node", "coalesce(component, node) AS component")
     mixed = placed.groupBy("bucket").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"), F.bit_xor(F.xxhash64("node")).alias("same"))
     mixed = mixed.where("n > 2 AND low <> high").groupBy("n", "same").agg(F.min("bucket").alias("bucket"))
     open_ones = placed.join(mixed.select("bucket"), "bucket", "left_semi")
-    needed = open_ones.select("node").distinct()
-    sketched = sketches(lines.join(needed, F.xxhash64("line") == F.col("node"), "left_semi"))
     open_ones = stored(open_ones.join(sketched, "node"), "open-buckets")
     late = open_ones.alias("l").join(open_ones.alias("r"), F.expr("l.bucket = r.bucket AND l.node < r.node AND l.component <> r.component") & _may_be_similar())
     more = _similar(stored(late.select(F.col("l.node").alias("a"), F.col("r.node").alias("b")).distinct(), "line-pairs"), lines)

@@ -72,6 +72,15 @@ def test_documents_with_shared_passages_are_not_compared_shingle_by_shingle(spar
     assert sum(counts) == 0
 
 
+def test_lines_with_shared_parts_are_not_compared_shingle_by_shingle(spark, monkeypatch):
+    # Made-up lines, two thirds alike, which share buckets without being copies.
+    counts = _counted(monkeypatch, lines, "_similar")
+    shared = " ".join(f"word{i * i}" for i in range(60))
+    docs = table(spark, [f"{shared} " + " ".join(f"own{k}x{i}" for i in range(14)) for k in range(12)])
+    assert lines.repeated_lines(docs).count() == 0
+    assert sum(counts) == 0
+
+
 def test_corpus_keeps_one_of_documents_that_share_four_fifths(spark):
     words = PROSE.split()
     docs = table(spark, [PROSE, " ".join(words[:108] + [f"new{i}" for i in range(12)]), " ".join(words[:90] + [f"other{i}" for i in range(30)])])
