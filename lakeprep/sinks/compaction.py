@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 import uuid
 from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 TARGET_BYTES = 128 << 20
 COPIES = "_compactions"
+PARTITIONS_AT_ONCE = 16
 
 
 class _Table:
@@ -75,11 +77,11 @@ def compact(spark: SparkSession, path: str, partition_cols: Sequence[str], sort_
         copy = f"{COPIES}/{entry.getPath().getName()}"
         if table.marked(f"{copy}/_written") and not table.marked(f"{copy}/_done"):
             _overwrite(spark, table, copy, partition_cols, sort_cols)
-    rewritten = []
-    for part, sizes in list(table.partitions(len(partition_cols))):
+
+    def rewrite(part: str, sizes: list[int]) -> bool:
         files = max(1, math.ceil(sum(sizes) / target_bytes))
         if not sizes or table.marked(_settled(part, sizes)) or (len(sizes) <= files and _in_order(spark, f"{table.path}/{part}", sort_cols)):
-            continue
+            return False
         copy = f"{COPIES}/{uuid.uuid4().hex[:12]}"
         rows = spark.read.parquet(f"{table.path}/{part}")
         _sorted_files(rows, files, sort_cols).write.parquet(f"{table.path}/{copy}/{part}")
@@ -87,8 +89,13 @@ def compact(spark: SparkSession, path: str, partition_cols: Sequence[str], sort_
         _overwrite(spark, table, copy, partition_cols, sort_cols)
         # The copy was made above, by this run.
         table.fs.delete(table.at(f"{table.path}/{copy}"), True)
-        rewritten.append(part)
-    return rewritten
+        return True
+
+    # A partition has few files and so few tasks; several at a time keep the cores busy.
+    found = list(table.partitions(len(partition_cols)))
+    with ThreadPoolExecutor(PARTITIONS_AT_ONCE) as workers:
+        rewritten = list(workers.map(lambda entry: rewrite(*entry), found))
+    return [part for (part, _), done in zip(found, rewritten, strict=True) if done]
 
 
 def _sorted_files(rows: DataFrame, files: int, sort_cols: Sequence[str]) -> DataFrame:

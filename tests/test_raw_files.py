@@ -5,6 +5,7 @@ import gzip
 import json
 import os
 import tempfile
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from lakeprep.operators.schema import read_schema_file
 from lakeprep.plans import employees, retail, trips
 from lakeprep.plans.incremental import DailyRevenueStore
 from lakeprep.session import run_folder
+from lakeprep.sinks import compaction
 from lakeprep.sinks.compaction import compact
 from lakeprep.sinks.tables import append_once, replace_owned
 from lakeprep.sources.files import read_csv_by_header, read_lines, read_text_lines
@@ -223,3 +225,13 @@ def test_first_merge_can_be_stopped_and_replayed(spark):
     assert store.cleaned().count() == 4
     plain = spark.read.parquet(store.daily_path).select(F.col("sale_date").cast("string"), "daily_revenue")
     assert sorted(map(tuple, plain.collect())) == [("2024-01-01", 3.0), ("2024-01-02", 1.0), ("2024-01-03", 2.0)]
+
+
+def test_compaction_rewrites_partitions_side_by_side(spark, monkeypatch):
+    path = f"{run_folder(spark, 'test-compaction')}/table"
+    for _ in range(2):
+        spark.range(40).selectExpr("id AS a", "id % 4 AS part").coalesce(1).write.mode("append").partitionBy("part").parquet(path)
+    overwrite, both = compaction._overwrite, threading.Barrier(2, timeout=60)
+    monkeypatch.setattr(compaction, "_overwrite", lambda *args: (both.wait(), overwrite(*args)))
+    assert sorted(compact(spark, path, ["part"], ["a"])) == [f"part={i}" for i in range(4)]
+    assert spark.read.parquet(path).count() == 80
