@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lakeprep.functions.parsing import lenient_date, lenient_double, lenient_int
 from lakeprep.operators import metrics
 from lakeprep.plans import retail
+from lakeprep.sources.json_lines import malformed_lines
 
 T0 = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
 
@@ -127,3 +128,14 @@ def test_cleaning_shuffles_once(spark):
     # One projection holds the parse: an array parse and an object parse,
     # each under its own condition, so every line is parsed once.
     assert len(parse_nodes) == 1 and parse_nodes[0].count("from_json(") == 2
+
+
+def test_malformed_lines_are_found_with_one_parse_per_line(spark, capsys):
+    # Made-up lines: an object, an array, a cut one, a blank one and plain text.
+    texts = ['{"product": "Tea"}', '[{"product": "Tea"}]', '{"product": "Te', " ", "Tea"]
+    lines = spark.createDataFrame([("a.json", i, t) for i, t in enumerate(texts)], "file_name string, line_no long, record string")
+    bad = malformed_lines(lines, ["product"])
+    assert sorted(map(tuple, bad.collect())) == [("a.json", 2, '{"product": "Te'), ("a.json", 4, "Tea")]
+    bad.explain()
+    # One parser for objects and one for arrays; a filter on their results would repeat both.
+    assert capsys.readouterr().out.count("from_json(") == 2
