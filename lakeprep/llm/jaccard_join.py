@@ -130,13 +130,16 @@ def _linked(pairs: DataFrame, documents: DataFrame, described: DataFrame, words:
     # One row a node: a repeated doc_id may bring the same set twice.
     sets = texts.mapInArrow(_sets(words), "node long, shingles array<long>").groupBy("node").agg(F.first("shingles").alias("shingles"))
     sets = stored(sets.join(needed, "node", "left_semi"), "shingle-sets")
-    return stored(
+    release(documents.sparkSession)
+    compared = stored(
         pairs.join(sets.selectExpr("node AS a", "shingles AS x"), "a")
         .join(sets.selectExpr("node AS b", "shingles AS y"), "b")
         .selectExpr("a", "b", "size(array_intersect(x, y)) AS shared", "size(x) + size(y) AS total")
         .selectExpr("a", "b", "1 - shared / (total - shared) AS distance", f"100 * shared >= {percent} * (total - shared) AS linked"),
         "pairs",
     )
+    release(documents.sparkSession)
+    return compared
 
 
 def _brief() -> Column:
@@ -204,7 +207,9 @@ def similar_documents(documents: DataFrame, words: int = WORDS, percent: int = P
     release(documents.sparkSession)
     about = stored(nodes.groupBy("node").agg(F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")), "sketches")
     near_pivot = _near_pairs(members.where("node <> pivot").selectExpr("node AS a", "pivot AS b").distinct(), about, percent)
-    to_pivot = _linked(stored(near_pivot, "pivot-pairs"), documents, nodes, words, percent)
+    near_pivot = stored(near_pivot, "pivot-pairs")
+    release(documents.sparkSession)
+    to_pivot = _linked(near_pivot, documents, nodes, words, percent)
     links = to_pivot.where("linked").select("a", "b")
     for turn in range(TURNS):
         groups = stored(components(links), "groups")
@@ -246,7 +251,8 @@ def one_of_each_group(documents: DataFrame, words: int = WORDS, percent: int = P
     left as they are.
     """
     labels = similar_documents(documents.where("doc_id IS NOT NULL"), words, percent)
-    dropped = labels.where("component_id <> doc_id").select("doc_id").distinct()
+    dropped = stored(labels.where("component_id <> doc_id").select("doc_id").distinct(), "similar-ones")
+    release(documents.sparkSession)
     repeated = documents.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL").select("doc_id")
     kept = documents.join(dropped, "doc_id", "left_anti")
     return kept.join(repeated, "doc_id", "left_anti").unionByName(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])).select(documents.columns)

@@ -81,6 +81,16 @@ def test_lines_with_shared_parts_are_not_compared_shingle_by_shingle(spark, monk
     assert sum(counts) == 0
 
 
+@pytest.mark.parametrize("module, run, large", [(jaccard_join, "one_of_each_group", "shingle-sets")])
+def test_shuffle_files_of_a_large_step_go_before_the_next(odd, monkeypatch, module, run, large):
+    store, free, steps = module.stored, module.release, []
+    monkeypatch.setattr(module, "stored", lambda df, label: (store(df, label), steps.append(label))[0])
+    monkeypatch.setattr(module, "release", lambda spark: (free(spark), steps.append("release")))
+    getattr(module, run)(odd)
+    assert large in steps
+    assert all(after == "release" for step, after in itertools.pairwise(steps) if step == large)
+
+
 def test_corpus_keeps_one_of_documents_that_share_four_fifths(spark):
     words = PROSE.split()
     docs = table(spark, [PROSE, " ".join(words[:108] + [f"new{i}" for i in range(12)]), " ".join(words[:90] + [f"other{i}" for i in range(30)])])
