@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeprep.llm.components import components
-from lakeprep.llm.tables import stored
+from lakeprep.llm.tables import release, stored
 
 SHINGLE = 10
 SIMILARITY = 0.8
@@ -85,7 +85,9 @@ def _may_be_similar() -> Column:
 def _near_pairs(pairs: DataFrame, sketched: DataFrame) -> DataFrame:
     """Those pairs of line hashes ``a``, ``b`` that may be similar by their sketches."""
     ends = pairs.join(sketched.alias("l"), F.expr("a = l.node")).join(sketched.alias("r"), F.expr("b = r.node"))
-    return stored(ends.where(_may_be_similar()).select("a", "b"), "line-pairs")
+    near = stored(ends.where(_may_be_similar()).select("a", "b"), "line-pairs")
+    release(pairs.sparkSession)
+    return near
 
 
 def _similar(pairs: DataFrame, lines: DataFrame) -> DataFrame:
@@ -93,6 +95,7 @@ def _similar(pairs: DataFrame, lines: DataFrame) -> DataFrame:
     needed = pairs.selectExpr("a AS node").union(pairs.selectExpr("b AS node")).distinct()
     hashed = lines.select(F.xxhash64("line").alias("node"), "line")
     texts = stored(hashed.join(needed, "node", "left_semi").groupBy("node").agg(F.first("line").alias("line")), "candidate-lines")
+    release(lines.sparkSession)
     return stored(
         pairs.join(texts.selectExpr("node AS a", "line AS first"), "a")
         .join(texts.selectExpr("node AS b", "line AS second"), "b")
@@ -111,6 +114,7 @@ def similar_lines(documents: DataFrame) -> DataFrame:
     """
     lines = text_lines(documents)
     signed = stored(signatures(lines), "signatures")
+    release(documents.sparkSession)
     bands = F.array(*(F.xxhash64(F.lit(b), *(F.col("mins")[b * ROWS + r] for r in range(ROWS))) for b in range(BANDS)))
     in_bucket = Window.partitionBy("bucket")
     members = stored(
@@ -122,6 +126,7 @@ def similar_lines(documents: DataFrame) -> DataFrame:
     )
     needed = members.select("node").distinct()
     sketched = stored(sketches(lines.join(needed, F.xxhash64("line") == F.col("node"), "left_semi")), "line-sketches")
+    release(documents.sparkSession)
     near = _similar(_near_pairs(members.where("node <> pivot").selectExpr("node AS a", "pivot AS b").distinct(), sketched), lines)
     groups = stored(components(near), "line-groups")
     placed = members.join(groups, "node", "left").selectExpr("bucket", "node", "coalesce(component, node) AS component")
@@ -131,7 +136,9 @@ def similar_lines(documents: DataFrame) -> DataFrame:
     open_ones = stored(open_ones.join(sketched, "node"), "open-buckets")
     late = open_ones.alias("l").join(open_ones.alias("r"), F.expr("l.bucket = r.bucket AND l.node < r.node AND l.component <> r.component") & _may_be_similar())
     more = _similar(stored(late.select(F.col("l.node").alias("a"), F.col("r.node").alias("b")).distinct(), "line-pairs"), lines)
-    return components(near.unionByName(more))
+    groups = stored(components(near.unionByName(more)), "line-groups")
+    release(documents.sparkSession)
+    return groups
 
 
 def _copies(documents: DataFrame) -> DataFrame:

@@ -81,7 +81,7 @@ def test_lines_with_shared_parts_are_not_compared_shingle_by_shingle(spark, monk
     assert sum(counts) == 0
 
 
-@pytest.mark.parametrize("module, run, large", [(jaccard_join, "one_of_each_group", "shingle-sets")])
+@pytest.mark.parametrize("module, run, large", [(jaccard_join, "one_of_each_group", "shingle-sets"), (lines, "repeated_lines", "signatures")])
 def test_shuffle_files_of_a_large_step_go_before_the_next(odd, monkeypatch, module, run, large):
     store, free, steps = module.stored, module.release, []
     monkeypatch.setattr(module, "stored", lambda df, label: (store(df, label), steps.append(label))[0])
