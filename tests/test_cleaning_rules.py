@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from lakeprep.functions.parsing import lenient_date, lenient_double, lenient_int
+from lakeprep.functions.parsing import lenient_date, lenient_double, lenient_int, trim_ws
 from lakeprep.operators import metrics
 from lakeprep.plans import retail
 from lakeprep.sources.json_lines import malformed_lines
@@ -139,3 +139,17 @@ def test_malformed_lines_are_found_with_one_parse_per_line(spark, capsys):
     bad.explain()
     # One parser for objects and one for arrays; a filter on their results would repeat both.
     assert capsys.readouterr().out.count("from_json(") == 2
+
+
+def test_cleaning_fits_into_compiled_code(spark):
+    lines = spark.createDataFrame([("a.json", 1, T0, "{}")], "file_name string, line_no long, landed_at timestamp, record string")
+    typed = retail.typed_sales(retail.parse_sale_lines(lines))
+    plan = typed._jdf.queryExecution().executedPlan()
+    stages = spark.sparkContext._jvm.org.apache.spark.sql.execution.debug.package.codegenStringSeq(plan)
+    # Java only interprets methods of more than 8,000 bytes, which takes many times longer.
+    assert max(stages.apply(i)._3().maxMethodCodeSize() for i in range(stages.size())) < 8_000
+
+
+@pytest.mark.parametrize("text, expected", [(" \t\r\n 7 a\v\f", "7 a"), (" \n", ""), ("\u00a07", "\u00a07"), (None, None)])
+def test_trim_takes_ascii_white_space_only(spark, text, expected):
+    assert spark.createDataFrame([(text,)], "t string").select(trim_ws("t").alias("v")).first()["v"] == expected
