@@ -123,8 +123,10 @@ def read_csv_by_header(spark: SparkSession, folder: str, names: Sequence[str], c
         F.col("_metadata.file_name").alias("source_file"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
     ).join(layout, "source_file")
-    values = [F.nullif(F.get("fields", F.get("places", F.lit(i))), F.lit("")).alias(c) for i, c in enumerate(columns)]
-    return rows.select(*values, "source_file", "landed_at")
+    # One expression for all columns: one for each would make the generated code too long for Java to compile.
+    texts = F.transform("places", lambda place: F.nullif(F.get("fields", place), F.lit("")))
+    rows = rows.select(texts.alias("texts"), "source_file", "landed_at")
+    return rows.select(*(F.get("texts", F.lit(i)).alias(c) for i, c in enumerate(columns)), "source_file", "landed_at")
 
 
 def month_glob(prefix: str, months: Sequence[str] | None) -> str:

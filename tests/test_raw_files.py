@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import oracle
-from lakeprep.operators.schema import read_schema_file
+from lakeprep.operators.schema import from_text, read_schema_file
 from lakeprep.plans import employees, retail, trips
 from lakeprep.plans.incremental import DailyRevenueStore
 from lakeprep.session import run_folder
@@ -81,6 +81,31 @@ def test_csv_keeps_undeclared_columns_as_text(spark, folder):
     assert sorted((tuple(r)[:4] for r in rows.collect()), key=str) == sorted([("2", "1", None, "a.csv"), (None, "4", "03", "b.csv")], key=str)
 
 
+def test_reading_extracts_fits_into_compiled_code(spark, folder):
+    columns = [(f"n{i}", "bigint") for i in range(6)] + [(f"x{i}", "double") for i in range(11)] + [("at", "timestamp"), ("to", "timestamp")]
+    for month in ("2023-10", "2024-01"):
+        put(folder, f"yellow_tripdata_{month}_0000.csv", ",".join(name for name, _ in columns) + "\n" + "1," * 18 + "1\n")
+    rows = trips.extracts_of(trips.read_extract_files(spark, folder, sorted(os.listdir(folder)), columns), ["2023-10"])
+    # An adaptive plan shows no code before it runs.
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = rows._jdf.queryExecution().executedPlan()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    stages = spark.sparkContext._jvm.org.apache.spark.sql.execution.debug.package.codegenStringSeq(plan)
+    # Java only interprets methods of more than 8,000 bytes, which takes many times longer.
+    assert max(stages.apply(i)._3().maxMethodCodeSize() for i in range(stages.size())) < 8_000
+
+
+def test_integers_of_text_keep_their_exact_value(spark):
+    texts = {
+        "12": 12, "3.0": 3, "1e3": 1000, "-7": -7, "2.5": None, "NaN": None, "Infinity": None, "x": None, "": None, None: None,
+        "9007199254740993": 2**53 + 1, "-9007199254740993": -(2**53) - 1, "9223372036854775807": 2**63 - 1, "-9223372036854775808": -(2**63), "9223372036854775808": None,
+    }
+    rows = spark.createDataFrame([(t, t) for t in texts], "text string, n string")
+    assert {r["text"]: r["n"] for r in from_text(rows, [("n", "bigint")]).collect()} == texts
+
+
 @pytest.mark.parametrize("max_files", [1, 3, None])
 def test_extract_stream_loads_each_file_once(spark, folder, declared, max_files):
     schema, out = trips.trips_schema(declared), run_folder(spark, "test-file-stream")
